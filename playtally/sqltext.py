@@ -11,12 +11,14 @@ _PACKAGE = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def sql_files() -> dict[str, Path]:
+    """Find all statements, by name."""
+    return {path.stem: path for path in _PACKAGE.glob("*/sql/*.sql")}
+
+
 def duckdb_sql(name: str) -> str:
     """Return one self-contained statement over the snapshot's tables."""
-    files = list(_PACKAGE.glob(f"*/sql/{name}.sql"))
-    if not files:
-        raise KeyError(f"There is no SQL statement named {name!r}.")
-    text = files[0].read_text(encoding="utf-8")
+    text = sql_files()[name].read_text(encoding="utf-8")
     uses = _USES.search(text)
     if not uses:
         return text
