@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -103,11 +103,11 @@ class PartitionedTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files, leaving all stored files alone."""
         self.recover()
-        self._writer(rows).mode("append").save(self.path)
+        self._write(rows, "append")
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._overwrite(rows, "static")
+        self._write(rows, "overwrite", scope="static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, and no other.
@@ -116,7 +116,7 @@ class PartitionedTable:
         same table, use ``rewrite``.
         """
         self.recover()
-        self._overwrite(rows, "dynamic")
+        self._write(rows, "overwrite")
 
     def rewrite(self, rows: DataFrame, change_id: str | None = None) -> None:
         """Replace partitions with rows derived from them, without a moment of having no copy.
@@ -141,7 +141,7 @@ class PartitionedTable:
         self.recover()
         stored = self.partitions()
         if not stored and change_id is None:
-            self._overwrite(rows, "dynamic")
+            self._write(rows, "overwrite")
             return
         with cached(rows.select(*self.schema.names)) as changes:
             touched = distinct_values(changes, self.partition_by)
@@ -164,23 +164,23 @@ class PartitionedTable:
                 files.touch(self.spark, f"{staging}/recovered")
 
     def _publish(self, staging: str) -> None:
-        self._overwrite(self.spark.read.schema(self.schema).parquet(f"{staging}/rows"), "dynamic")
+        self._write(self.spark.read.schema(self.schema).parquet(f"{staging}/rows"), "overwrite")
         for change_id in files.child_names(self.spark, f"{staging}/change"):
             files.touch(self.spark, f"{self.path}/_applied/{change_id}")
 
-    def _overwrite(self, rows: DataFrame, scope: str) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", scope).save(self.path)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, mode: str, scope: str = "dynamic") -> None:
         # Rebalancing gathers a small partition into one file and splits a large one over many
         # tasks, where repartitioning by the column would give the busiest day a single task.
-        return (
+        (
             rows.select(*self.schema.names)
             .hint("rebalance", self.partition_by)
             .sortWithinPartitions(self.partition_by, *self.sort_by)
             .write.format(self.file_format)
+            .mode(mode)
             .partitionBy(self.partition_by)
-            .options(maxRecordsPerFile=self.max_rows_per_file, **_FORMAT_OPTIONS[self.file_format])
+            .options(partitionOverwriteMode=scope, maxRecordsPerFile=self.max_rows_per_file)
+            .options(**_FORMAT_OPTIONS[self.file_format])
+            .save(self.path)
         )
 
 
@@ -227,10 +227,6 @@ class KeyedTable:
         """Add rows, whether or not their keys are stored."""
         self._table.append(self._bucketed(rows))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._table.replace(self._bucketed(rows))
-
     def upsert(self, rows: DataFrame) -> None:
         """Store rows in place of those with the same key."""
         self._table.upsert(self._bucketed(rows), [self._key])

@@ -8,6 +8,7 @@ import pytest
 
 from playtally.session import CHECKPOINT_SETTING, build_session
 from playtally.sources.lake import Lake
+from tests.awkward import write_awkward_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +39,16 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> Path:
+    return write_awkward_snapshot(tmp_path_factory.mktemp("awkward"), seed=1)
+
+
+@pytest.fixture(params=["realistic", "awkward"])
+def snapshot(request, data_dir, awkward) -> Path:
+    return awkward if request.param == "awkward" else data_dir / "sf0.01"
+
+
 @pytest.fixture
 def lake(spark) -> Lake:
     return Lake.sandbox(spark)
