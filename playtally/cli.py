@@ -34,6 +34,7 @@ _OPTIONS = {
     "first_day": {**_DAY, "help": "first day of the range"},
     "last_day": {**_DAY, "help": "last day of the range, included"},
     "cutoff": {**_DAY, "help": "models learn from the days before this one (default: today)"},
+    "strict": {"action": "store_true", "help": "fail unless all fetch runs of the day succeeded"},
     "days_per_step": {"type": int, "help": "days loaded between two records of progress"},
     "every": {"type": seconds, "help": "keep running, looking for files every so many seconds"},
 }

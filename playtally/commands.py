@@ -48,12 +48,14 @@ ANALYSES = {
     "most-watched": reports.most_watched,
     "audience-cube": reports.audience_cube,
     "audit-listings": delivery_audits.audit_listings,
+    "missing-listings": delivery_audits.missing_listings,
     "field-drift": delivery_audits.field_drift,
     "date-drift": delivery_audits.date_drift,
     "reconcile": delivery_audits.reconcile,
     "compare-dedup-rules": event_audits.compare_dedup_rules,
     "profile-quality": event_audits.profile_quality,
     "progress-conflicts": event_audits.progress_conflicts,
+    "inflated-watch-time": event_audits.inflated_watch_time,
     "audit-coverage": event_audits.audit_coverage,
     "event-gaps": event_audits.event_gaps,
     "asset-inventory": metadata.asset_inventory,
@@ -69,6 +71,7 @@ ANALYSES = {
     "viewer-origins": audience.viewer_origins,
     "lifetime-profiles": audience.lifetime_profiles,
     "households": audience.households,
+    "household-reach": audience.household_reach,
     "sessions": journeys.sessions,
     "transitions": journeys.transitions,
     "journey-rank": journeys.journey_rank,
@@ -78,6 +81,7 @@ ANALYSES = {
     "similar-audiences": affinity.similar_audiences,
     "audience-communities": affinity.audience_communities,
     "burst-visitors": robots.burst_visitors,
+    "play-rate-without-robots": robots.play_rate_without_robots,
     "anomaly-scores": robots.anomaly_scores,
     "estimate-media-daily": sketches.estimate_media_daily,
     "channel-overlap": sketches.channel_overlap,

@@ -27,6 +27,10 @@ _DAY_OUTCOME = record(
 )
 
 
+class IncompleteDay(RuntimeError):
+    """A day was loaded without some or all of its events."""
+
+
 def yesterday() -> date:
     """Give the last whole UTC day."""
     return datetime.now(timezone.utc).date() - timedelta(days=1)
@@ -37,9 +41,16 @@ def fetch_runs(lake: Lake) -> PartitionedTable:
     return PartitionedTable(lake.spark, lake.report_path("fetch_runs"), _FETCH_RUN, "start_date")
 
 
-def load_day(lake: Lake, pages: str, day: date | None = None) -> None:
-    """Load one day, by default yesterday, from the pages at ``pages`` to the curated table."""
-    load_days(lake, pages, [day or yesterday()])
+def load_day(lake: Lake, pages: str, day: date | None = None, strict: bool = False) -> None:
+    """Load one day, by default yesterday, from the pages at ``pages`` to the curated table.
+
+    With ``strict``, the job loads what arrived whole and then fails if any run did not, or if there
+    was no run at all, so that a scheduler notices.
+    """
+    day = day or yesterday()
+    load_days(lake, pages, [day])
+    if strict and distinct_values(fetch_runs(lake).read([day]), "failed") != [False]:
+        raise IncompleteDay(f"{day} was not delivered whole; see {fetch_runs(lake).path}.")
 
 
 def load_days(lake: Lake, pages: str, days: Sequence[date]) -> list[date]:

@@ -13,15 +13,20 @@ from playtally.sources.snapshot import Snapshot
 
 
 def run_night(
-    lake: Lake, pages: str, documents: str, tracked: str, day: date | None = None
+    lake: Lake,
+    pages: str,
+    documents: str,
+    tracked: str,
+    day: date | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Load a day's events, refresh the video records, and report the day from the written tables.
 
-    A failure stops the run before the report. Every step replaces what it wrote before, so a
-    stopped night is simply run again.
+    A failure, which with ``strict`` includes a failed fetch run, stops the night before the
+    report. Every step replaces what it wrote before, so a stopped night is simply run again.
     """
     day = day or yesterday()
-    load_day(lake, pages, day)
+    load_day(lake, pages, day, strict)
     refresh_media(lake, documents, tracked)
     curate_media(lake)
 

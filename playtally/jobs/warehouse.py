@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from playtally.jobs.media import curate_media
 from playtally.plans.marts import VIEWS
 from playtally.schemas import DATE, STRING, record
-from playtally.sources import files
 from playtally.sources.catalog import EVENTS_TABLE, MEDIA_TABLE
 from playtally.sources.lake import Lake
 from playtally.sources.snapshot import Snapshot
@@ -54,17 +53,13 @@ def repair_partitions(lake: Lake) -> DataFrame:
     Returns the action taken for each day and the rows then visible. No data file is changed.
     """
     lake.catalog.declare_events()
-    registered = {
-        day: files.qualified(lake.spark, lake.catalog.registered_folder(day))
-        for day in lake.catalog.registered_days()
-    }
-    return _repair(lake, registered)
+    return _repair(lake, lake.catalog.registered_folders())
 
 
 def _repair(lake: Lake, registered: dict[date, str]) -> DataFrame:
     stored = set(distinct_values(lake.events.read(), "event_date"))
     known = stored & registered.keys()
-    misplaced = {day for day in known if registered[day].rstrip("/") != lake.events.folder(day)}
+    misplaced = {day for day in known if registered[day] != f"{lake.events.folder(day)}/"}
     actions = {
         "dropped": registered.keys() - stored,
         "added": stored - known,

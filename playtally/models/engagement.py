@@ -6,12 +6,11 @@ Both come down to track records: how this visitor, this video and its channel di
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.engagement import any_play, capped, known
-from playtally.models.linear import fit_linear, predict_linear
+from playtally.models.linear import LinearModel
 from playtally.operators.joins import lookup, with_media
 from playtally.operators.reuse import materialize
 from playtally.sources.lake import Lake
@@ -43,7 +42,7 @@ class TrackRecordModel:
     """
 
     records: DataFrame
-    weights: GeneralizedLinearRegressionModel
+    linear: LinearModel
 
     @classmethod
     def fit(cls, cases: DataFrame, media: DataFrame, family: str, folder: str) -> "TrackRecordModel":
@@ -60,21 +59,21 @@ class TrackRecordModel:
         records = save(records, f"{folder}/records", partition_by=["subject"])
         # A training case is left out of the records it is judged by, as any future case will be.
         training = _with_features(described, records, own_label=F.col("label"))
-        weights = fit_linear(training, _FEATURE_COUNT, family)
-        weights.write().overwrite().save(f"{folder}/weights")
-        return cls(records, weights)
+        linear = LinearModel.fit(training, _FEATURE_COUNT, family)
+        linear.save(cases.sparkSession, folder)
+        return cls(records, linear)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TrackRecordModel":
         """Open a saved model."""
         schema = "subject string, key string, cases bigint, total double"
         records = spark.read.schema(schema).parquet(f"{folder}/records")
-        return cls(records, GeneralizedLinearRegressionModel.load(f"{folder}/weights"))
+        return cls(records, LinearModel.load(spark, folder))
 
     def predict(self, cases: DataFrame, media: DataFrame) -> DataFrame:
         """Add a ``prediction`` to cases, from nothing but their date, video and visitor."""
         described = with_media(cases, media, "channel", "duration", how="left")
-        scored = predict_linear(self.weights, _with_features(described, self.records))
+        scored = self.linear.predict(_with_features(described, self.records))
         return scored.select(*cases.columns, "prediction")
 
 

@@ -53,19 +53,16 @@ def forecast_plays(events: DataFrame, media: DataFrame, cutoff: date, days: int
     wanted = lookup(wanted, _weekday_lines(totals), ["weekday"], "left")
     wanted = lookup(wanted, _channel_shares(history), ["channel", "weekday"], "left")
 
-    total = F.coalesce(F.col("level") + F.col("slope") * F.col("day"), _mean_plays(totals))
+    any_weekday = totals.agg(F.avg("plays")).scalar()
+    total = F.coalesce(F.col("level") + F.col("slope") * F.col("day"), any_weekday)
     return wanted.select(
         "channel",
         "event_date",
         F.coalesce("plays", F.lit(0)).alias("actual_plays"),
-        F.greatest(total * F.col("share"), F.lit(0.0)).alias("forecast_plays"),
+        F.round(F.greatest(total * F.col("share"), F.lit(0.0)), 3).alias("forecast_plays"),
     )
 
 
-def _mean_plays(totals: DataFrame):
-    return totals.agg(F.avg("plays")).scalar()
-
-
 def _weekday_lines(totals: DataFrame) -> DataFrame:
     """Fit a line per weekday, with one relative growth for all; ``level`` is its value on day 0."""
     same_weekday = Window.partitionBy("weekday")

@@ -1,36 +1,64 @@
-"""Generalised linear models over an array column named ``features``."""
+"""Generalised linear models of a share, over an array column named ``features``."""
+
+from dataclasses import astuple, dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from playtally.operators.reuse import materialize
+from playtally.schemas import DOUBLE, STRING, record
+from playtally.sources.tables import few_rows, save
 
 # Predictions stay this far from 0 and 1: nothing about a visitor is certain.
 _MARGIN = 1e-6
 _RIDGE = 1e-4
+# Weights are cut to this many decimals, beyond which they vary with the order of tasks.
+_DECIMALS = 7
+
+_STORED = record(family=STRING, intercept=DOUBLE, weights=ArrayType(DOUBLE))
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """Weights fitted by MLlib, which score rows as a plain column expression."""
+
+    family: str
+    intercept: float
+    weights: list[float]
+
+    @classmethod
+    def fit(cls, cases: DataFrame, width: int, family: str) -> "LinearModel":
+        """Fit a ``label`` from 0 to 1 to ``width`` features, as ``binomial`` or ``gaussian``.
+
+        Each pass is one aggregation into a matrix of that width, and a handful of passes suffice.
+        Laplace's prior, one featureless case of either extreme, keeps the fit defined on a history
+        that is empty or has only one outcome.
+        """
+        prior = cases.sparkSession.range(2, numPartitions=1).select(
+            F.array_repeat(F.lit(0.0), width).alias("features"), F.col("id").alias("label")
+        )
+        labelled = cases.select("features", F.col("label").cast("double")).unionByName(prior)
+        training = materialize(labelled).withColumn("features", array_to_vector("features"))
+        fitted = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-4).fit(training)
+        weights = fitted.coefficients.toArray().round(_DECIMALS).tolist()
+        return cls(family, round(fitted.intercept, _DECIMALS), weights)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LinearModel":
+        """Read the model that was saved under ``folder``."""
+        return cls(*spark.read.schema(_STORED).parquet(f"{folder}/weights").first())
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model under ``folder``, as a table of one row."""
+        save(few_rows(spark, [astuple(self)], _STORED), f"{folder}/weights")
 
-def fit_linear(cases: DataFrame, width: int, family: str) -> GeneralizedLinearRegressionModel:
-    """Fit a ``label`` between 0 and 1 to ``width`` features, as ``binomial`` or ``gaussian``.
-
-    Each pass is one aggregation into a matrix of that width, and a handful of passes suffice.
-    Laplace's prior, one featureless case of either extreme, keeps the fit defined on a history
-    that is empty or has only one outcome.
-    """
-    prior = cases.sparkSession.range(2, numPartitions=1).select(
-        F.array_repeat(F.lit(0.0), width).alias("features"), F.col("id").alias("label")
-    )
-    training = materialize(
-        cases.select("features", F.col("label").cast("double")).unionByName(prior)
-    )
-    learner = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-4)
-    return learner.fit(training.withColumn("features", array_to_vector("features")))
-
-
-def predict_linear(model: GeneralizedLinearRegressionModel, cases: DataFrame) -> DataFrame:
-    """Replace ``features`` by a ``prediction`` strictly between 0 and 1."""
-    bounded = F.greatest(F.lit(_MARGIN), F.least("prediction", F.lit(1 - _MARGIN)))
-    scored = model.transform(cases.withColumn("features", array_to_vector("features")))
-    return scored.withColumn("prediction", bounded).drop("features")
+    def predict(self, cases: DataFrame) -> DataFrame:
+        """Replace ``features`` by a ``prediction`` strictly between 0 and 1."""
+        terms = (F.col("features")[index] * weight for index, weight in enumerate(self.weights))
+        score = sum(terms, F.lit(self.intercept))
+        share = 1 / (1 + F.exp(-score)) if self.family == "binomial" else score
+        bounded = F.greatest(F.lit(_MARGIN), F.least(share, F.lit(1 - _MARGIN)))
+        return cases.withColumn("prediction", bounded).drop("features")

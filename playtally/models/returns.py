@@ -2,12 +2,11 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.engagement import is_viewer_play, known
-from playtally.models.linear import fit_linear, predict_linear
+from playtally.models.linear import LinearModel
 from playtally.operators.reuse import materialize
 from playtally.sources.lake import Lake
 from playtally.sources.snapshot import Snapshot
@@ -26,34 +25,27 @@ def play_days(events: DataFrame) -> DataFrame:
     )
 
 
-def fit_returns(days: DataFrame, cutoff: date, folder: str) -> GeneralizedLinearRegressionModel:
-    """Learn from the last horizon before ``cutoff`` who came back in it, and save the model."""
-    cases = _viewers_as_of(days, cutoff - HORIZON).withColumnRenamed("came_back", "label")
-    model = fit_linear(cases, _FEATURE_COUNT, "binomial")
-    model.write().overwrite().save(f"{folder}/weights")
-    return model
+def fit_returns(days: DataFrame, cutoff: date) -> LinearModel:
+    """Learn from the last horizon before ``cutoff`` who came back in it."""
+    past = days.where(F.col("event_date") < cutoff)
+    cases = _viewers_as_of(past, cutoff - HORIZON).withColumnRenamed("came_back", "label")
+    return LinearModel.fit(cases, _FEATURE_COUNT, "binomial")
 
 
-def load_returns(folder: str) -> GeneralizedLinearRegressionModel:
-    """Open a model that ``fit_returns`` saved."""
-    return GeneralizedLinearRegressionModel.load(f"{folder}/weights")
-
-
-def score_returns(
-    model: GeneralizedLinearRegressionModel, days: DataFrame, cutoff: date
-) -> DataFrame:
+def score_returns(model: LinearModel, days: DataFrame, cutoff: date) -> DataFrame:
     """Give everyone who played before ``cutoff`` a probability of playing in the horizon after it.
 
     ``came_back`` is what ``days`` shows of that horizon; it has no part in the probability.
     """
-    scored = predict_linear(model, _viewers_as_of(days, cutoff))
+    scored = model.predict(_viewers_as_of(days, cutoff))
     return scored.withColumnRenamed("prediction", "probability")
 
 
 def predict_returns(events: DataFrame, cutoff: date, folder: str) -> DataFrame:
     """Fit and save the model as of ``cutoff``, and score the viewers known by then."""
     days = materialize(play_days(events))
-    model = fit_returns(days.where(F.col("event_date") < cutoff), cutoff, folder)
+    model = fit_returns(days, cutoff)
+    model.save(events.sparkSession, folder)
     return score_returns(model, days, cutoff)
 
 

@@ -16,34 +16,22 @@ _MAX_RANK_STEPS = 1200
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that has an edge to another with a ``component``, one of its members.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). In each pass every node
-    merges into the neighbour, or itself, that hashes lowest. The graph shrinks by a constant factor
-    in expectation, so even a long chain takes a logarithmic number of passes, and a finished
-    component costs nothing in later ones.
+    This is local contraction (Łącki, Mirrokni and Włodarczyk, 2018). In each pass every node merges
+    into the one within two steps that hashes lowest. The graph shrinks by a constant factor in
+    expectation, so even a long chain takes a logarithmic number of passes, and a finished component
+    costs nothing in later ones.
     """
     remaining = materialize(_without_loops(edges))
     merges = []
     while not remaining.isEmpty():
-        # Each hash serves two passes: a hub takes its lowest label in one, its leaves in the next.
-        seed = F.lit(len(merges) // 2)
-        ends = [
-            F.struct(F.xxhash64(seed, end).alias("hash"), F.col(end).alias("node"))
-            for end in ("source", "target")
-        ]
-        leaders = materialize(
-            remaining.withColumn("node", F.explode(F.array("source", "target")))
-            .groupBy("node")
-            .agg(F.min(F.least(*ends))["node"].alias("component"))
-        )
+        leaders = materialize(_nearby_leaders(remaining, seed=len(merges)))
         merges.append(leaders)
-        contracted = _relabel(_relabel(remaining, "source", leaders), "target", leaders)
-        remaining = materialize(_without_loops(contracted))
-
-    return _compose(merges or [remaining.toDF("node", "component")])
+        remaining = materialize(_without_loops(_contract(remaining, leaders)))
+    return _compose(merges or [remaining]).toDF("node", "component")
 
 
-def communities(edges: DataFrame, max_levels: int = 20) -> DataFrame:
-    """Label each ``node`` of a graph with edge ``weight`` with a ``community``, to raise modularity.
+def communities(edges: DataFrame, max_levels: int = 30) -> DataFrame:
+    """Label each ``node`` with a ``community`` so as to raise modularity, by edge ``weight``.
 
     At each level every node finds the neighbour that it is tied to most beyond chance, and takes
     that neighbour's label if it is the heavier of the two, which keeps pairs from swapping. Nodes
@@ -51,30 +39,15 @@ def communities(edges: DataFrame, max_levels: int = 20) -> DataFrame:
     """
     backwards = edges.select("target", "source", "weight")
     ties = materialize(_sum_weights(edges.select("source", "target", "weight").union(backwards)))
-    total = ties.agg(F.sum("weight")).first()[0] or 1.0
-    merges = [ties.select("source", "source").toDF("node", "community").distinct()]
-
-    gain = F.col("weight") - F.col("source_mass") * F.col("target_mass") / total
-    upwards = F.struct(F.col("target_mass").alias("mass"), F.col("target").alias("node")) > F.struct(
-        F.col("source_mass").alias("mass"), F.col("source").alias("node")
-    )
+    total_weight = ties.agg(F.sum("weight")).first()[0] or 1.0
+    merges = []
     for _ in range(max_levels):
-        masses = ties.groupBy("source").agg(F.sum("weight"))
-        weighed = lookup(ties, masses.toDF("source", "source_mass"), ["source"])
-        moves = materialize(
-            lookup(weighed, masses.toDF("target", "target_mass"), ["target"])
-            .where((F.col("source") != F.col("target")) & (gain > 0))
-            .groupBy(F.col("source").alias("node"))
-            .agg(F.min(F.struct(-gain, "target", upwards.alias("upwards"))).alias("best"))
-            .where("best.upwards")
-            .select("node", F.col("best.target").alias("community"))
-        )
-        if moves.isEmpty():
+        labels = materialize(_preferred_neighbours(ties, total_weight))
+        if labels.where(F.col("node") != F.col("community")).isEmpty():
             break
-        nodes = ties.select("source", "source").toDF("node", "community").distinct()
-        merges.append(_relabel(nodes, "community", moves))
-        ties = materialize(_sum_weights(_relabel(_relabel(ties, "source", moves), "target", moves)))
-    return _compose(merges[1:] or merges)
+        merges.append(labels)
+        ties = materialize(_sum_weights(_contract(ties, labels)))
+    return _compose(merges or [labels])
 
 
 def page_rank(
@@ -133,6 +106,38 @@ def _rank_step(moves: DataFrame, scores: DataFrame, base: float) -> DataFrame:
     )
 
 
+def _nearby_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Give each node the node with the lowest hash that is at most two steps away."""
+    neighbours = edges.union(edges.select("target", "source"))
+    lots = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
+        for end in ("source", "target")
+    ]
+    one_step = neighbours.groupBy("target").agg(F.min(F.least(*lots)).alias("lot"))
+    return (
+        lookup(neighbours, one_step, ["target"])
+        .groupBy(F.col("source").alias("node"))
+        .agg(F.min("lot")["node"].alias("leader"))
+    )
+
+
+def _preferred_neighbours(ties: DataFrame, total_weight: float) -> DataFrame:
+    """Give each node the heavier neighbour that it joins, or else itself."""
+    masses = ties.groupBy("source").agg(F.sum("weight"))
+    for end in ("source", "target"):
+        ties = lookup(ties, masses.toDF(end, f"{end}_mass"), [end])
+    gain = F.col("weight") - F.col("source_mass") * F.col("target_mass") / total_weight
+    heavier = F.struct("target_mass", "target") > F.struct("source_mass", "source")
+    worthwhile = (F.col("source") != F.col("target")) & (gain > 0)
+    best = F.min(F.when(worthwhile, F.struct(-gain, "target", heavier.alias("heavier"))))
+    label = F.when(best["heavier"], best["target"]).otherwise(F.col("source"))
+    return ties.groupBy("source").agg(label).toDF("node", "community")
+
+
+def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    return _relabel(_relabel(edges, "source", labels), "target", labels)
+
+
 def _without_loops(edges: DataFrame) -> DataFrame:
     """Keep each undirected edge between two different nodes once."""
     ends = ("source", "target")

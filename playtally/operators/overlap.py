@@ -53,17 +53,22 @@ def count_shared(pairs: DataFrame, links: DataFrame, size: str = "size") -> Data
     return hits.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
 
 
-def overlapping_pairs(links: DataFrame, min_shared: int, list_limit: int = LIST_LIMIT) -> DataFrame:
+def overlapping_pairs(
+    links: DataFrame, min_shared: int, list_limit: int = LIST_LIMIT, needs: DataFrame | None = None
+) -> DataFrame:
     """Find all pairs ``item < other`` with at least ``min_shared`` members in common.
 
     ``links`` is read several times, so pass stored rows. A pair without a light member in common
     needs ``min_shared`` heavy ones, and then still meets if each item holds back its
     ``min_shared - 1`` busiest (prefix filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006).
+
+    ``needs`` can give each ``item`` a higher number of members ``needed``. It then holds back more,
+    and its pairs that fall short of that number may be left out.
     """
     light, heavy = _split_members(links, list_limit)
     pairs = _pair_lists(light)
     if heavy is not None:
-        prefix = _without_busiest(heavy, min_shared - 1)
+        prefix = _prefixes(heavy, min_shared, needs)
         proposed = _meet(prefix, prefix, list_limit).where(F.col("item") < F.col("other"))
         candidates = describe_pairs(_add_up(pairs, proposed), _heavy_profiles(links, heavy))
         pairs = _add_heavy(candidates.where(_most_shared() >= min_shared), heavy)
@@ -97,7 +102,7 @@ def nearest_sets(
     eligible = profiles.where(F.col("heavy") >= min_shared)
     seekers = eligible.where(F.col("heavy") / F.col("size") >= F.col("floor"))
     stand_ins = top_per_key(eligible, ["heavy", "fingerprint"], ["size", "item"], count + 1)
-    prefix = _without_busiest(heavy, min_shared - 1)
+    prefix = _prefixes(heavy, min_shared)
     proposed = _meet(
         lookup(prefix, seekers.select("item"), ["item"], "left_semi"),
         lookup(prefix, stand_ins.select("item"), ["item"], "left_semi"),
@@ -149,10 +154,12 @@ def _heavy_profiles(links: DataFrame, heavy: DataFrame) -> DataFrame:
     return lookup(set_sizes(links), profiles, ["item"], "left").fillna({"heavy": 0})
 
 
-def _without_busiest(heavy: DataFrame, count: int) -> DataFrame:
-    if count == 0:
-        return heavy
-    busiest = top_per_key(heavy, ["item"], [F.desc("degree"), "member"], count)
+def _prefixes(heavy: DataFrame, min_shared: int, needs: DataFrame | None = None) -> DataFrame:
+    """Hold back each item's busiest members, one fewer than it has to share."""
+    most = min_shared if needs is None else needs.agg(F.max("needed")).first()[0]
+    busiest = top_per_key(heavy, ["item"], [F.desc("degree"), "member"], most - 1)
+    if needs is not None:
+        busiest = lookup(busiest, needs, ["item"]).where(F.col("position") < F.col("needed"))
     return lookup(heavy, busiest.select("item", "member"), ["item", "member"], "left_anti")
 
 

@@ -21,6 +21,11 @@ from playtally.operators.ranking import top_per_key
 from playtally.operators.reuse import materialize
 from playtally.sources.snapshot import Snapshot
 
+# Sketches are sized so that a pair right on the threshold shares this many entries on average.
+_EXPECTED_OVERLAP = 16
+# Such a pair shares fewer than this in less than one case in a hundred.
+_REQUIRED_OVERLAP = 7
+
 
 def audiences(events: DataFrame) -> DataFrame:
     """Store who played what, as distinct links from a video (``item``) to a viewer (``member``)."""
@@ -49,24 +54,28 @@ def similar_audiences(
 ) -> DataFrame:
     """Find nearly all pairs of videos whose audiences reach a Jaccard similarity, and only those.
 
-    Each video is stood in for by a bottom-k sketch, the viewers who hash lowest, so the search costs
-    the same for a hit as for a niche video. The sketch is sized for a qualifying pair to share
-    twelve entries on average; one that shares at least four, which fewer than 1 in 400 fail to do,
-    is measured on the whole audiences. Audiences that fit in the sketch are never missed.
+    Each video is stood in for by a bottom-k sketch, the viewers who hash lowest, so the search
+    costs the same for a hit as for a niche video. Pairs whose sketches overlap enough are measured
+    on the whole audiences. Pairs of audiences that fit in the sketch are never missed.
     """
-    sketch_size, required = math.ceil(12 / min_similarity), 4
+    sketch_size = math.ceil(_EXPECTED_OVERLAP / min_similarity)
     links = audiences(events)
     sizes = materialize(set_sizes(links).where(F.col("size") >= min_viewers))
     eligible = lookup(links, sizes, ["item"], "left_semi")
     sketches = top_per_key(eligible, ["item"], [F.xxhash64("member"), "member"], sketch_size)
 
-    # Even the two smallest audiences have to share this many viewers to qualify.
-    fewest = next(n for n in range(1, min_viewers + 1) if n / (2 * min_viewers - n) >= min_similarity)
-    pairs = overlapping_pairs(materialize(sketches.drop("position")), min(fewest, required))
+    # To qualify, audiences of a and b viewers must share this part of a + b, less rounding error.
+    part = min_similarity / (1 + min_similarity) - 1e-12
+    needed = F.least(F.ceil((F.col("size") + min_viewers) * part), F.lit(_REQUIRED_OVERLAP))
+    pairs = overlapping_pairs(
+        materialize(sketches.drop("position")),
+        min_shared=min(math.ceil(2 * min_viewers * part), _REQUIRED_OVERLAP),
+        needs=sizes.select("item", needed.alias("needed")),
+    )
 
     smaller, larger = F.least("size", "other_size"), F.greatest("size", "other_size")
     promising = F.when(larger <= sketch_size, jaccard() >= min_similarity).otherwise(
-        (F.col("shared") >= required) & (smaller / larger >= min_similarity)
+        (F.col("shared") >= _REQUIRED_OVERLAP) & (smaller / larger >= min_similarity)
     )
     candidates = describe_pairs(pairs, sizes).where(promising)
     return (

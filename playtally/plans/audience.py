@@ -161,6 +161,16 @@ def households(events: DataFrame, max_visitors: int = MAX_VISITORS_PER_HOME) ->
     )
 
 
+def household_reach(events: DataFrame, media: DataFrame) -> DataFrame:
+    """Count each channel's viewers both as browsers and as households."""
+    plays = with_media(events.where(is_viewer_play()), media, "channel")
+    return (
+        lookup(plays.select("channel", "visitor_id").distinct(), households(events), ["visitor_id"])
+        .groupBy("channel")
+        .agg(F.count("*").alias("viewers"), F.count_distinct("household_id").alias("households"))
+    )
+
+
 def rolling_active_viewers(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Exact daily, weekly and four-weekly active viewers, and the stickiness they imply."""
     return active_viewers(Snapshot(spark, snapshot_dir).events)
@@ -186,3 +196,9 @@ def visitor_lifetime_profile(spark: SparkSession, snapshot_dir: str) -> DataFram
 def visitor_household_clusters(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The household of each visitor, from the network addresses that browsers share."""
     return households(Snapshot(spark, snapshot_dir).events)
+
+
+def channel_household_reach(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """How many households each channel reaches, next to how many browsers."""
+    snapshot = Snapshot(spark, snapshot_dir)
+    return household_reach(snapshot.events, snapshot.media)

@@ -1,5 +1,7 @@
 """Checks on what was delivered: the API's pages and the raw zone's lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, VariantType
@@ -13,9 +15,12 @@ from playtally.operators.joins import lookup
 from playtally.operators.json_text import with_parsed_json
 from playtally.operators.reuse import materialize
 from playtally.sources.snapshot import Snapshot
+from playtally.sources.tables import distinct_values
+
+_LISTING = ("run_id", "media_id")
 
 
-def audit_listings(pages: DataFrame) -> DataFrame:
+def audit_listings(pages: DataFrame, listing: Sequence[str] = _LISTING) -> DataFrame:
     """Tell for each run and video whether its paged listing arrived whole.
 
     A whole listing has no bad or missing page, and its only short page is its last.
@@ -23,7 +28,7 @@ def audit_listings(pages: DataFrame) -> DataFrame:
     length = F.array_size("events")
     listings = (
         parse_pages(pages)
-        .groupBy("run_id", "media_id")
+        .groupBy(*listing)
         .agg(
             F.count("*").alias("page_count"),
             F.count_if(length.isNull()).alias("bad_pages"),
@@ -36,8 +41,7 @@ def audit_listings(pages: DataFrame) -> DataFrame:
     missing = F.greatest("last_page", F.lit(0)) - F.col("numbered_pages")
     ends_short = F.col("first_short_page").eqNullSafe(F.col("last_page"))
     return listings.select(
-        "run_id",
-        "media_id",
+        *listing,
         "page_count",
         "bad_pages",
         missing.alias("missing_pages"),
@@ -46,6 +50,40 @@ def audit_listings(pages: DataFrame) -> DataFrame:
     )
 
 
+def missing_listings(pages: DataFrame, tracked: DataFrame) -> DataFrame:
+    """List the tracked videos that each requested day still lacks, for the fetcher to ask again.
+
+    A day has a video once a whole listing of it came in a run that did not fail. Otherwise the
+    ``reason`` is ``not_requested``, ``incomplete``, or ``run_failed`` if a whole listing was lost
+    along with its run.
+    """
+    daily_pages = pages.where(known("start_date"))
+    listings = materialize(audit_listings(daily_pages, ("start_date", *_LISTING)))
+    runs = listings.groupBy("start_date", "run_id").agg((F.sum("bad_pages") > 0).alias("failed"))
+    attempts = (
+        lookup(listings, runs, ["start_date", "run_id"])
+        .groupBy("start_date", "media_id")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.bool_or("complete").alias("complete"),
+            F.bool_or(F.col("complete") & ~F.col("failed")).alias("delivered"),
+        )
+    )
+    days = F.array(*map(F.lit, distinct_values(listings, "start_date"))).cast("array<date>")
+    wanted = tracked.select(F.explode(days).alias("start_date"), "media_id")
+    reason = (
+        F.when(F.isnull("attempts"), "not_requested")
+        .when(F.col("complete"), "run_failed")
+        .otherwise("incomplete")
+    )
+    return (
+        lookup(wanted, attempts, ["start_date", "media_id"], "left")
+        .where(~F.coalesce("delivered", F.lit(False)))
+        .select("start_date", "media_id", reason.alias("reason"), "attempts")
+        .fillna({"attempts": 0})
+    )
+
+
 def field_drift(lines: DataFrame) -> DataFrame:
     """Count the top-level fields and JSON types in each day folder, declared or not."""
     kind = F.schema_of_variant("value")
@@ -126,6 +164,12 @@ def event_page_audit(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return audit_listings(Snapshot(spark, snapshot_dir).read("event_pages"))
 
 
+def event_refetch_worklist(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The days and tracked videos that no run has delivered whole, and why."""
+    snapshot = Snapshot(spark, snapshot_dir)
+    return missing_listings(snapshot.read("event_pages"), snapshot.read("tracked_media"))
+
+
 def raw_field_drift(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The fields and JSON types of each raw day folder, to notice a changed payload early."""
     return field_drift(Snapshot(spark, snapshot_dir).read("raw_event_lines"))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.engagement import any_play, is_play, is_viewer_play, known
-from playtally.functions.times import utc_date
+from playtally.functions.engagement import any_play, is_play, is_viewer_play, known, watched_millis
+from playtally.functions.times import utc_date, year_month
 from playtally.ingest.events import DAILY_EVENT_KEY, EVENT_KEY
 from playtally.operators.joins import lookup, with_media
 from playtally.sources.snapshot import Snapshot
@@ -60,6 +60,10 @@ def profile_quality(events: DataFrame, media: DataFrame) -> DataFrame:
 def progress_conflicts(events: DataFrame) -> DataFrame:
     """Find loads reported with several progress values, all of which watch time adds up."""
     load = ["event_date", "media_id", "visitor_id", "event_key"]
+    # With two values, the usual case, the surplus is the lower one, free of rounding error.
+    surplus = F.when(F.count("*") == 2, F.min("watched_percent")).otherwise(
+        F.sum("watched_percent") - F.max("watched_percent")
+    )
     return (
         events.where(is_viewer_play() & known("event_key"))
         .select(*load, "watched_percent")
@@ -68,12 +72,35 @@ def progress_conflicts(events: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("progress_values"),
             F.max("watched_percent").alias("highest_progress"),
-            (F.sum("watched_percent") - F.max("watched_percent")).alias("surplus_progress"),
+            surplus.alias("surplus_progress"),
         )
         .where(F.col("progress_values") > 1)
     )
 
 
+def inflated_watch_time(events: DataFrame, media: DataFrame) -> DataFrame:
+    """Compare the marts' watch time per channel and month with counting each load only once.
+
+    ``furthest_watch_time`` takes just the furthest progress that a load reported on a day.
+    """
+    load = ["event_date", "media_id", "visitor_id", "event_key", "channel"]
+    timed_media = media.where(known("duration"))
+    millis = watched_millis(F.col("watched_percent"), F.col("duration"))
+    return (
+        with_media(events.where(is_viewer_play()), timed_media, "channel", "duration")
+        .select(*load, millis.alias("millis"))
+        .distinct()
+        .groupBy(*load)
+        .agg(F.sum("millis").alias("counted"), F.max("millis").alias("furthest"))
+        .groupBy("channel", year_month("event_date").alias("year_month"))
+        .agg(
+            (F.sum("counted") / 1000).alias("watch_time"),
+            (F.sum("furthest") / 1000).alias("furthest_watch_time"),
+            (F.try_divide(F.sum("counted"), F.sum("furthest")) - 1).alias("inflation"),
+        )
+    )
+
+
 def audit_coverage(events: DataFrame, media: DataFrame, tracked: DataFrame) -> DataFrame:
     """List the videos that the tracked list, the media table or the events lack."""
     activity = (
@@ -138,6 +165,12 @@ def event_key_progress_conflicts(spark: SparkSession, snapshot_dir: str) -> Data
     return progress_conflicts(Snapshot(spark, snapshot_dir).events)
 
 
+def watch_time_inflation(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """How much repeated progress reports add to each channel's monthly watch time."""
+    snapshot = Snapshot(spark, snapshot_dir)
+    return inflated_watch_time(snapshot.events, snapshot.media)
+
+
 def media_coverage_audit(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Videos that are not at once tracked, recorded and seen in events."""
     snapshot = Snapshot(spark, snapshot_dir)

@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.engagement import capped, is_play, known
+from playtally.functions.engagement import any_play, capped, is_play, known
 from playtally.functions.times import MINUTE, micros, micros_between, time_slice, utc_date, utc_hour
-from playtally.operators.joins import lookup
+from playtally.operators.joins import lookup, with_media
 from playtally.operators.reuse import materialize
 from playtally.operators.timeline import overlapping_slices
 from playtally.sources.snapshot import Snapshot
@@ -60,6 +60,26 @@ def burst_visitors(events: DataFrame, window: timedelta = MINUTE, min_loads: int
     )
 
 
+def play_rate_without_robots(events: DataFrame, media: DataFrame) -> DataFrame:
+    """Give each channel's overall play rate with and without the visitors who load in bursts."""
+    robots = burst_visitors(events).select("visitor_id", F.lit(True).alias("robot"))
+    loads = (
+        events.where(known("visitor_id"))
+        .groupBy("event_date", "media_id", "visitor_id")
+        .agg(any_play().cast("int").alias("played"))
+    )
+    return (
+        lookup(with_media(loads, media, "channel"), robots, ["visitor_id"], "left")
+        .groupBy("channel")
+        .agg(
+            F.count("*").alias("unique_loads"),
+            F.count("robot").alias("robot_loads"),
+            F.avg("played").alias("play_rate"),
+            F.avg(F.when(F.isnull("robot"), F.col("played"))).alias("human_play_rate"),
+        )
+    )
+
+
 def behaviour_signals(events: DataFrame) -> DataFrame:
     """Measure each visitor on the ways in which robots differ from people.
 
@@ -151,6 +171,12 @@ def burst_visitor_detection(spark: SparkSession, snapshot_dir: str) -> DataFrame
     return burst_visitors(Snapshot(spark, snapshot_dir).events)
 
 
+def robot_free_play_rate(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """How far bursting robots pull down each channel's play rate."""
+    snapshot = Snapshot(spark, snapshot_dir)
+    return play_rate_without_robots(snapshot.events, snapshot.media)
+
+
 def visitor_anomaly_scores(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """How robot-like each visitor's timing, addresses and progress are, also without any burst."""
     return anomaly_scores(Snapshot(spark, snapshot_dir).events)

@@ -21,6 +21,9 @@ VIEW = ("media_id", "visitor_id", "event_key")
 
 RETENTION_MARKS = range(10, 101, 10)
 
+# A view this long outlasts any table, and its end still fits in a timestamp.
+_ENDLESS_MILLIS = 1e15
+
 
 def retention_curve(events: DataFrame) -> DataFrame:
     """Give the share of each video's started views that got to each tenth of it."""
@@ -139,7 +142,8 @@ def concurrent_plays(events: DataFrame, media: DataFrame) -> DataFrame:
         .agg(F.min("event_timestamp").alias("start"), F.max("watched_percent").alias("progress"))
     )
     millis = watched_millis(capped(F.col("progress")), F.col("duration"))
-    end = F.timestamp_micros(F.unix_micros("start") + F.col("millis").cast("long") * 1000)
+    length = F.least("millis", F.lit(_ENDLESS_MILLIS)).cast("long") * 1000
+    end = F.timestamp_micros(F.unix_micros("start") + length)
     spans = (
         with_media(views, media, "duration")
         .withColumn("millis", millis)

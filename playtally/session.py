@@ -1,7 +1,8 @@
 """The Spark session that the command line uses, and the run's scratch space."""
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A micro-batch or an iteration repeats more generated classes than the default 100 hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# On one machine, data is small and folders are quick to list without a Spark job.
+LOCAL_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
 }
 
 _run_folders: dict[str, OwnedFolder] = {}
@@ -27,7 +36,29 @@ def build_session(
 ) -> SparkSession:
     """Get or create a session with the recommended settings, overridden by ``settings``."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    if _is_local(spark):
+        per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        for name, value in {**LOCAL_SETTINGS, **per_core}.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+    return spark
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings to the actions in a ``with`` block, and then restore the session's own."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,7 +71,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="playtally-"))
     return context.getCheckpointDir()
@@ -59,3 +90,7 @@ def release_scratch() -> None:
     while _run_folders:
         _, folder = _run_folders.popitem()
         folder.remove()
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -84,10 +84,10 @@ class Catalog:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name(EVENTS_TABLE)}").collect()
         return sorted(date.fromisoformat(row[0].partition("=")[2]) for row in listed)
 
-    def registered_folder(self, day: date) -> str:
-        """Give the location at which the catalog looks for a day."""
-        details = self.spark.sql(f"DESCRIBE EXTENDED {self.name(EVENTS_TABLE)} {_spec(day)}")
-        return next(row.data_type for row in details.collect() if row.col_name == "Location")
+    def registered_folders(self) -> dict[date, str]:
+        """Give the folder, with a final slash, in which the catalog looks for each known day."""
+        days = self.registered_days()
+        return {day: f"{self._location(EVENTS_TABLE, _spec(day))}/" for day in days}
 
     def replace_view(self, view: str, template: str) -> None:
         """Create or replace a view from SQL that names its tables ``{events}`` and ``{media}``."""
@@ -95,6 +95,10 @@ class Catalog:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {query}")
 
     def _declare(self, table: str, schema: StructType, path: str, layout: str = "") -> None:
+        if self.spark.catalog.tableExists(self.name(table)):
+            if self._location(table) != path:
+                raise ValueError(f"{self.name(table)} exists, but not at {path}.")
+            return
         self.spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS `{self.database}` LOCATION {_quote(self.database_path)}"
         )
@@ -105,6 +109,11 @@ class Catalog:
             f"USING parquet {layout} LOCATION {_quote(path)}"
         )
 
+    def _location(self, table: str, partition: str = "") -> str:
+        details = self.spark.sql(f"DESCRIBE EXTENDED {self.name(table)} {partition}").collect()
+        location = next(row.data_type for row in details if row.col_name == "Location")
+        return files.qualified(self.spark, location)
+
     def _alter_events(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name(EVENTS_TABLE)} {change}")
 

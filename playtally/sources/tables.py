@@ -4,6 +4,7 @@ The files are plain, Hive-partitioned ones that any engine reads. A table has on
 """
 
 from collections.abc import Iterable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructField, StructType
 from playtally.operators.joins import lookup
 from playtally.operators.reuse import cached
 from playtally.schemas import DATE, INT
+from playtally.session import temporary_settings
 from playtally.sources import files
 
 MAX_ROWS_PER_FILE = 5_000_000
@@ -25,6 +27,13 @@ _FORMAT_OPTIONS = {
     "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
 }
 
+_WRITE_SETTINGS = {
+    # Rebalancing needs adaptive execution, which is off in the batches of a stateful stream.
+    "spark.sql.adaptive.enabled": "true",
+    # Files take time to open however small they are, so even little data is written in parallel.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+}
+
 Partition = date | int
 
 
@@ -70,15 +79,15 @@ class PartitionedTable:
         return f"{self.path}/{self.partition_by}={partition}"
 
     def partitions(self) -> list[Partition]:
-        """List the partitions that have a folder."""
-        parse = date.fromisoformat if self.schema[self.partition_by].dataType == DATE else int
+        """List the partitions that have a folder. Folders with other names are not the table's."""
+        by_date = self.schema[self.partition_by].dataType == DATE
         found = []
         for name in files.child_names(self.spark, self.path):
-            column, is_partition, value = name.partition("=")
-            if is_partition and column != self.partition_by:
-                raise ValueError(f"{self.path} is split by {column}, not by {self.partition_by}.")
-            if is_partition:
-                found.append(parse(value))
+            with suppress(ValueError):
+                value = name.removeprefix(f"{self.partition_by}=")
+                partition = date.fromisoformat(value) if by_date else int(value)
+                if name == f"{self.partition_by}={partition}":
+                    found.append(partition)
         return sorted(found)
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
@@ -91,7 +100,7 @@ class PartitionedTable:
             self.spark.read.format(self.file_format)
             .schema(self.schema)
             .options(basePath=self.path, **_FORMAT_OPTIONS[self.file_format])
-            .load(self.path if chosen == stored else [self.folder(each) for each in chosen])
+            .load([self.folder(each) for each in chosen])
             .select(*self.schema.names)
         )
 
@@ -171,17 +180,18 @@ class PartitionedTable:
     def _write(self, rows: DataFrame, mode: str, scope: str = "dynamic") -> None:
         # Rebalancing gathers a small partition into one file and splits a large one over many
         # tasks, where repartitioning by the column would give the busiest day a single task.
-        (
-            rows.select(*self.schema.names)
-            .hint("rebalance", self.partition_by)
-            .sortWithinPartitions(self.partition_by, *self.sort_by)
-            .write.format(self.file_format)
-            .mode(mode)
-            .partitionBy(self.partition_by)
-            .options(partitionOverwriteMode=scope, maxRecordsPerFile=self.max_rows_per_file)
-            .options(**_FORMAT_OPTIONS[self.file_format])
-            .save(self.path)
-        )
+        with temporary_settings(rows.sparkSession, _WRITE_SETTINGS):
+            (
+                rows.select(*self.schema.names)
+                .hint("rebalance", self.partition_by)
+                .sortWithinPartitions(self.partition_by, *self.sort_by)
+                .write.format(self.file_format)
+                .mode(mode)
+                .partitionBy(self.partition_by)
+                .options(partitionOverwriteMode=scope, maxRecordsPerFile=self.max_rows_per_file)
+                .options(**_FORMAT_OPTIONS[self.file_format])
+                .save(self.path)
+            )
 
 
 class KeyedTable:
@@ -206,11 +216,9 @@ class KeyedTable:
         self._bucket = f"bucket_of_{buckets}"
         bucketed = StructType([*schema, StructField(self._bucket, INT)])
         self._table = PartitionedTable(spark, path, bucketed, self._bucket, file_format, [key])
-
-    def is_empty(self) -> bool:
-        """Tell the table's writer whether nothing was stored yet."""
-        self._table.recover()
-        return not self._table.partitions()
+        for name in files.child_names(spark, path):
+            if name.startswith("bucket_of_") and not name.startswith(f"{self._bucket}="):
+                raise ValueError(f"{path} is split by {name}, not into {buckets} buckets.")
 
     def read(self) -> DataFrame:
         """Read the whole table."""
@@ -218,7 +226,8 @@ class KeyedTable:
 
     def read_for_update(self, wanted: DataFrame | None = None) -> DataFrame:
         """Read as the table's writer: everything, or the buckets that the wanted keys fall in."""
-        if self.is_empty() or wanted is None:
+        self._table.recover()
+        if wanted is None or not self._table.partitions():
             return self.read()
         buckets = distinct_values(self._bucketed(wanted), self._bucket)
         return self._table.read(buckets).drop(self._bucket)

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from playtally.functions.engagement import capped, is_play, known
 from playtally.functions.times import DAY, HOUR, micros, micros_between, utc_date
 from playtally.jobs.summaries import EngagementSummary
-from playtally.operators.joins import lookup, with_media
-from playtally.operators.reuse import cached
+from playtally.operators.joins import lookup, stream_lookup
+from playtally.operators.reuse import cached, materialize
 from playtally.operators.timeline import overlapping_slices
 from playtally.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, TIMESTAMP, record
 from playtally.sources.lake import Lake
@@ -60,10 +60,12 @@ def start_channel_windows(
 
     The state is 96 rows per channel and day whatever the traffic, so it can stay in Spark's state
     store. A batch emits the full totals of the windows that it changed, which are safe to replay.
+    The stream works from its own copy of ``media``, which the nightly run may replace meanwhile.
     """
+    channels = materialize(media.select("media_id", "channel"))
     window = F.window("event_timestamp", "60 minutes", "15 minutes")
     totals = (
-        with_media(events.where(known("event_timestamp")), media, "channel")
+        stream_lookup(events.where(known("event_timestamp")), channels, ["media_id"])
         .groupBy(window, "channel")
         .agg(
             F.count("*").alias("event_rows"),

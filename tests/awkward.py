@@ -185,8 +185,15 @@ class _Maker:
         ]
 
     def partitions(self) -> list[dict]:
-        zones = ["curated", "curated", "staging"]
-        return [
-            {"event_date": day, "folder": f"{self.pick(zones)}/events/event_date={day}/"}
-            for day in [*DAYS, date(2023, 1, 1)]
+        folders = [
+            "curated/events/event_date={}/",
+            "curated/events/event_date={}/",
+            "curated/events/event_date={}",
+            "curated/events/event_date=2024-01-31/",
+            "curated/events/event_date=it's {}/",
+            "curated/events/day={}/",
+            "../staging/events/event_date={}/",
+            "",
         ]
+        days = [date(2023, 1, 1), *DAYS]
+        return [{"event_date": day, "folder": text.format(day)} for day, text in zip(days, folders)]

@@ -136,3 +136,15 @@ def test_large_audiences_right_on_the_threshold_are_found(spark):
     found = affinity.similar_audiences(frame(spark, events)).collect()
     assert len(found) >= 38
     assert {row.similarity for row in found} == {0.2}
+
+
+def test_similar_audiences_of_small_videos_are_exact_among_crawlers(spark):
+    viewers = {
+        f"m{number:03}": {"a", "b", "c", *(f"{number // 2}-{fan}" for fan in range(number % 25))}
+        for number in range(300)
+    }
+    events = [event(media, viewer) for media in viewers for viewer in viewers[media]]
+    pairs = combinations([media for media in viewers if len(viewers[media]) >= 5], 2)
+    scored = [(a, b, len(viewers[a] & viewers[b]) / len(viewers[a] | viewers[b])) for a, b in pairs]
+    found = affinity.similar_audiences(frame(spark, events)).collect()
+    assert sorted(found) == [row for row in scored if row[2] >= 0.2]

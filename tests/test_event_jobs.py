@@ -105,6 +105,14 @@ def test_a_daily_load_replaces_only_a_day_that_has_events(spark, lake, daily_pag
     assert lake.raw_events.read().count() == 3
 
 
+def test_a_strict_load_stores_what_came_and_then_fails(lake, daily_pages):
+    daily.load_day(lake, daily_pages, day(0), strict=True)
+    for number in (1, 8):
+        with pytest.raises(daily.IncompleteDay):
+            daily.load_day(lake, daily_pages, day(number), strict=True)
+    assert visible_rows(lake) == {day(0): 2, day(1): 1}
+
+
 def test_a_daily_load_defaults_to_yesterday(lake, tmp_path):
     yesterday = daily.yesterday()
     pages = [page([api_event()], 1, start_date=yesterday), page([api_event()], 2)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playtally import schemas
 from playtally.models import engagement, forecast, recommendations, returns, segments
+from playtally.models.linear import LinearModel
 from playtally.plans.robots import anomaly_scores, burst_visitors
 from playtally.sources.snapshot import Snapshot
 from tests.builders import at, day, event, frame, video
@@ -59,7 +60,7 @@ def test_play_propensity_beats_the_base_rate_without_seeing_the_future(spark, ta
 
     other = with_other_future(tables.events)
     again = engagement.predict_plays(other, tables.media, CUTOFF, lake.model_path("b"))
-    assert predictions(again, 3) == pytest.approx(predictions(scored, 3), abs=1e-9)
+    assert predictions(again, 3) == predictions(scored, 3)
 
 
 def test_watch_depth_beats_the_mean(spark, tables, cases):
@@ -81,11 +82,11 @@ def test_return_model_ranks_returners_higher_without_seeing_the_future(tables, c
     area = (rows.probability.rank()[rows.came_back].sum() - came * (came + 1) / 2) / (came * left)
     assert area >= 0.7
 
-    saved = returns.load_returns(lake.model_path("a"))
+    saved = LinearModel.load(tables.spark, lake.model_path("a"))
     assert_same_rows(returns.score_returns(saved, returns.play_days(tables.events), CUTOFF), scored)
 
     again = returns.predict_returns(with_other_future(tables.events), CUTOFF, lake.model_path("b"))
-    assert predictions(again, 1) == pytest.approx(predictions(scored, 1), abs=1e-9)
+    assert predictions(again, 1) == predictions(scored, 1)
 
 
 @pytest.mark.parametrize(
@@ -176,7 +177,7 @@ def test_forecast_beats_each_channels_mean_without_seeing_the_future(spark, data
     assert error <= 0.85 * sum(abs(row.actual_plays - means[row.channel]) for row in rows)
 
     again = forecast.forecast_plays(with_other_future(large.events, cutoff), large.media, cutoff)
-    assert predictions(again, 2) == pytest.approx(predictions(result, 2), abs=1e-9)
+    assert predictions(again, 2) == predictions(result, 2)
 
 
 def test_forecast_repeats_a_weekly_pattern_across_an_outage(spark):

@@ -1,16 +1,16 @@
 """The shape of physical plans, where it decides whether a query scales."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
 
 from playtally import schemas
 from playtally.ingest.events import parse_lines, usable_events
-from playtally.operators.joins import lookup
+from playtally.operators.joins import lookup, stream_lookup
 from playtally.plans import marts
 from playtally.registry import named_queries
+from playtally.session import temporary_settings
 from playtally.sources.snapshot import Snapshot
 from tests.builders import at, data_files, day, event, frame, video
 
@@ -25,18 +25,6 @@ def plan_of(capsys):
     return explain
 
 
-@contextmanager
-def settings(spark, values: dict):
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @pytest.mark.parametrize(
     "name, unread_column",
     [
@@ -86,13 +74,26 @@ def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128k",
     }
-    with settings(spark, small_cluster):
+    with temporary_settings(spark, small_cluster):
         joined = lookup(rows, rows.groupBy("key").count(), ["key"])
         result = joined.groupBy("key").agg(F.max("value"), F.max("count"))
         assert len(result.collect()) == 5001
         assert "skew=true" in plan_of(result)
 
 
+def test_a_stream_lookup_broadcasts_only_a_table_measured_to_be_small(spark, plan_of):
+    events = frame(spark, [event("m1" if number else "unknown", key=str(number)) for number in range(999)])
+    media = frame(spark, [video()], schemas.TRACKED_MEDIA)
+    assert "BroadcastHashJoin" in plan_of(stream_lookup(events, media, ["media_id"]))
+
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        salted = stream_lookup(events, media, ["media_id"], broadcast_bytes=0)
+        assert "Broadcast" not in plan_of(salted)
+        rows_per_task = dict(salted.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(rows_per_task.values()) == 998
+    assert max(rows_per_task.values()) < 333
+
+
 def test_a_hot_day_is_written_by_several_tasks(spark, lake):
     number = F.col("id")
     rows = spark.range(90_000, numPartitions=8).withColumns(
@@ -101,6 +102,6 @@ def test_a_hot_day_is_written_by_several_tasks(spark, lake):
             "event_date": F.date_add(F.lit(day(0)), F.greatest(number % 90 - 29, F.lit(0)).cast("int")),
         }
     )
-    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
         lake.events.replace(rows.unionByName(frame(spark, []), allowMissingColumns=True))
     assert len(data_files(lake.events.folder(day(0)))) >= 4

@@ -106,6 +106,13 @@ def test_shuffled_batches_with_a_stop_and_a_replay(spark, lake, awkward, tmp_pat
     assert_same_rows(result, expected.fetchall())
 
 
+def test_a_stateful_stream_writes_one_file_per_small_day(spark, lake, awkward):
+    tables = Snapshot(spark, str(awkward))
+    wait_for(engagement.start_channel_windows(lake, tables.stream("player_events"), tables.media))
+    windows = engagement.channel_windows(lake)
+    assert len(data_files(windows.path)) == len(windows.partitions())
+
+
 def test_a_late_event_joins_two_visits_across_midnight(spark, lake, tmp_path):
     def deliver(part, *events):
         write_table(tmp_path, "player_events", events, part)

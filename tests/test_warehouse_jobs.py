@@ -6,6 +6,7 @@ from playtally import schemas
 from playtally.jobs import media, nightly, publishing, summaries, warehouse
 from playtally.plans import marts
 from playtally.sources.catalog import MEDIA_TABLE
+from playtally.sources.lake import Lake
 from playtally.sources.snapshot import Snapshot
 from playtally.sources.tables import PartitionedTable
 from tests.builders import (
@@ -105,6 +106,15 @@ def test_catalog_views_hold_the_marts_after_a_second_setup(spark, lake, awkward)
         assert_same_rows(lake.catalog.table(view), rows)
 
 
+def test_two_lakes_cannot_share_a_schema(spark, lake, tmp_path):
+    first = Lake(spark, str(tmp_path / "it's a lake"), lake.catalog.database)
+    first.events.replace(frame(spark, [event()]))
+    warehouse.set_up_catalog(first)
+    assert_same_rows(warehouse.repair_partitions(first), [(day(0), "kept", 1)])
+    with pytest.raises(ValueError, match="exists, but not at"):
+        warehouse.set_up_catalog(lake)
+
+
 def test_repair_changes_no_file_and_leaves_nothing_to_do(spark, lake):
     lake.events.replace(frame(spark, [event(when=at(days=number)) for number in (0, 0, 1, 2)]))
     lake.catalog.add_partitions({day(number): lake.events.folder(day(0)) for number in (0, 1, 3)})
