@@ -26,7 +26,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
 
 
 def latest_answers(documents: DataFrame) -> DataFrame:
-    """Give each video's last usable ``answer`` and its ``fetch_id``, and count its failed fetches."""
+    """Give each video's last usable ``answer``, its ``fetch_id``, and the failed fetches."""
     usable_order = F.when(F.col("answer").isNotNull(), fetch_order())
     return (
         parse_documents(documents)

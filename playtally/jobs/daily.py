@@ -98,7 +98,8 @@ def catch_up(lake: Lake, pages: str, days_per_step: int = 14) -> DataFrame:
     most. Loaded and empty days are finished. A day on which all runs failed is tried again next
     time, since new pages may have landed by then.
     """
-    ledger = PartitionedTable(lake.spark, lake.state_path("loaded_days"), _DAY_OUTCOME, "event_date")
+    ledger_path = lake.state_path("loaded_days")
+    ledger = PartitionedTable(lake.spark, ledger_path, _DAY_OUTCOME, "event_date")
     finished = distinct_values(ledger.read().where(F.col("outcome") != "failed"), "event_date")
     requested = distinct_values(read_event_pages(lake.spark, pages), "start_date")
     pending = sorted(set(requested) - set(finished))
@@ -114,7 +115,8 @@ def catch_up(lake: Lake, pages: str, days_per_step: int = 14) -> DataFrame:
 
 def _day_outcomes(runs: DataFrame) -> DataFrame:
     raw_rows = F.sum(F.when(F.col("failed"), 0).otherwise(F.col("event_count")))
-    outcome = F.when(F.bool_and("failed"), "failed").when(raw_rows == 0, "empty").otherwise("loaded")
+    all_failed = F.bool_and("failed")
+    outcome = F.when(all_failed, "failed").when(raw_rows == 0, "empty").otherwise("loaded")
     return runs.groupBy(F.col("start_date").alias("event_date")).agg(
         outcome.alias("outcome"),
         F.count_if("failed").alias("failed_runs"),

@@ -45,7 +45,7 @@ def load_history(lake: Lake, pages: str) -> DataFrame:
 
 
 def backfill_events(lake: Lake, lines: str | None = None) -> None:
-    """Rebuild the curated table from the raw zone, or from other raw ``lines``, by the history rule.
+    """Rebuild the curated table by the history rule, from the raw zone or other raw ``lines``.
 
     Unusable lines are quarantined. Partitions are registered only once the write has succeeded.
     """

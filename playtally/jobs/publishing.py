@@ -115,4 +115,5 @@ def tracked_media_range_export(
 ) -> DataFrame:
     """The tracked videos' events of a date range, after their trip through a JSON export."""
     snapshot, folder = Snapshot(spark, snapshot_dir), Lake.sandbox(spark).derived_path("exports")
-    return write_export(snapshot.events, snapshot.read("tracked_media"), first_day, last_day, folder)
+    tracked = snapshot.read("tracked_media")
+    return write_export(snapshot.events, tracked, first_day, last_day, folder)

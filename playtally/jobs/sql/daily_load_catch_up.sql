@@ -8,7 +8,9 @@ WITH days AS (
     GROUP BY start_date
 )
 SELECT start_date AS event_date,
-       CASE WHEN all_failed THEN 'failed' WHEN raw_rows = 0 THEN 'empty' ELSE 'loaded' END AS outcome,
+       CASE WHEN all_failed THEN 'failed'
+            WHEN raw_rows = 0 THEN 'empty'
+            ELSE 'loaded' END AS outcome,
        failed_runs, raw_rows,
        (SELECT count(*) FROM daily_events AS e WHERE e.event_date = start_date) AS curated_rows
 FROM days

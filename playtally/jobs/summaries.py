@@ -137,7 +137,8 @@ def visitor_info_upsert(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The stored visitor table after taking in the raw lines, with what happened to each row."""
     snapshot, lake = Snapshot(spark, snapshot_dir), Lake.sandbox(spark)
     update_visitors(lake, snapshot.events)
-    changes = refresh_visitors(lake, snapshot.path("raw_event_lines")).select("visitor_id", "action")
+    lines = snapshot.path("raw_event_lines")
+    changes = refresh_visitors(lake, lines).select("visitor_id", "action")
     visitors = visitor_table(lake).read().drop("event_key")
     return lookup(visitors, changes, ["visitor_id"], "left").fillna({"action": "kept"})
 

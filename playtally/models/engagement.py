@@ -25,7 +25,7 @@ _FEATURE_COUNT = 6
 
 
 def daily_cases(events: DataFrame) -> DataFrame:
-    """Give one case per day, video and visitor, with whether it was ``played`` and to what ``depth``."""
+    """Give one case per day, video and visitor: whether it was ``played``, and its ``depth``."""
     return (
         events.where(known("visitor_id"))
         .groupBy(*CASE)
@@ -45,11 +45,14 @@ class TrackRecordModel:
     linear: LinearModel
 
     @classmethod
-    def fit(cls, cases: DataFrame, media: DataFrame, family: str, folder: str) -> "TrackRecordModel":
+    def fit(
+        cls, cases: DataFrame, media: DataFrame, family: str, folder: str
+    ) -> "TrackRecordModel":
         """Learn the cases' ``label`` and save the model under ``folder``."""
         described = with_media(cases, media, "channel", "duration", how="left")
         subjects = [
-            F.struct(F.lit(name).alias("subject"), F.col(name).alias("key")) for name in _PRIOR_CASES
+            F.struct(F.lit(name).alias("subject"), F.col(name).alias("key"))
+            for name in _PRIOR_CASES
         ]
         records = (
             described.select(F.inline(F.array(*subjects)), "label")
@@ -84,7 +87,7 @@ def predict_plays(events: DataFrame, media: DataFrame, cutoff: date, folder: str
 
 
 def predict_depth(events: DataFrame, media: DataFrame, cutoff: date, folder: str) -> DataFrame:
-    """Learn how far plays get before ``cutoff``, save the model, and score the plays from then on."""
+    """Learn how far plays get before ``cutoff``, save the model, and score those from then on."""
     plays = daily_cases(events).where("played")
     scored = _fit_and_score(plays, "depth", "gaussian", media, cutoff, folder)
     return scored.withColumnRenamed("prediction", "predicted_depth")

@@ -75,12 +75,13 @@ def _weekday_lines(totals: DataFrame) -> DataFrame:
         totals.groupBy("weekday")
         .agg(F.avg("plays").alias("mean"), F.avg("day").alias("centre"))
         .withColumn("slope", F.col("mean") * growth)
-        .select("weekday", "slope", (F.col("mean") - F.col("slope") * F.col("centre")).alias("level"))
+        .withColumn("level", F.col("mean") - F.col("slope") * F.col("centre"))
+        .select("weekday", "slope", "level")
     )
 
 
 def _channel_shares(history: DataFrame) -> DataFrame:
-    """Give each channel's recent share of each weekday, drawn towards its share of the whole week."""
+    """Give each channel's recent share of each weekday, drawn towards its share of the week."""
     recent_plays = F.col("plays") * F.pow(F.lit(2.0), F.col("day") / _SHARE_HALF_LIFE)
     by_weekday = [
         F.sum(F.when(F.col("weekday") == weekday, recent_plays).otherwise(0.0))

@@ -40,7 +40,8 @@ def recommend(events: DataFrame, count: int = 10, neighbours: int = 20) -> DataF
     voted = lookup(lookup(links, viewers, ["member"]), ballots, ["item"]).select(
         "member", "played", F.col("other").alias("item"), "votes"
     )
-    places = viewers.withColumn("position", F.explode(F.sequence(F.lit(1), F.col("played") + count)))
+    chart_places = F.sequence(F.lit(1), F.col("played") + count)
+    places = viewers.withColumn("position", F.explode(chart_places))
     popular = lookup(places, _by_popularity(sizes), ["position"]).select(
         "member", "played", "item", F.lit(0.0).alias("votes")
     )
@@ -52,7 +53,7 @@ def recommend(events: DataFrame, count: int = 10, neighbours: int = 20) -> DataF
     )
     unplayed = lookup(lookup(tallies, links, ["member", "item"], "left_anti"), sizes, ["item"])
     score = F.col("size") / max(viewers.count(), 1) + F.col("votes") / 1e6 / F.sqrt("played")
-    best = top_per_key(unplayed.withColumn("score", score), ["member"], [F.desc("score"), "item"], count)
+    best = top_per_key(unplayed, ["member"], [score.desc(), "item"], count)
     return best.select("member", "position", "item").toDF("visitor_id", "position", "media_id")
 
 

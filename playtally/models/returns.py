@@ -75,6 +75,6 @@ def _viewers_as_of(days: DataFrame, cutoff: date) -> DataFrame:
 def viewer_return_model(
     spark: SparkSession, snapshot_dir: str, cutoff: date = date(2024, 3, 1)
 ) -> DataFrame:
-    """For each viewer before the cut-off, how likely a return in the next month was, and the truth."""
+    """For each earlier viewer, the chance of a return after the cut-off, and whether they came."""
     folder = Lake.sandbox(spark).model_path("returns")
     return predict_returns(Snapshot(spark, snapshot_dir).events, cutoff, folder)

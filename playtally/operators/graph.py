@@ -55,13 +55,14 @@ def page_rank(
 ) -> DataFrame:
     """Give each ``node`` its weighted PageRank ``score``, within ``tolerance`` of its true value.
 
-    ``edges`` has a ``weight`` per distinct pair. An edge with a null source only declares its target
-    as a node. Nodes without outgoing edges spread their score over all nodes.
-
-    One step is ``x <- base + damping * P'x``. Whatever ``base`` is, the fixed point is PageRank up to
-    scale, and if a step moves no node by more than ``e * base``, every node is within the relative
-    error ``e`` of it. That is the stopping rule, with half the tolerance left for normalising.
-    Resetting ``base`` from the current scores at each check removes the slowest part of the error.
+    ``edges`` has a positive ``weight`` per distinct pair. An edge with a null source only declares
+    its target as a node. Nodes without outgoing edges spread their score over all nodes.
+
+    One step is ``x <- base + damping * P'x``. Whatever ``base`` is, the fixed point is PageRank up
+    to scale, and if a step moves no node by more than ``e * base``, every node is within the
+    relative error ``e`` of it. That is the stopping rule, with half the tolerance left for
+    normalising. At each check ``base`` is adjusted so that a step keeps the total of the scores,
+    which removes the slowest part of the error.
     """
     edges = materialize(edges)
     links = edges.dropna(subset="source")

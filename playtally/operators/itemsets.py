@@ -15,7 +15,7 @@ def frequent_sets(
 ) -> DataFrame:
     """Find every set of 2 to ``max_size`` items that at least ``min_support`` members hold whole.
 
-    Returns the sorted ``items`` and their ``support``. ``links`` is read twice, so pass stored rows.
+    Returns the sorted ``items`` and their ``support``. Pass stored ``links``; they are read twice.
 
     MLlib's FP-growth has no limit on set size, so twenty fans of a thirty-part series would give it
     a billion sets, and it needs each member's items in one row. This goes level by level instead

@@ -95,7 +95,8 @@ def nearest_sets(
     pairs = materialize(pairs)
     profiles = materialize(_heavy_profiles(links, heavy))
     sizes = profiles.select("item", "size")
-    last_places = _rank_neighbours(pairs, sizes, count, min_shared).where(F.col("position") == count)
+    provisional = _rank_neighbours(pairs, sizes, count, min_shared)
+    last_places = provisional.where(F.col("position") == count)
     floors = last_places.select("item", F.col("similarity").alias("floor"))
     profiles = materialize(lookup(profiles, floors, ["item"], "left").fillna({"floor": 0.0}))
 
@@ -115,7 +116,7 @@ def nearest_sets(
 
 
 def _split_members(links: DataFrame, list_limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """Give the light members' links, and the heavy members' with their ``degree`` if there are any."""
+    """Give the light members' links, and the heavy members' (if any) with their ``degree``."""
     degrees = links.groupBy("member").agg(F.count("*").alias("degree"))
     heavy_members = degrees.where(F.col("degree") > list_limit)
     if heavy_members.isEmpty():

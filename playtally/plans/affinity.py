@@ -137,5 +137,5 @@ def media_audience_communities(spark: SparkSession, snapshot_dir: str) -> DataFr
 
 
 def approx_similar_audiences(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Pairs of videos with much the same audience, found from sketches and then measured exactly."""
+    """Pairs of videos with much the same audience, found from sketches and measured exactly."""
     return similar_audiences(Snapshot(spark, snapshot_dir).events)

@@ -154,7 +154,8 @@ def households(events: DataFrame, max_visitors: int = MAX_VISITORS_PER_HOME) ->
         F.min("visitor_id").alias("household_id"), F.count("*").alias("household_size")
     )
     members = lookup(linked, names, ["component"])
-    return lookup(sightings.select("visitor_id").distinct(), members, ["visitor_id"], "left").select(
+    visitors = sightings.select("visitor_id").distinct()
+    return lookup(visitors, members, ["visitor_id"], "left").select(
         "visitor_id",
         F.coalesce("household_id", "visitor_id").alias("household_id"),
         F.coalesce("household_size", F.lit(1)).alias("household_size"),

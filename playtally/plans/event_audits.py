@@ -130,7 +130,7 @@ def audit_coverage(events: DataFrame, media: DataFrame, tracked: DataFrame) -> D
 
 
 def event_gaps(events: DataFrame, tracked: DataFrame) -> DataFrame:
-    """List each tracked video's runs of days without events, from its first event to the table's end."""
+    """List each tracked video's runs of silent days, from its first event to the table's end."""
     last_day = events.agg(F.max("event_date")).scalar()
     active_days = events.select("media_id", "event_date").distinct()
     next_active = F.lead("event_date").over(Window.partitionBy("media_id").orderBy("event_date"))

@@ -26,14 +26,17 @@ def sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     slotted = timed.withColumn("slot", time_slice("event_timestamp", gap))
     extent = [F.min("event_timestamp").alias("start"), F.max("event_timestamp").alias("end")]
     slot, visit = ["visitor_id", "slot"], ["visitor_id", "session_no"]
-    slots = number_sessions(slotted.groupBy(*slot).agg(*extent), ["visitor_id"], "start", "end", gap)
+    spans = slotted.groupBy(*slot).agg(*extent)
+    slots = number_sessions(spans, ["visitor_id"], "start", "end", gap)
 
+    # Subtotals by load and by video give both distinct counts in one pass.
+    subtotals = [[*visit, "event_key"], [*visit, "media_id"]]
     is_video_row = known("media_id")
     entry = F.min(F.when(is_video_row, F.struct("start", "media_id")))
     departure = F.min(F.when(is_video_row, F.struct(-F.unix_micros("end"), "media_id")))
     return (
         lookup(slotted, slots.select(*slot, "session_no"), slot)
-        .groupingSets([[*visit, "event_key"], [*visit, "media_id"]], *visit, "event_key", "media_id")
+        .groupingSets(subtotals, *visit, "event_key", "media_id")
         .agg(*extent, any_play().alias("played"))
         .groupBy(*visit)
         .agg(
@@ -67,7 +70,7 @@ def play_steps(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 
 
 def transitions(events: DataFrame) -> DataFrame:
-    """Count the steps from each video to each other one, with their share of the steps leaving it."""
+    """Count the steps from one video to another, with their share of all steps leaving it."""
     counts = materialize(
         play_steps(events)
         .where(known("from_media_id"))

@@ -59,7 +59,8 @@ def roll_up_reach(sketches: DataFrame) -> DataFrame:
         "all": F.lit(None).cast("date"),
     }
     periods = [
-        F.struct(F.lit(grain).alias("grain"), start.alias("start")) for grain, start in starts.items()
+        F.struct(F.lit(grain).alias("grain"), start.alias("start"))
+        for grain, start in starts.items()
     ]
     return (
         sketches.select("*", F.inline(F.array(*periods)))
@@ -122,7 +123,7 @@ def watch_time_quantiles(events: DataFrame, media: DataFrame) -> DataFrame:
 
 
 def heavy_addresses(events: DataFrame, share: float = 0.005, slack: float = 0.001) -> DataFrame:
-    """Find the addresses that send at least ``share`` of all events, without counting every address.
+    """Find the addresses that send at least ``share`` of all events, without counting them all.
 
     No address under ``share - slack`` is returned, and estimates are within ``slack`` of all
     events, in any row order: a frequent-items sketch with ``n`` counters errs by less than

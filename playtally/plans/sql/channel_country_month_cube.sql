@@ -5,7 +5,8 @@ WITH cells AS (
 )
 SELECT grouping(channel) = 1 AS all_channels, grouping(country) = 1 AS all_countries,
        grouping(year_month) = 1 AS all_months, channel, country, year_month,
-       count(DISTINCT visitor_id) AS visitors, count(DISTINCT visitor_id) FILTER (is_play) AS viewers
+       count(DISTINCT visitor_id) AS visitors,
+       count(DISTINCT visitor_id) FILTER (is_play) AS viewers
 FROM cells
 GROUP BY CUBE (channel, country, year_month)
 HAVING count(*) > 0

@@ -2,7 +2,9 @@
 WITH counted AS (
     SELECT country, count(*) AS country_viewers, sum(count(*)) OVER () AS everyone
     FROM latest_events
-    WHERE visitor_id IN (SELECT visitor_id FROM stored_events WHERE is_play AND event_key IS NOT NULL)
+    WHERE visitor_id IN (
+        SELECT visitor_id FROM stored_events WHERE is_play AND event_key IS NOT NULL
+    )
     GROUP BY country
 )
 SELECT country, country_viewers,

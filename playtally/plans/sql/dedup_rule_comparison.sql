@@ -7,7 +7,8 @@ WITH marked AS (
     FROM stored_events
 )
 SELECT event_date, count(*) AS total_rows,
-       count(DISTINCT (short_key, event_key, watched_percent, ip_address, country)) AS distinct_rows,
+       count(DISTINCT (short_key, event_key, watched_percent, ip_address, country))
+           AS distinct_rows,
        count(DISTINCT (short_key, event_key)) AS four_key_rows,
        count(DISTINCT short_key) AS three_key_rows,
        count(DISTINCT short_key) FILTER (mixed) AS plays_at_risk

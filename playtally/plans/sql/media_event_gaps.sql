@@ -8,7 +8,8 @@ WITH firsts AS (
     EXCEPT
     SELECT media_id, event_date FROM player_events
 ), runs AS (
-    SELECT *, event_date - (row_number() OVER (PARTITION BY media_id ORDER BY event_date))::INT AS run
+    SELECT *,
+           event_date - (row_number() OVER (PARTITION BY media_id ORDER BY event_date))::INT AS run
     FROM silent
 )
 SELECT media_id, min(event_date) AS gap_start, max(event_date) AS gap_end,

@@ -6,7 +6,8 @@ WITH seen AS (
 ), judged AS (
     SELECT s.visitor_id, s.channel, s.event_date, count(e.event_date) AS anywhere,
            count(e.event_date) FILTER (e.channel IS NOT DISTINCT FROM s.channel) AS here
-    FROM seen AS s LEFT JOIN seen AS e ON e.visitor_id = s.visitor_id AND e.event_date < s.event_date
+    FROM seen AS s
+    LEFT JOIN seen AS e ON e.visitor_id = s.visitor_id AND e.event_date < s.event_date
     GROUP BY s.visitor_id, s.channel, s.event_date
 )
 SELECT event_date, channel, count(*) FILTER (anywhere = 0) AS new_viewers,

@@ -1,10 +1,12 @@
 -- uses: raw_events, stored_events
 WITH raw_keys AS (
-    SELECT [media_id, visitor_id, event_key] AS ids, event_timestamp, max(watched_percent) AS progress
+    SELECT [media_id, visitor_id, event_key] AS ids, event_timestamp,
+           max(watched_percent) AS progress
     FROM raw_events
     GROUP BY ALL
 ), curated_keys AS (
-    SELECT [media_id, visitor_id, event_key] AS ids, event_timestamp, max(watched_percent) AS progress
+    SELECT [media_id, visitor_id, event_key] AS ids, event_timestamp,
+           max(watched_percent) AS progress
     FROM stored_events
     WHERE event_timestamp IS NOT NULL
     GROUP BY ALL

@@ -7,5 +7,6 @@ WITH paused AS (
     FROM stored_events
     WHERE visitor_id IS NOT NULL AND event_timestamp IS NOT NULL
 )
-SELECT *, (sum(opens::INT) OVER (PARTITION BY visitor_id ORDER BY event_timestamp))::INT AS session_no
+SELECT *,
+       (sum(opens::INT) OVER (PARTITION BY visitor_id ORDER BY event_timestamp))::INT AS session_no
 FROM paused

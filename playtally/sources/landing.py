@@ -75,7 +75,8 @@ def read_tracked_media(spark: SparkSession, location: str) -> DataFrame:
     if _is_table(location):
         return read_parquet(spark, location, schemas.TRACKED_MEDIA)
     listed = spark.read.schema(schemas.TRACKED_MEDIA).option("mode", "FAILFAST").json(location)
-    return listed.dropna(subset="media_id").groupBy("media_id").agg(F.min("channel").alias("channel"))
+    videos = listed.dropna(subset="media_id").groupBy("media_id")
+    return videos.agg(F.min("channel").alias("channel"))
 
 
 def read_raw_lines(

@@ -72,7 +72,8 @@ def start_sessions(lake: Lake, events: DataFrame, every: timedelta | None = None
         if table.has_applied(batch_id):
             return
         with cached(_spans(batch)) as spans:
-            horizon = F.timestamp_micros(F.unix_micros(F.min("session_start")) - micros(SESSION_GAP))
+            earliest = F.unix_micros(F.min("session_start"))
+            horizon = F.timestamp_micros(earliest - micros(SESSION_GAP))
             first_day = spans.agg(utc_date(horizon)).first()[0]
             if first_day is None:
                 return

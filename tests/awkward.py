@@ -9,7 +9,7 @@ import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
-from tests.builders import document, event, page, write_table
+from tests.builders import document, event, page, video, write_table
 
 MEDIA = ["0000000007", "7", "aaaaaaaaaa", "Aaaaaaaaaa", "é/=%ü", "😀", "～", "zz", "silent"]
 VISITORS = [None, "", " ", "V1", "😀", "～", *(f"v{number}" for number in range(34))]
@@ -33,6 +33,7 @@ UNREADABLE_TIMES = [
     "2024-03-01T10:00:00Z\n",
     "2024-03-01T10:00:00 Europe/Paris",
 ]
+UNDECLARED_VALUES = [None, True, [], {"x": [1]}, 2.5]
 BROKEN_TEXT = ["", " \t", "null", "404", '"text"', "<html>", "{'media_id': 'zz'}", '{"a": 1} {}']
 
 
@@ -45,7 +46,7 @@ def write_awkward_snapshot(folder: Path, seed: int) -> Path:
         "event_pages": maker.pages(),
         "media_documents": maker.documents(),
         "media_records": maker.records(),
-        "tracked_media": [{"media_id": media, "channel": maker.pick(CHANNELS)} for media in MEDIA[1:]],
+        "tracked_media": [video(media, channel=maker.pick(CHANNELS)) for media in MEDIA[1:]],
         "catalog_partitions": maker.partitions(),
     }
     for name, rows in tables.items():
@@ -111,14 +112,15 @@ class _Maker:
                 "watched_percent": self.pick([source["watched_percent"], self.pick(PROGRESS)]),
                 "event_timestamp": self.time_text(source["event_timestamp"]),
                 "event_date": "1999-01-01",
-                self.pick(["extra", "Media_ID", "a.b"]): self.pick([None, True, [], {"x": [1]}, 2.5]),
+                self.pick(["extra", "Media_ID", "a.b"]): self.pick(UNDECLARED_VALUES),
             }
+            value = self.pick([self.sparse(**fields)] * 30 + [{}, [fields]])
             lines.append(
                 {
                     "line_id": number,
                     "folder_date": self.pick([source["event_date"], date(2024, 2, 20)]),
                     "landed_at": self.instant(),
-                    "line": self.text(self.pick([self.sparse(**fields)] * 30 + [{}, [fields]]), 0.1),
+                    "line": self.text(value, 0.1),
                 }
             )
         return lines
@@ -165,7 +167,8 @@ class _Maker:
             )
             text = self.pick([self.text(body, 0.1, self.pick([None, 2]))] * 20 + [None])
             status = self.pick([200] * 10 + [404, None])
-            documents.append(document(fetch, text, self.pick(MEDIA[:-1]), status, self.pick(updates)))
+            fetched_at = self.pick(updates)
+            documents.append(document(fetch, text, self.pick(MEDIA[:-1]), status, fetched_at))
         return documents
 
     def records(self) -> list[dict]:

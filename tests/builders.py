@@ -45,7 +45,7 @@ def video(media="m1", **others) -> dict:
 
 
 def api_event(visitor="v1", key="k1", progress=0.5, time="2024-03-04T12:00:00Z") -> dict:
-    return {"visitor_key": visitor, "event_key": key, "percent_viewed": progress, "received_at": time}
+    return dict(visitor_key=visitor, event_key=key, percent_viewed=progress, received_at=time)
 
 
 def page(body, run=1, media="m1", start_date=MONDAY, number=1, status=200) -> dict:
@@ -75,7 +75,9 @@ def raw_line(media="m1", visitor="v1", key="k1", progress=0.5, time="2024-03-04T
     return json.dumps(dict(zip(names, (media, visitor, key, progress, time))))
 
 
-def frame(spark: SparkSession, rows: Iterable[dict], schema: StructType = schemas.EVENT) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Iterable[dict], schema: StructType = schemas.EVENT
+) -> DataFrame:
     return spark.createDataFrame(_arrow(rows, schema), schema)
 
 
@@ -103,7 +105,7 @@ def local_path(location: Path | str) -> Path:
 
 
 def data_files(location: str) -> set[Path]:
-    """List the visible data files under a location; their names change whenever they are rewritten."""
+    """List the data files under a location; their names change whenever they are rewritten."""
     root = local_path(location)
     return {path for path in root.rglob("part-*") if "_staging" not in path.parts}
 

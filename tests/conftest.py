@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from playtally.session import CHECKPOINT_SETTING, build_session
+from playtally.session import CHECKPOINT_SETTING, build_session, release_scratch
 from playtally.sources.lake import Lake
 from tests.awkward import write_awkward_snapshot
 
@@ -30,7 +30,8 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     if session.conf.get(CHECKPOINT_SETTING, None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
-    return session
+    yield session
+    release_scratch()
 
 
 @pytest.fixture(scope="session")

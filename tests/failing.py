@@ -14,7 +14,7 @@ class Stopped(Exception):
 def stopping_at(
     owner: object, method: str, when: Callable[..., bool] = lambda *_: True, after: bool = False
 ) -> Iterator[None]:
-    """Expect the block to stop before, or just after, the first call of a method that ``when`` picks."""
+    """Expect the block to stop before, or just after, the first call that ``when`` picks."""
     original = getattr(owner, method)
 
     def interrupted(*arguments, **options):

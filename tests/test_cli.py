@@ -21,15 +21,18 @@ def run(spark, lake):
 
 
 def test_an_installation_from_landed_files_to_reports(spark, run, tmp_path, capsys):
-    pages, documents, tracked = tmp_path / "pages", tmp_path / "documents", tmp_path / "tracked.json"
+    pages, documents = tmp_path / "pages", tmp_path / "documents"
+    tracked = tmp_path / "tracked.json"
+    history = [api_event(), api_event("v2", progress=0)]
     next_day = [api_event(name, time="2024-03-05T08:00:00Z") for name in ("v1", "v2")]
-    write_text(pages / "media_id=007/1.json", json.dumps([api_event(), api_event("v2", progress=0)]))
+    write_text(pages / "media_id=007/1.json", json.dumps(history))
     write_text(pages / f"start_date={day(1)}/media_id=007/1.json", json.dumps(next_day))
     write_text(documents / "media_id=007/1.json", json.dumps({"name": "Intro", "duration": 10}))
     write_text(tracked, json.dumps({"media_id": "007", "channel": "Web"}))
 
     run("bootstrap", "--pages", pages)
-    run("nightly", "--pages", pages, "--documents", documents, "--tracked", tracked, "--day", day(1))
+    inputs = ["--pages", pages, "--documents", documents, "--tracked", tracked]
+    run("nightly", *inputs, "--day", day(1), "--strict")
     run("refresh-dashboard", "--output", tmp_path / "dashboard")
     assert_same_rows(
         spark.read.parquet(str(tmp_path / "dashboard")),

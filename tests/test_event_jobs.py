@@ -58,7 +58,8 @@ def test_bulk_load_reports_quarantines_and_can_be_repeated(spark, lake, bulk_pag
     land_lines(lake, day(9), raw_line())
     for _ in range(2):
         assert_same_rows(history.load_history(lake, bulk_pages), [(day(0), 3)])
-    assert_same_rows(lake.raw_events.read().groupBy("event_date").count(), [(day(0), 3), (day(9), 1)])
+    stored = lake.raw_events.read().groupBy("event_date").count()
+    assert_same_rows(stored, [(day(0), 3), (day(9), 1)])
     assert all("event_date" not in path.read_text() for path in data_files(lake.raw_events.path))
     assert spark.read.parquet(lake.report_path("bulk_failed_runs")).first().run_id == 2
     assert spark.read.parquet(lake.quarantine_path("bulk_events")).first().event_timestamp == "soon"
@@ -96,7 +97,8 @@ def test_bootstrap_goes_on_from_the_stage_that_stopped(spark, lake, bulk_pages):
 
 
 def test_a_daily_load_replaces_only_a_day_that_has_events(spark, lake, daily_pages):
-    lake.events.replace(frame(spark, [event("old", when=at(days=number)) for number in range(4)] * 3))
+    old_events = [event("old", when=at(days=number)) for number in range(4)]
+    lake.events.replace(frame(spark, old_events * 3))
     lake.catalog.register_all_days()
     for number in (0, 0, 2, 3, 8):
         daily.load_day(lake, daily_pages, day(number))
@@ -137,7 +139,11 @@ def test_catch_up_loads_only_unfinished_days(lake, daily_pages, tmp_path):
         daily.catch_up(lake, daily_pages, days_per_step=1)
     finished_files = data_files(lake.events.folder(day(0)))
 
-    finished = [(day(0), "loaded", 0, 3, 2), (day(1), "loaded", 1, 1, 1), (day(2), "empty", 0, 0, 0)]
+    finished = [
+        (day(0), "loaded", 0, 3, 2),
+        (day(1), "loaded", 1, 1, 1),
+        (day(2), "empty", 0, 0, 0),
+    ]
     assert_same_rows(daily.catch_up(lake, daily_pages), [*finished, (day(3), "failed", 1, 0, 0)])
     assert lake.catalog.registered_days() == lake.raw_events.partitions() == [day(0), day(1)]
 

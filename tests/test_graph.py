@@ -46,8 +46,9 @@ def test_page_rank_with_cycles_sinks_and_isolated_nodes(spark):
     edges = [("a", "b", 1), ("b", "a", 1), ("c", "a", 3), ("c", "sink", 1), ("d", "d", 2)]
     edges += [(f"fan{number}", "a", 1) for number in range(20)]
     nodes = sorted({node for edge in edges for node in edge[:2]} | {"alone"})
-    table = table_of(spark, [*edges, (None, "alone", 1)], "source string, target string, weight int")
-    assert dict(page_rank(table).collect()) == pytest.approx(exact_page_rank(nodes, edges), rel=1e-3)
+    columns = "source string, target string, weight int"
+    scores = dict(page_rank(table_of(spark, [*edges, (None, "alone", 1)], columns)).collect())
+    assert scores == pytest.approx(exact_page_rank(nodes, edges), rel=1e-3)
 
 
 def test_journey_rank_is_the_fixed_point(spark, data_dir):

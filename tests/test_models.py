@@ -51,7 +51,7 @@ def log_loss(played, probability) -> float:
 def test_play_propensity_beats_the_base_rate_without_seeing_the_future(spark, tables, cases, lake):
     scored = engagement.predict_plays(tables.events, tables.media, CUTOFF, lake.model_path("a"))
     rows = scored.toPandas()
-    assert (len(rows), rows.played.sum()) == ((~cases.is_past).sum(), cases[~cases.is_past].played.sum())
+    assert sorted(rows.played) == sorted(cases[~cases.is_past].played)
     baseline = log_loss(rows.played, cases[cases.is_past].played.mean())
     assert log_loss(rows.played, rows.probability) <= 0.97 * baseline
 
@@ -153,7 +153,8 @@ def test_segments_are_tight_and_summarised(spark, tables, cases, lake):
 
 def test_identical_viewers_share_a_segment(spark, lake):
     events = frame(spark, [event(visitor=f"v{number}", progress=0.1) for number in range(3)])
-    assert {row.segment for row in segments.segment_viewers(events, lake.model_path("s")).collect()} == {0}
+    assigned = segments.segment_viewers(events, lake.model_path("s"))
+    assert {row.segment for row in assigned.collect()} == {0}
 
 
 def test_forecast_beats_each_channels_mean_without_seeing_the_future(spark, data_dir):
@@ -172,7 +173,8 @@ def test_forecast_beats_each_channels_mean_without_seeing_the_future(spark, data
     result = forecast.channel_plays_forecast(spark, large.folder)
     rows = result.collect()
     assert len(rows) == 14 * len(+means)
-    assert {row[:3] for row in rows if row.actual_plays} == {row for row in plays if row[1] >= cutoff}
+    held_out = {row for row in plays if row[1] >= cutoff}
+    assert {row[:3] for row in rows if row.actual_plays} == held_out
     error = sum(abs(row.actual_plays - row.forecast_plays) for row in rows)
     assert error <= 0.85 * sum(abs(row.actual_plays - means[row.channel]) for row in rows)
 

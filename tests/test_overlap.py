@@ -68,7 +68,12 @@ def test_crawlers_of_the_whole_catalogue_cause_only_linear_work(spark, monkeypat
     catalogue = {f"m{number:04}": {"a", "b", "c", f"fan{number // 2}"} for number in range(3000)}
     proposals = []
     meet = overlap._meet
-    monkeypatch.setattr(overlap, "_meet", lambda *sides: proposals.append(meet(*sides)) or proposals[0])
+
+    def recording_meet(*arguments):
+        proposals.append(meet(*arguments))
+        return proposals[-1]
+
+    monkeypatch.setattr(overlap, "_meet", recording_meet)
 
     assert nearest_sets(links_of(spark, catalogue), 5, 2).count() == 5 * len(catalogue)
     assert proposals[0].count() <= 12 * len(catalogue)

@@ -39,7 +39,7 @@ def plan_of(capsys):
         ("visitor_country_history", "ip_address"),
     ],
 )
-def test_events_are_scanned_once_for_the_needed_columns(spark, data_dir, plan_of, name, unread_column):
+def test_events_are_scanned_once_and_narrowly(spark, data_dir, plan_of, name, unread_column):
     plan = plan_of(named_queries()[name](spark, str(data_dir / "sf0.001")))
     (event_columns,) = re.findall(r"ReadSchema: (.*visitor_id.*)", plan)
     assert unread_column not in event_columns
@@ -48,7 +48,8 @@ def test_events_are_scanned_once_for_the_needed_columns(spark, data_dir, plan_of
 def test_a_date_filter_above_a_mart_prunes_partitions(spark, lake, plan_of):
     lake.events.replace(frame(spark, [event(), event(when=at(days=1))]))
     media = frame(spark, [video()], schemas.MEDIA)
-    for mart in (marts.media_daily(lake.events.read()), marts.visitor_daily(lake.events.read(), media)):
+    events = lake.events.read()
+    for mart in (marts.media_daily(events), marts.visitor_daily(events, media)):
         plan = plan_of(mart.where(F.col("event_date") == day(1)))
         assert re.search(rf"PartitionFilters: .*{day(1)}", plan)
 
@@ -66,7 +67,8 @@ def test_a_raw_line_is_parsed_once(spark, data_dir, plan_of):
 
 def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark, plan_of):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000).cast("string")
-    rows = spark.range(300_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("value"))
+    value = F.xxhash64("id")
+    rows = spark.range(300_000, numPartitions=8).select(key.alias("key"), value.alias("value"))
     small_cluster = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "50",
@@ -82,7 +84,7 @@ def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark,
 
 
 def test_a_stream_lookup_broadcasts_only_a_table_measured_to_be_small(spark, plan_of):
-    events = frame(spark, [event("m1" if number else "unknown", key=str(number)) for number in range(999)])
+    events = frame(spark, [event("unknown"), *(event(key=str(number)) for number in range(998))])
     media = frame(spark, [video()], schemas.TRACKED_MEDIA)
     assert "BroadcastHashJoin" in plan_of(stream_lookup(events, media, ["media_id"]))
 
@@ -96,10 +98,11 @@ def test_a_stream_lookup_broadcasts_only_a_table_measured_to_be_small(spark, pla
 
 def test_a_hot_day_is_written_by_several_tasks(spark, lake):
     number = F.col("id")
+    days_later = F.greatest(number % 90 - 29, F.lit(0))
     rows = spark.range(90_000, numPartitions=8).withColumns(
         {
             "media_id": F.md5(number.cast("string")),
-            "event_date": F.date_add(F.lit(day(0)), F.greatest(number % 90 - 29, F.lit(0)).cast("int")),
+            "event_date": F.date_add(F.lit(day(0)), days_later.cast("int")),
         }
     )
     with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):

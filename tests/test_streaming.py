@@ -116,14 +116,17 @@ def test_a_stateful_stream_writes_one_file_per_small_day(spark, lake, awkward):
 def test_a_late_event_joins_two_visits_across_midnight(spark, lake, tmp_path):
     def deliver(part, *events):
         write_table(tmp_path, "player_events", events, part)
-        wait_for(visitors.start_sessions(lake, Snapshot(spark, str(tmp_path)).stream("player_events")))
+        stream = Snapshot(spark, str(tmp_path)).stream("player_events")
+        wait_for(visitors.start_sessions(lake, stream))
         return visitors.read_sessions(lake).drop("visitor_id")
 
     old, before, after = at(days=-9), at(minutes=-30), at(minutes=30)
-    assert deliver("timely", *[event(progress=0, when=when) for when in (old, before, after)]).count() == 3
+    timely = [event(progress=0, when=when) for when in (old, before, after)]
+    assert deliver("timely", *timely).count() == 3
     old_day = f"{lake.derived_path('live_sessions')}/end_day={day(-9)}"
     old_files = data_files(old_day)
-    assert_same_rows(deliver("late", event(when=at())), [(old, old, 1, False), (before, after, 3, True)])
+    joined = deliver("late", event(when=at()))
+    assert_same_rows(joined, [(old, old, 1, False), (before, after, 3, True)])
     assert old_files and data_files(old_day) == old_files
 
 
@@ -138,7 +141,7 @@ def test_a_waiting_load_takes_ever_earlier_plays_of_the_next_day(spark, lake, tm
         write_table(tmp_path, "player_events", [row], str(part))
         events = Snapshot(spark, str(tmp_path)).stream("player_events")
         wait_for(engagement.start_load_to_play(lake, events))
-        assert [load.played_at for load in engagement.idle_loads(lake).read().collect()] == [played_at]
+        assert_same_rows(engagement.idle_loads(lake).read().select("played_at"), [(played_at,)])
 
 
 def test_a_running_stream_curates_raw_files_as_they_land(spark, lake):

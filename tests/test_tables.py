@@ -1,6 +1,7 @@
 """Stored tables: what a write touches, and what survives a stop."""
 
 import shutil
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -28,7 +29,7 @@ def test_rows_come_back_unchanged(spark, lake, file_format):
     table = replace(lake.events, file_format=file_format)
     table.replace(frame(spark, rows * 2))
     assert table.read().dtypes == frame(spark, rows).dtypes
-    assert sorted(map(repr, table.read().collect())) == sorted(map(repr, frame(spark, rows * 2).collect()))
+    assert Counter(table.read().collect()) == Counter(frame(spark, rows * 2).collect())
 
 
 def test_replacing_partitions_leaves_the_others_alone(spark, lake, two_days):
@@ -62,7 +63,8 @@ def test_a_rewrite_stopped_in_the_middle_of_its_swap_is_finished_once(spark, lak
 def test_a_rewrite_that_fails_while_staging_changes_nothing(lake, two_days):
     lake.events.replace(two_days)
     with pytest.raises(Exception, match="broken row"):
-        lake.events.rewrite(lake.events.read().where(F.raise_error("broken row").isNull()), "change")
+        broken = lake.events.read().where(F.raise_error("broken row").isNull())
+        lake.events.rewrite(broken, "change")
     assert not lake.events.has_applied("change")
     assert_same_rows(lake.events.read_for_update(), two_days)
 

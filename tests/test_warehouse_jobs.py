@@ -46,10 +46,11 @@ def media_inputs(spark, lake, tmp_path):
     documents += [document(50, {"error": "gone"}, "failing", 404), document(51, "{", "newer")]
     names = {*updates, "failing"}
     stored = [video(name, updated_at=NOON) for name in names - {"new"}]
+    tracked = [{"media_id": name} for name in names - {"untracked"}]
     lake.raw_media.upsert(frame(spark, stored, schemas.RAW_MEDIA))
     return (
         write_table(tmp_path, "media_documents", documents),
-        write_table(tmp_path, "tracked_media", [{"media_id": name} for name in names - {"untracked"}]),
+        write_table(tmp_path, "tracked_media", tracked),
     )
 
 
@@ -64,7 +65,8 @@ def test_refresh_replaces_only_with_newer_answers(lake, media_inputs):
         "failing": "skip",
     }
     records = lake.raw_media.read().collect()
-    assert {row.media_id for row in records if row.name == "Fresh"} == {"newer", "unreadable", "new"}
+    refreshed = {row.media_id for row in records if row.name == "Fresh"}
+    assert refreshed == {"newer", "unreadable", "new"}
     assert len(records) == 7
 
     media.refresh_media(lake, *media_inputs)
@@ -75,7 +77,8 @@ def test_nothing_of_an_earlier_media_table_survives(spark, lake):
     frame(spark, [video("gone")], schemas.MEDIA).write.parquet(lake.media_path)
     lake.catalog.register_media()
     assert lake.catalog.table(MEDIA_TABLE).count() == 1
-    lake.raw_media.upsert(frame(spark, [video("007", created_at=NOON, updated_at="")], schemas.RAW_MEDIA))
+    record = video("007", created_at=NOON, updated_at="")
+    lake.raw_media.upsert(frame(spark, [record], schemas.RAW_MEDIA))
     media.curate_media(lake)
     typed = lake.catalog.table(MEDIA_TABLE).select("media_id", "created_at", "updated_at")
     assert_same_rows(typed, [("007", at(hours=12), None)])
@@ -121,7 +124,12 @@ def test_repair_changes_no_file_and_leaves_nothing_to_do(spark, lake):
     stored_files = data_files(lake.events.path)
     assert_same_rows(
         warehouse.repair_partitions(lake),
-        [(day(0), "kept", 2), (day(1), "relocated", 1), (day(2), "added", 1), (day(3), "dropped", 0)],
+        [
+            (day(0), "kept", 2),
+            (day(1), "relocated", 1),
+            (day(2), "added", 1),
+            (day(3), "dropped", 0),
+        ],
     )
     assert [row.action for row in warehouse.repair_partitions(lake).collect()] == ["kept"] * 3
     assert data_files(lake.events.path) == stored_files
@@ -129,7 +137,8 @@ def test_repair_changes_no_file_and_leaves_nothing_to_do(spark, lake):
 
 def test_the_summary_remembers_earlier_refreshes_and_spares_other_days(spark, lake):
     base = [event(progress=0), event(when=at(days=1))]
-    first, second = [event(), event(visitor="v2", progress=None)], [event(visitor="v3"), event("m2")]
+    first = [event(), event(visitor="v2", progress=None)]
+    second = [event(visitor="v3"), event("m2")]
     summary = summaries.EngagementSummary(lake)
     summary.rebuild(frame(spark, base))
     quiet_day = f"{lake.derived_path('media_daily')}/event_date={day(1)}"
@@ -144,7 +153,8 @@ def test_the_summary_remembers_earlier_refreshes_and_spares_other_days(spark, la
 def test_visitors_change_only_for_strictly_later_events(spark, lake):
     summaries.update_visitors(lake, frame(spark, [event(visitor="tied"), event(visitor="moved")]))
     times = {"tied": at(hours=12), "moved": at(hours=13), "new": at(), "undated": None}
-    incoming = frame(spark, [event("m1", name, "a", 0, when, country=None) for name, when in times.items()])
+    events = [event("m1", name, "a", 0, when, country=None) for name, when in times.items()]
+    incoming = frame(spark, events)
     changes = summaries.update_visitors(lake, incoming).select("visitor_id", "action")
     assert_same_rows(changes, [("moved", "updated"), ("new", "inserted")])
 
