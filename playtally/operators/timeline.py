@@ -132,55 +132,3 @@ def peak_overlap(
         .groupBy(*keys)
         .agg(*totals, summit["at"].alias("peak_at"))
     )
-
-
-def as_of(
-    rows: DataFrame,
-    versions: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    value: str,
-    width: timedelta = HOUR,
-) -> DataFrame:
-    """Add to each row the ``value`` of its key's latest version at or before the row's time.
-
-    ``versions`` holds the keys, ``time`` and a non-null ``value``, once per (key, time). Rows older
-    than every version get the first one; rows of keys without versions get null. Rows and versions
-    are merged by sorting, so the work is their sum and not their product.
-    """
-    sliced_rows = rows.withColumn("_slice", time_slice(time, width))
-    sliced_versions = versions.select(*keys, time, value, time_slice(time, width).alias("_slice"))
-    timeline = sliced_rows.unionByName(sliced_versions, allowMissingColumns=True)
-
-    version_time = F.when(F.col(value).isNotNull(), F.col(time))
-    across = Window.partitionBy(*keys).orderBy("_slice")
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    ever = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried_in = (
-        timeline.groupBy(*keys, "_slice")
-        .agg(
-            F.min_by(value, version_time).alias("_opening"),
-            F.max_by(value, version_time).alias("_closing"),
-        )
-        .select(
-            *keys,
-            "_slice",
-            F.coalesce(
-                F.last("_closing", ignorenulls=True).over(earlier),
-                F.first("_opening", ignorenulls=True).over(ever),
-            ).alias(value),
-        )
-    )
-
-    so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(F.asc_nulls_first(time), "_is_row")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        timeline.withColumn("_is_row", F.isnull(value))
-        .unionByName(carried_in, allowMissingColumns=True)
-        .withColumn(value, F.last(value, ignorenulls=True).over(so_far))
-        .where("_is_row")
-        .drop("_slice", "_is_row")
-    )

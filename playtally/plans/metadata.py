@@ -7,9 +7,9 @@ from playtally.functions.engagement import is_viewer_play, known
 from playtally.functions.media import playable_url
 from playtally.functions.times import HOUR, parse_instant, time_slice
 from playtally.ingest.media import fetch_order, latest_answers, parse_documents, plan_refresh
+from playtally.operators.as_of import as_of
 from playtally.operators.ranking import number_rows
 from playtally.operators.reuse import materialize
-from playtally.operators.timeline import as_of
 from playtally.plans.reports import monthly_watch_millis
 from playtally.sources.snapshot import Snapshot
 
@@ -53,11 +53,7 @@ def versioned_watch_time(events: DataFrame, documents: DataFrame) -> DataFrame:
     durations = versions.select(
         "media_id", F.col("valid_from").alias("event_timestamp"), "duration"
     )
-    plays = (
-        events.where(is_viewer_play() & known("event_timestamp"))
-        .drop("ip_address", "country")
-        .distinct()
-    )
+    plays = events.where(is_viewer_play() & known("event_timestamp"))
     timed_plays = as_of(plays, durations, ["media_id"], "event_timestamp", "duration")
     return monthly_watch_millis(timed_plays).select(
         "media_id", "year_month", "counted_plays", (F.col("millis") / 1000).alias("watch_time")

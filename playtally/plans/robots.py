@@ -40,21 +40,23 @@ def burst_visitors(events: DataFrame, window: timedelta = MINUTE, min_loads: int
         events.where(known("visitor_id", "event_key", "event_timestamp"))
         .groupBy("visitor_id", "event_key")
         .agg(F.min("event_timestamp").alias("start"))
+        .groupBy("visitor_id", "start")
+        .agg(F.count("*").alias("at_once"))
     )
     in_order = Window.partitionBy("visitor_id", "slice").orderBy(F.unix_micros("start"))
-    before_end, before_start = (
-        F.count("*").over(in_order.rangeBetween(Window.unboundedPreceding, limit - 1))
-        for limit in (micros(window), 0)
+    until_end, until_now = (
+        F.sum("at_once").over(in_order.rangeBetween(Window.unboundedPreceding, limit))
+        for limit in (micros(window) - 1, Window.currentRow)
     )
     return (
         overlapping_slices(loads, "start", reach=window, width=15 * window)
-        .withColumn("loads", before_end - before_start)
+        .withColumn("loads", until_end - until_now + F.col("at_once"))
         .where("owned")
         .groupBy("visitor_id")
         .agg(
             F.max("loads").alias("peak_loads"),
             F.min(F.struct(-F.col("loads"), "start"))["start"].alias("peak_start"),
-            F.count("*").alias("total_loads"),
+            F.sum("at_once").alias("total_loads"),
         )
         .where(F.col("peak_loads") >= min_loads)
     )

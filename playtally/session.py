@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +30,7 @@ LOCAL_SETTINGS = {
 }
 
 _run_folders: dict[str, OwnedFolder] = {}
+_run_schemas: dict[str, SparkSession] = {}
 
 
 def build_session(
@@ -85,8 +87,18 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnedFolder:
     return OwnedFolder(spark, _run_folders[parent].path, label)
 
 
+def scratch_schema(spark: SparkSession) -> str:
+    """Reserve a new catalog schema name for tables in this run's scratch space."""
+    name = f"sandbox_{uuid4().hex}"
+    _run_schemas[name] = spark
+    return name
+
+
 def release_scratch() -> None:
     """Remove the scratch space that this run made. Call it once all results are consumed."""
+    while _run_schemas:
+        name, spark = _run_schemas.popitem()
+        spark.sql(f"DROP SCHEMA IF EXISTS {name} CASCADE")
     while _run_folders:
         _, folder = _run_folders.popitem()
         folder.remove()

@@ -1,13 +1,12 @@
 """Where an installation keeps its data."""
 
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playtally import schemas
-from playtally.session import scratch_folder
+from playtally.session import scratch_folder, scratch_schema
 from playtally.sources import files
 from playtally.sources.catalog import Catalog
 from playtally.sources.media_store import RawMediaStore
@@ -68,7 +67,7 @@ class Lake:
     @classmethod
     def sandbox(cls, spark: SparkSession) -> "Lake":
         """Make an empty lake in the run's scratch space, with a catalog schema of its own."""
-        return cls(spark, scratch_folder(spark, "lake").path, f"sandbox_{uuid4().hex}")
+        return cls(spark, scratch_folder(spark, "lake").path, scratch_schema(spark))
 
     def read_events(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """Read the curated events, listing only the folders from ``first_day`` to ``last_day``."""

@@ -3,12 +3,14 @@
 import shutil
 from collections import Counter
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from playtally import schemas, session
 from playtally.operators.reuse import materialize
+from playtally.sources.lake import Lake
 from playtally.sources.tables import KeyedTable, PartitionedTable
 from tests.builders import at, data_files, day, event, frame, local_path, video, write_text
 from tests.comparing import assert_same_rows
@@ -82,10 +84,23 @@ def test_an_upsert_rewrites_only_its_buckets_and_clears_its_staging(spark, lake)
         KeyedTable(spark, table.path, schemas.RAW_MEDIA, "media_id", buckets=3).read()
 
 
-def test_scratch_lies_in_the_shared_folder_and_only_it_is_released(two_days, tmp_path, monkeypatch):
+def test_only_the_runs_own_scratch_is_released(spark, two_days, tmp_path, monkeypatch):
     monkeypatch.setattr(session, "shared_folder", lambda _: str(tmp_path))
     monkeypatch.setattr(session, "_run_folders", {})
+    monkeypatch.setattr(session, "_run_schemas", {})
     write_text(tmp_path / "someone_elses", "keep")
     assert all(str(tmp_path) in path for path in materialize(two_days).inputFiles())
+    sandbox = Lake.sandbox(spark)
+    sandbox.catalog.declare_events()
+
     session.release_scratch()
     assert [path.name for path in tmp_path.iterdir()] == ["someone_elses"]
+    assert not spark.catalog.databaseExists(sandbox.catalog.database)
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    named = SimpleNamespace(sparkContext=context, conf={session.CHECKPOINT_SETTING: "/shared"})
+    assert session.shared_folder(named) == "/shared"
+    with pytest.raises(RuntimeError, match=session.CHECKPOINT_SETTING):
+        session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -7,8 +7,9 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from playtally.operators.as_of import as_of
 from playtally.operators.ranking import number_rows
-from playtally.operators.timeline import as_of, overlapping_slices, peak_overlap, value_runs
+from playtally.operators.timeline import overlapping_slices, peak_overlap, value_runs
 from tests.builders import at, table_of
 from tests.comparing import assert_same_rows
 
@@ -51,17 +52,18 @@ def test_peak_overlap(spark, width):
 
 
 @widths
-def test_as_of(spark, width):
+@pytest.mark.parametrize("few", [0, 20, 1000])
+def test_as_of(spark, few, width):
     changes = minutes_by_key(5)
     expected = [("unversioned", at(), None)]
     for key in KEYS:
-        for minute in range(-5, 310, 3):
+        for minute in [*range(-5, 310, 3), 100, 100]:
             in_force = max((m for m in changes[key] if m <= minute), default=changes[key][0])
             expected.append((key, at(minutes=minute), in_force))
     rows = table_of(spark, [row[:2] for row in expected], "key string, at timestamp")
     versions = [(key, at(minutes=minute), minute) for key in KEYS for minute in changes[key]]
     table = table_of(spark, versions, "key string, at timestamp, value int")
-    assert_same_rows(as_of(rows, table, ["key"], "at", "value", width), expected)
+    assert_same_rows(as_of(rows, table, ["key"], "at", "value", few, width), expected)
 
 
 def test_number_rows(spark):
