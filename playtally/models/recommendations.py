@@ -32,14 +32,8 @@ def recommend(events: DataFrame, count: int = 10, neighbours: int = 20) -> DataF
     sizes = materialize(set_sizes(links))
     viewers = materialize(links.groupBy("member").agg(F.count("*").alias("played")))
 
-    vote = F.col("shared") / (F.col("size") + _SHRINKAGE)
-    # Votes are added as whole millionths, so that ties fall the same way in every run.
-    ballots = lookup(nearest_sets(links, neighbours, min_shared=2), sizes, ["item"]).select(
-        "item", "other", F.rint(vote * 1e6).alias("votes")
-    )
-    voted = lookup(lookup(links, viewers, ["member"]), ballots, ["item"]).select(
-        "member", "played", F.col("other").alias("item"), "votes"
-    )
+    voted = lookup(lookup(links, viewers, ["member"]), _ballots(links, sizes, neighbours), ["item"])
+    voted = voted.select("member", "played", F.col("other").alias("item"), "votes")
     chart_places = F.sequence(F.lit(1), F.col("played") + count)
     places = viewers.withColumn("position", F.explode(chart_places))
     popular = lookup(places, _by_popularity(sizes), ["position"]).select(
@@ -63,10 +57,18 @@ def store_recommendations(events: DataFrame, cutoff: date, folder: str) -> DataF
     return save(recommend(past), f"{folder}/recommendations")
 
 
+def _ballots(links: DataFrame, sizes: DataFrame, neighbours: int) -> DataFrame:
+    """Store each video's votes for its neighbours, in whole millionths, which add up exactly."""
+    vote = F.col("shared") / (F.col("size") + _SHRINKAGE)
+    nearest = lookup(nearest_sets(links, neighbours, min_shared=2), sizes, ["item"])
+    return materialize(nearest.select("item", "other", F.rint(vote * 1e6).alias("votes")))
+
+
 def _by_popularity(sizes: DataFrame) -> DataFrame:
+    """Store each video's position by its number of viewers."""
     band = F.struct(-F.col("size"), F.pmod(F.xxhash64("item"), F.lit(_TIE_BANDS)))
     ordered = sizes.withColumn("order", F.struct(band, "item"))
-    return number_rows(ordered, [], "order", band).select("position", "item")
+    return materialize(number_rows(ordered, [], "order", band).select("position", "item"))
 
 
 def media_recommendations(

@@ -173,8 +173,14 @@ def _meet(left: DataFrame, right: DataFrame, block_size: int) -> DataFrame:
         "member",
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
     )
-    met = lookup(split, copied, ["member", "block"]).where(F.col("item") != F.col("other"))
-    return met.select(*_PAIR, F.lit(0).alias("shared"))
+    # The output far exceeds the input, by whose size Spark would broadcast or merge the blocks.
+    tasks = left.sparkSession.sparkContext.defaultParallelism
+    return (
+        split.repartition(tasks, "member", "block")
+        .join(copied.repartition(tasks, "member", "block").hint("merge"), ["member", "block"])
+        .where(F.col("item") != F.col("other"))
+        .select(*_PAIR, F.lit(0).alias("shared"))
+    )
 
 
 def _most_shared() -> Column:
