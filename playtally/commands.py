@@ -126,13 +126,14 @@ def analyze(
     spark = lake.spark
     return _call_with(
         ANALYSES[analysis],
-        events=lambda: lake.read_events(first_day, last_day),
-        media_days=lambda: marts.media_daily(lake.read_events(first_day, last_day)),
-        media=lake.read_media,
+        # Inputs that need an option come first, so that a missing one is the first complaint.
         pages=lambda: landing.read_event_pages(spark, _given("pages", pages)),
-        lines=lambda: landing.read_raw_lines(spark, lines or lake.raw_events.path),
         documents=lambda: landing.read_media_documents(spark, _given("documents", documents)),
         tracked=lambda: landing.read_tracked_media(spark, _given("tracked", tracked)),
+        lines=lambda: landing.read_raw_lines(spark, lines or lake.raw_events.path),
+        events=lambda: lake.read_events(first_day, last_day),
+        media_days=lambda: marts.media_daily(lake.read_events(first_day, last_day)),
+        media=lake.read_media,
         cutoff=lambda: cutoff or daily.yesterday() + DAY,
         folder=lambda: lake.model_path(analysis),
     )

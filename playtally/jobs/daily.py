@@ -42,7 +42,7 @@ def fetch_runs(lake: Lake) -> PartitionedTable:
 
 
 def load_day(lake: Lake, pages: str, day: date | None = None, strict: bool = False) -> None:
-    """Load one day, by default yesterday, from the pages at ``pages`` to the curated table.
+    """Load one day, by default yesterday, from its landed ``pages`` to the curated table.
 
     With ``strict``, the job loads what arrived whole and then fails if any run did not, or if there
     was no run at all, so that a scheduler notices.

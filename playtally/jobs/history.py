@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 
 def load_history(lake: Lake, pages: str) -> DataFrame:
-    """Write the events of the bulk runs at ``pages`` to the raw zone; return the rows per day.
+    """Write the events on the bulk runs' landed ``pages`` to the raw zone; return the rows per day.
 
     An event goes to the folder of the date that its time text shows, with repeats and text kept as
     delivered. Those folders are replaced and no others. Failed runs are reported, and events

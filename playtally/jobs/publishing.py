@@ -56,7 +56,7 @@ def read_dashboard(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def refresh_dashboard(lake: Lake) -> DataFrame:
     """Publish the dashboard from the curated tables; return its figures as one list."""
     folder = lake.derived_path("dashboard")
-    return _as_one_list(publish_dashboard(lake.events.read(), lake.read_media(), folder))
+    return _as_one_list(publish_dashboard(lake.read_events(), lake.read_media(), folder))
 
 
 def write_export(

@@ -65,12 +65,12 @@ class EngagementSummary:
 
 def build_engagement_summary(lake: Lake) -> None:
     """Store the daily video mart of the whole curated table."""
-    EngagementSummary(lake).rebuild(lake.events.read())
+    EngagementSummary(lake).rebuild(lake.read_events())
 
 
 def refresh_engagement_summary(lake: Lake, lines: str) -> None:
     """Bring the stored daily video mart up to date with the raw ``lines``."""
-    EngagementSummary(lake).add(_raw_events(lake, lines), base=lake.events.read())
+    EngagementSummary(lake).add(_raw_events(lake, lines), base=lake.read_events())
 
 
 def latest_sightings(events: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def update_visitors(lake: Lake, events: DataFrame) -> DataFrame:
 
 def refresh_visitors(lake: Lake, lines: str | None = None) -> DataFrame:
     """Update the visitor table from raw ``lines``, or else from the whole curated table."""
-    return update_visitors(lake, _raw_events(lake, lines) if lines else lake.events.read())
+    return update_visitors(lake, _raw_events(lake, lines) if lines else lake.read_events())
 
 
 def reach_sketches(lake: Lake) -> PartitionedTable:
@@ -111,7 +111,7 @@ def reach_sketches(lake: Lake) -> PartitionedTable:
 
 def refresh_reach(lake: Lake, day: date | None = None) -> DataFrame:
     """Sketch one day of the curated table, or all; return the reach over all sketched days."""
-    events = lake.events.read([day] if day else None)
+    events = lake.read_events(day, day)
     reach_sketches(lake).replace_partitions(daily_reach_sketches(events, lake.read_media()))
     return roll_up_reach(reach_sketches(lake).read())
 

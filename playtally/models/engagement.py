@@ -20,7 +20,7 @@ from playtally.sources.tables import save
 CASE = ("event_date", "media_id", "visitor_id")
 
 # Whose track records are kept, and after how many cases each counts as much as its prior.
-_PRIOR_CASES = {"channel": 50, "media_id": 15, "visitor_id": 4}
+_PRIOR_CASES = {"visitor_id": 4, "media_id": 15, "channel": 50}
 _FEATURE_COUNT = 6
 
 

@@ -33,27 +33,30 @@ def as_of(
     versions = materialize(versions.select(*keys, time, value))
     busy = versions.groupBy(*keys).count().where(F.col("count") > few).select(*keys)
     if busy.isEmpty():
-        return _by_interval(rows, versions, keys, time, value)
+        return _by_interval(rows, _intervals(versions, keys, time), keys, time)
+
+    # A busy key gets one endless interval that marks its rows for removal. An anti-join before the
+    # interval join would share its partitioning, and then neither could split a hot key.
+    intervals = _intervals(lookup(versions, busy, keys, "left_anti"), keys, time)
+    marked = intervals.unionByName(busy.withColumn("_busy", F.lit(True)), allowMissingColumns=True)
+    calm_rows = _by_interval(rows, marked, keys, time).where(F.isnull("_busy")).drop("_busy")
 
-    calm_rows, calm_versions = (lookup(side, busy, keys, "left_anti") for side in (rows, versions))
     busy_rows, busy_versions = (lookup(side, busy, keys, "left_semi") for side in (rows, versions))
     moments = busy_rows.select(*keys, time).distinct()
     resolved = _by_sorting(moments, busy_versions, keys, time, value, width)
-    return _by_interval(calm_rows, calm_versions, keys, time, value).unionByName(
-        lookup(busy_rows, resolved, [*keys, time])
-    )
+    return calm_rows.unionByName(lookup(busy_rows, resolved, [*keys, time]))
+
+
+def _intervals(versions: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Give each version the time it is valid from and until; null leaves an end open."""
+    in_order = Window.partitionBy(*keys).orderBy(time)
+    start = F.when(F.row_number().over(in_order) > 1, F.col(time))
+    return versions.withColumns({"_from": start, "_until": F.lead(time).over(in_order)}).drop(time)
 
 
 def _by_interval(
-    rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, value: str
+    rows: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str
 ) -> DataFrame:
-    in_order = Window.partitionBy(*keys).orderBy(time)
-    intervals = versions.select(
-        *keys,
-        value,
-        F.when(F.row_number().over(in_order) > 1, F.col(time)).alias("_from"),
-        F.lead(time).over(in_order).alias("_until"),
-    )
     return (
         lookup(rows, intervals, keys, "left")
         .where(F.isnull("_from") | (F.col(time) >= F.col("_from")))

@@ -19,8 +19,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     otherwise, in which case adaptive execution splits the partitions of hot keys.
 
     That split needs both sides to come straight from a shuffle. Null-safe keys ensure it: a side
-    that was just aggregated by the plain keys is still shuffled for the join, and the steps
-    after the join never inherit a partitioning in which a hot key sits in one task.
+    that was just aggregated by the plain keys is still shuffled for the join, and an aggregation
+    after the join does not inherit a partitioning in which a hot key sits in one task. A second
+    lookup on the same keys would inherit it, so combine the two tables first.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how!r} join.")

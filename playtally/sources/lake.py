@@ -70,7 +70,12 @@ class Lake:
         return cls(spark, scratch_folder(spark, "lake").path, scratch_schema(spark))
 
     def read_events(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
-        """Read the curated events, listing only the folders from ``first_day`` to ``last_day``."""
+        """Read the curated events, listing only the folders from ``first_day`` to ``last_day``.
+
+        A missing table is an error, so that a mistyped location does not pass for a quiet month.
+        """
+        if not files.exists(self.spark, self.events.path):
+            raise FileNotFoundError(f"There is no curated event table at {self.events.path}.")
         return self.events.read(self.event_days(first_day, last_day))
 
     def event_days(self, first_day: date | None = None, last_day: date | None = None) -> list[date]:

@@ -7,8 +7,10 @@ import pytest
 
 from playtally import cli
 from playtally.commands import ANALYSES, COMMANDS, MissingOption
+from playtally.jobs.summaries import EngagementSummary, visitor_table
+from playtally.sqltext import duckdb_sql
 from tests.builders import api_event, day, write_text
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, connect
 
 
 @pytest.fixture
@@ -56,6 +58,28 @@ def test_an_installation_from_landed_files_to_reports(spark, run, tmp_path, caps
     assert "15.0" in capsys.readouterr().out
 
 
+def test_upkeep_of_a_restored_lake(run, lake, awkward):
+    lines = awkward / "raw_event_lines.parquet"
+    run("restore", "--snapshot", awkward)
+    run("build-summary")
+    run("refresh-summary", "--lines", lines)
+    run("refresh-visitors")
+    run("refresh-visitors", "--lines", lines)
+    run("merge-late", "--lines", lines)
+    run("compact")
+
+    events = lake.read_events()
+    seen = events.dropna(subset=["visitor_id", "event_timestamp"]).select("visitor_id").distinct()
+    assert_same_rows(visitor_table(lake).read().select("visitor_id"), seen)
+    expected = connect(awkward).sql(duckdb_sql("media_daily_incremental_refresh")).fetchall()
+    assert_same_rows(EngagementSummary(lake).read(), [row[:-1] for row in expected])
+
+
+def test_a_lake_without_events_gives_no_report(run):
+    with pytest.raises(FileNotFoundError):
+        run("refresh-dashboard")
+
+
 def test_an_analysis_names_the_option_that_it_lacks(run):
     with pytest.raises(MissingOption, match="--tracked"):
         run("analyze", "event-gaps")
