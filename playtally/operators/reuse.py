@@ -1,25 +1,44 @@
-"""Ways to compute a DataFrame once and use it often, both safe against losing executors."""
+"""Ways to compute a DataFrame once and use it often, all safe against losing executors."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from playtally.session import scratch_folder
+from playtally.session import scratch_folder, scratch_schema, temporary_settings
 
+# Spark otherwise keeps a query's shuffle files until its plan happens to be garbage-collected.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-def materialize(rows: DataFrame) -> DataFrame:
+
+def materialize(rows: DataFrame, release_shuffles: bool = False) -> DataFrame:
     """Write rows to the cluster's shared scratch space and read them back.
 
     This cuts the lineage of iterative work. It also gives the optimizer the true size of the
-    rows, on which it bases the choice between broadcasting and shuffling them.
+    rows, on which it bases the choice between broadcasting and shuffling them. With
+    ``release_shuffles``, the executors' disk space that computing them took is freed at once.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step').path}/rows"
-    rows.write.parquet(path)
+    with temporary_settings(spark, _RELEASE_SHUFFLES if release_shuffles else {}):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_by(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Materialize rows in buckets, so that joins and groupings on ``key`` need not shuffle them.
+
+    Each task writes a file per bucket that it has rows for, so it should hold few keys.
+    """
+    spark = rows.sparkSession
+    folder, schema = scratch_folder(spark, "buckets").path, scratch_schema(spark)
+    spark.sql(f"CREATE SCHEMA {schema} LOCATION :folder", {"folder": folder})
+    with temporary_settings(spark, _RELEASE_SHUFFLES):
+        writer = rows.write.format("parquet").option("compression", "zstd")
+        writer.bucketBy(buckets, key).saveAsTable(f"{schema}.rows", path=f"{folder}/rows")
+    return spark.table(f"{schema}.rows")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions in a ``with`` block. Lost blocks are recomputed from lineage."""

@@ -57,6 +57,16 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small new file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(data)
+    finally:
+        stream.close()
+
+
 class OwnedFolder:
     """A folder that this run made under a new, random name; the only kind that it removes."""
 
