@@ -12,13 +12,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.llm import packing, substrings, tasks
+from playtally.llm import decontamination, packing, secret_scan, simhash, substrings, tasks
+from playtally.llm.neighbours import ProjectionIndex
+from playtally.llm.quality import QualityModel, score_quality
 from playtally.llm.token_store import TokenStore
 from playtally.llm.tokenizing import vocabulary_path
+from playtally.llm.toxicity import ToxicityModel, score_toxicity
+from playtally.llm.training import Sample, held_out
+from playtally.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from playtally.session import scratch_folder
 
 STORE_VOCABULARY, STORE_END_ID = "word_bpe_49k.json", 1
 PACKING_VOCABULARY, PACKING_END_ID = "byte_bpe_50k.json", 0
+SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 3
+URL_RULES = (
+    Rule(BLOCK, "net"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, snapshot_dir: str, name: str) -> DataFrame:
@@ -26,6 +38,19 @@ def read_table(spark: SparkSession, snapshot_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{snapshot_dir}/{name}.parquet")
 
 
+def training_sample(spark: SparkSession, snapshot_dir: str, label: str) -> Sample:
+    """Draw the sample that a classifier learns ``label`` from. It has no held-out document."""
+    labels = read_table(spark, snapshot_dir, "labels").where(~held_out())
+    return Sample.draw(read_table(spark, snapshot_dir, "documents"), labels, label)
+
+
+def benchmark_contamination(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Tell of each document whether it holds a benchmark passage, even with words swapped."""
+    return decontamination.flag_contaminated(
+        read_table(spark, snapshot_dir, "documents"), read_table(spark, snapshot_dir, "benchmark")
+    )
+
+
 def stored_token_ids(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Write all documents to a token store, and read each one back through its index."""
     documents = read_table(spark, snapshot_dir, "documents")
@@ -55,6 +80,70 @@ def packed_pieces(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Allow or block each page, by the longest rule that fits its URL or else by the words in it."""
+    return judge_urls(read_table(spark, snapshot_dir, "pages"), URL_RULES)
+
+
+def secret_spans(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Count and digest each document's plain secrets, and list them with the encoded ones."""
+
+    def listed(findings: str) -> Column:
+        spelled = F.transform(
+            findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])
+        )
+        return F.array_join(spelled, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("plain", lambda one: one["kind"] == kind)).cast("long")
+
+    found = secret_scan.find_secrets(read_table(spark, snapshot_dir, "documents"))
+    plain = F.filter("findings", lambda one: F.size(one["encodings"]) == 0)
+    return found.withColumn("plain", plain).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
+        F.sha2(listed("plain"), 256).alias("base_sha256"),
+        listed("findings").alias("spans"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """For every twentieth vector, find the 20 others with the largest inner product."""
+    vectors = read_table(spark, snapshot_dir, "embeddings")
+    return ProjectionIndex.build(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def toxicity_scores(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Score each document for toxicity, and tell whether its label was held out from training."""
+    model = ToxicityModel.fit(training_sample(spark, snapshot_dir, "toxic"))
+    return score_toxicity(read_table(spark, snapshot_dir, "documents"), model).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        "predicted",
+        F.size("offending").alias("offending_sentences"),
+    )
+
+
+def quality_scores(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Score each document for quality, and tell whether its label was held out from training."""
+    model = QualityModel.fit(training_sample(spark, snapshot_dir, "quality"))
+    return score_quality(read_table(spark, snapshot_dir, "documents"), model).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        "predicted",
+        F.size(F.filter("lines", lambda line: line["good"] < 0.5)).alias("bad_lines"),
+    )
+
+
+def simhash_components(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Give each document its fingerprint, and the least id among its near duplicates."""
+    documents = read_table(spark, snapshot_dir, "documents")
+    groups = simhash.near_duplicate_groups(documents, SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def repeated_passages(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Remove every later occurrence of a 20-word passage, and digest what each document keeps."""
     cleaned = substrings.remove_repeats(read_table(spark, snapshot_dir, "documents"), window=20)
