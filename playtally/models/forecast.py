@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.engagement import is_viewer_play
@@ -10,9 +10,8 @@ from playtally.operators.joins import lookup, with_media
 from playtally.operators.reuse import materialize
 from playtally.sources.snapshot import Snapshot
 
-# Weekday levels and growth are read from this many days before the cut-off.
-_HISTORY_DAYS = 84
-# A day's say in a channel's share halves with every this many days of age.
+# Every earlier day is learned from, but its say halves with every so many days of age.
+_LEVEL_HALF_LIFE = 42
 _SHARE_HALF_LIFE = 21
 # A channel's own weekday pattern counts half once that weekday should have had this many plays.
 _PATTERN_PLAYS = 200
@@ -38,7 +37,7 @@ def forecast_plays(events: DataFrame, media: DataFrame, cutoff: date, days: int
     """
     daily = materialize(channel_daily_plays(events, media))
     timing = {"day": F.datediff("event_date", F.lit(cutoff)), "weekday": F.weekday("event_date")}
-    history = daily.withColumns(timing).where(F.col("day").between(-_HISTORY_DAYS, -1))
+    history = daily.withColumns(timing).where(F.col("day") < 0)
     totals = history.groupBy("weekday", "day").agg(F.sum("plays").alias("plays"))
 
     horizon = F.sequence(F.lit(cutoff), F.lit(cutoff + timedelta(days=days - 1)))
@@ -53,7 +52,7 @@ def forecast_plays(events: DataFrame, media: DataFrame, cutoff: date, days: int
     wanted = lookup(wanted, _weekday_lines(totals), ["weekday"], "left")
     wanted = lookup(wanted, _channel_shares(history), ["channel", "weekday"], "left")
 
-    any_weekday = totals.agg(F.avg("plays")).scalar()
+    any_weekday = totals.agg(_recent_mean("plays")).scalar()
     total = F.coalesce(F.col("level") + F.col("slope") * F.col("day"), any_weekday)
     return wanted.select(
         "channel",
@@ -63,18 +62,26 @@ def forecast_plays(events: DataFrame, media: DataFrame, cutoff: date, days: int
     )
 
 
+def _recency(half_life: int) -> Column:
+    return F.pow(F.lit(2.0), F.col("day") / half_life)
+
+
+def _recent_mean(column: str) -> Column:
+    weight = _recency(_LEVEL_HALF_LIFE)
+    return F.try_divide(F.sum(weight * F.col(column)), F.sum(weight))
+
+
 def _weekday_lines(totals: DataFrame) -> DataFrame:
     """Fit a line per weekday, with one relative growth for all; ``level`` is its value on day 0."""
-    same_weekday = Window.partitionBy("weekday")
-    relative = totals.select(
-        F.try_divide("plays", F.avg("plays").over(same_weekday)).alias("plays"),
-        (F.col("day") - F.avg("day").over(same_weekday)).alias("day"),
+    weight = _recency(_LEVEL_HALF_LIFE)
+    means = totals.groupBy("weekday").agg(
+        _recent_mean("plays").alias("mean"), _recent_mean("day").alias("centre")
     )
-    growth = relative.agg(F.coalesce(F.regr_slope("plays", "day"), F.lit(0.0))).scalar()
+    lead, excess = F.round(F.col("day") - F.col("centre"), 6), F.try_divide("plays", "mean") - 1
+    slope = F.try_divide(F.sum(weight * lead * excess), F.sum(weight * lead * lead))
+    growth = lookup(totals, means, ["weekday"]).agg(F.zeroifnull(slope)).scalar()
     return (
-        totals.groupBy("weekday")
-        .agg(F.avg("plays").alias("mean"), F.avg("day").alias("centre"))
-        .withColumn("slope", F.col("mean") * growth)
+        means.withColumn("slope", F.col("mean") * growth)
         .withColumn("level", F.col("mean") - F.col("slope") * F.col("centre"))
         .select("weekday", "slope", "level")
     )
@@ -82,7 +89,7 @@ def _weekday_lines(totals: DataFrame) -> DataFrame:
 
 def _channel_shares(history: DataFrame) -> DataFrame:
     """Give each channel's recent share of each weekday, drawn towards its share of the week."""
-    recent_plays = F.col("plays") * F.pow(F.lit(2.0), F.col("day") / _SHARE_HALF_LIFE)
+    recent_plays = F.col("plays") * _recency(_SHARE_HALF_LIFE)
     by_weekday = [
         F.sum(F.when(F.col("weekday") == weekday, recent_plays).otherwise(0.0))
         for weekday in range(7)

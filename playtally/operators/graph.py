@@ -30,24 +30,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return _compose(merges or [remaining]).toDF("node", "component")
 
 
-def communities(edges: DataFrame, max_levels: int = 30) -> DataFrame:
-    """Label each ``node`` with a ``community`` so as to raise modularity, by edge ``weight``.
+def communities(edges: DataFrame) -> DataFrame:
+    """Label each ``node`` with a connected ``community``, to raise modularity by edge ``weight``.
 
-    At each level every node finds the neighbour that it is tied to most beyond chance, and takes
-    that neighbour's label if it is the heavier of the two, which keeps pairs from swapping. Nodes
-    with one label then become one node, roughly halving the graph, until no tie exceeds chance.
+    At each level every node finds the neighbour that it is tied to most beyond chance, and points
+    at it if that is the heavier of the two, which rules out cycles. Nodes whose pointers lead to
+    the same end become one node. This goes on until no tie exceeds chance.
     """
     backwards = edges.select("target", "source", "weight")
     ties = materialize(_sum_weights(edges.select("source", "target", "weight").union(backwards)))
     total_weight = ties.agg(F.sum("weight")).first()[0] or 1.0
     merges = []
-    for _ in range(max_levels):
-        labels = materialize(_preferred_neighbours(ties, total_weight))
-        if labels.where(F.col("node") != F.col("community")).isEmpty():
-            break
-        merges.append(labels)
-        ties = materialize(_sum_weights(_contract(ties, labels)))
-    return _compose(merges or [labels])
+    while True:
+        nodes = ties.select("source", "source").toDF("node", "community").distinct()
+        wishes = materialize(_preferred_neighbours(ties, total_weight))
+        if wishes.isEmpty():
+            return _compose(merges or [nodes])
+        moves = _follow_to_ends(_cut_chains(wishes, seed=len(merges)))
+        merges.append(_relabel(nodes, "community", moves))
+        ties = materialize(_sum_weights(_contract(ties, moves)))
 
 
 def page_rank(
@@ -123,7 +124,7 @@ def _nearby_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _preferred_neighbours(ties: DataFrame, total_weight: float) -> DataFrame:
-    """Give each node the heavier neighbour that it joins, or else itself."""
+    """List the nodes whose best neighbour is heavier, with that neighbour as ``community``."""
     masses = ties.groupBy("source").agg(F.sum("weight"))
     for end in ("source", "target"):
         ties = lookup(ties, masses.toDF(end, f"{end}_mass"), [end])
@@ -131,8 +132,25 @@ def _preferred_neighbours(ties: DataFrame, total_weight: float) -> DataFrame:
     heavier = F.struct("target_mass", "target") > F.struct("source_mass", "source")
     worthwhile = (F.col("source") != F.col("target")) & (gain > 0)
     best = F.min(F.when(worthwhile, F.struct(-gain, "target", heavier.alias("heavier"))))
-    label = F.when(best["heavier"], best["target"]).otherwise(F.col("source"))
-    return ties.groupBy("source").agg(label).toDF("node", "community")
+    label = F.when(best["heavier"], best["target"])
+    return ties.groupBy("source").agg(label).toDF("node", "community").dropna()
+
+
+def _cut_chains(pointers: DataFrame, seed: int) -> DataFrame:
+    """Have half of the nodes that others point at stay, so that no long chain merges at once."""
+    stays = F.pmod(F.xxhash64(F.lit(seed), "community"), F.lit(2)) == 0
+    anchors = pointers.where(stays).select(F.col("community").alias("node")).distinct()
+    return lookup(pointers, anchors, ["node"], "left_anti")
+
+
+def _follow_to_ends(pointers: DataFrame) -> DataFrame:
+    """Double the reach of all pointers until each is at a node that has none."""
+    while True:
+        onward = pointers.select(F.col("node").alias("community"), F.col("community").alias("next"))
+        jumped = materialize(lookup(pointers, onward, ["community"], "left"))
+        pointers = jumped.select("node", F.coalesce("next", "community").alias("community"))
+        if jumped.dropna(subset="next").isEmpty():
+            return pointers
 
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:

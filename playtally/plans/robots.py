@@ -20,10 +20,11 @@ SIGNALS = {
     "progress_score": ("idleness", "monotony"),
 }
 
-# Visitors with this many loads define what is usual; at this many, a score counts half.
-_ENOUGH_LOADS = 10
-# A spread is not measured from fewer values than this.
-_ENOUGH_VALUES = 5
+# Evidence counts half at this many loads, and for a spread at this many values beyond the first.
+_HALF_EVIDENCE_LOADS = 10
+_HALF_EVIDENCE_VALUES = 5
+# The signals that are spreads, with the column that counts the values behind each.
+_SPREADS = {"regularity": "pauses", "monotony": "plays"}
 # The least spread assumed for a signal, for those on which nearly everyone agrees.
 _MIN_SPREAD = 0.05
 # The 90th percentile of a standard normal distribution.
@@ -104,42 +105,59 @@ def behaviour_signals(events: DataFrame) -> DataFrame:
         F.count("*").alias("loads"),
         ((F.count_distinct("ip_address") - 1) / F.count("*")).alias("address_churn"),
         (1 - F.count(depth) / F.count("*")).alias("idleness"),
-        _sameness(depth).alias("monotony"),
+        F.count(depth).alias("plays"),
+        (-F.stddev(depth)).alias("monotony"),
     )
+    return lookup(usage, _timing(loads.where(known("start"))), ["visitor_id"], "left")
 
-    previous = F.lag("start").over(Window.partitionBy("visitor_id").orderBy("minute"))
-    new_day = ~utc_date("start").eqNullSafe(utc_date("previous"))
-    new_hour = new_day | (utc_hour("start") != utc_hour("previous"))
-    timing = (
-        loads.where(known("start"))
-        .groupBy("visitor_id", time_slice("start", MINUTE).alias("minute"))
+
+def _timing(loads: DataFrame) -> DataFrame:
+    """Minutes are sorted within a visitor's day, and only one row per day across their days."""
+    pause = F.log(micros_between("previous", "start"))
+    in_day = Window.partitionBy("visitor_id", "day").orderBy("start")
+    days = (
+        loads.groupBy("visitor_id", utc_date("start").alias("day"), time_slice("start", MINUTE))
         .agg(F.min("start").alias("start"), F.count("*").alias("loads"))
-        .withColumn("previous", previous)
+        .withColumn("previous", F.lag("start").over(in_day))
+        .groupBy("visitor_id", "day")
+        .agg(
+            F.min("start").alias("start"),
+            F.max("start").alias("end"),
+            F.sum("loads").alias("loads"),
+            F.count("*").alias("minutes"),
+            F.bit_count(F.bit_or(F.pow(2, utc_hour("start")).cast("int"))).alias("hours"),
+            F.sum(pause).alias("pause_sum"),
+            F.sum(pause * pause).alias("square_sum"),
+        )
+    )
+    pauses = F.sum("minutes") - 1
+    pause_sum = F.sum(F.zeroifnull("pause_sum") + F.zeroifnull(pause))
+    square_sum = F.sum(F.zeroifnull("square_sum") + F.zeroifnull(pause * pause))
+    variance = F.try_divide(square_sum - F.try_divide(pause_sum * pause_sum, pauses), pauses - 1)
+    across_days = Window.partitionBy("visitor_id").orderBy("day")
+    return (
+        days.withColumn("previous", F.lag("end").over(across_days))
         .groupBy("visitor_id")
         .agg(
-            F.log(F.avg("loads")).alias("pace"),
-            _sameness(F.log(micros_between("previous", "start"))).alias("regularity"),
-            F.log(F.count_if(new_hour) / F.count_if(new_day)).alias("stamina"),
+            F.log(F.sum("loads") / F.sum("minutes")).alias("pace"),
+            pauses.alias("pauses"),
+            (-F.sqrt(F.abs(variance))).alias("regularity"),
+            F.log(F.avg("hours")).alias("stamina"),
         )
     )
-    return lookup(usage, timing, ["visitor_id"], "left")
 
 
 def anomaly_scores(events: DataFrame) -> DataFrame:
     """Score how far each visitor lies on the robots' side of what is usual, in standard deviations.
 
     The centre and spread of each signal come from percentiles, which the robots themselves hardly
-    move. Scores are damped for visitors with few loads. ``main_signal`` names the largest cause.
+    move. Every visitor has a say in them, and is scored, by the evidence behind their signal.
+    ``main_signal`` names the largest cause.
     """
     signals = materialize(behaviour_signals(events))
     names = [name for group in SIGNALS.values() for name in group]
-    usual = (
-        signals.where(F.col("loads") >= _ENOUGH_LOADS)
-        .agg(*[F.percentile_approx(name, [0.5, 0.9]).alias(name) for name in names])
-        .first()
-    )
-    evidence = F.col("loads") / (F.col("loads") + _ENOUGH_LOADS)
-    excesses = {name: evidence * _excess(name, usual[name]) for name in names}
+    usual = signals.agg(*[_weighted_percentiles(name).alias(name) for name in names]).first()
+    excesses = {name: _evidence(name) * _excess(name, usual[name]) for name in names}
     strongest = F.greatest(
         *[F.struct(F.col(name).alias("excess"), F.lit(name).alias("name")) for name in names]
     )
@@ -152,8 +170,18 @@ def anomaly_scores(events: DataFrame) -> DataFrame:
     )
 
 
-def _sameness(value: Column) -> Column:
-    return F.when(F.count(value) >= _ENOUGH_VALUES, -F.stddev(value))
+def _evidence(signal: str) -> Column:
+    """Tell, from 0 to 1, how well a visitor's signal is measured."""
+    evidence = F.col("loads") / (F.col("loads") + _HALF_EVIDENCE_LOADS)
+    if signal not in _SPREADS:
+        return evidence
+    values = F.greatest(F.col(_SPREADS[signal]) - 1, F.lit(0))
+    return F.least(evidence, values / (values + _HALF_EVIDENCE_VALUES))
+
+
+def _weighted_percentiles(signal: str) -> Column:
+    """Rounding bounds the distinct values that the aggregate holds to some thousands."""
+    return F.percentile(F.round(signal, 3), [0.5, 0.9], F.ceil(100 * _evidence(signal)))
 
 
 def _excess(signal: str, percentiles: list[float] | None) -> Column:

@@ -7,6 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from playtally.operators import graph
 from playtally.operators.graph import connected_components, page_rank
 from playtally.plans.affinity import audience_communities, media_audience_communities
 from playtally.plans.journeys import media_journey_rank
@@ -83,3 +84,19 @@ def test_communities_of_realistic_tables_are_several_and_cohesive(spark, data_di
     assert found.media_id.is_unique
     assert found.community_size.max() < len(found) / 3
     assert found.cohesion.mean() > 0.8
+
+
+def test_a_chain_with_rising_weights_ends_soon_in_connected_stretches(spark, monkeypatch):
+    levels, contract = [], graph._contract
+    monkeypatch.setattr(graph, "_contract", lambda *step: levels.append(1) or contract(*step))
+    edges = [(node, node + 1, 100.0 + node) for node in range(200)]
+    found = graph.communities(table_of(spark, edges, "source int, target int, weight double"))
+    stretches = sorted(map(sorted, groups_of(found.collect())))
+    assert sum(stretches, []) == list(range(201))
+    assert len(levels) <= 10 and 8 <= len(stretches) <= 20
+
+    def mass(nodes):
+        return sum(weight * ((a in nodes) + (b in nodes)) for a, b, weight in edges)
+
+    for left, right in pairwise(stretches):
+        assert edges[left[-1]][2] <= mass(left) * mass(right) / mass(range(201))

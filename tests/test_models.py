@@ -218,3 +218,28 @@ def test_slow_robots_score_highest_although_they_never_burst(spark):
     assert causes.pop("clockwork") in ("regularity", "stamina")
     assert causes == {"proxy": "address_churn", "replayer": "monotony"}
     assert burst_visitors(frame(spark, events)).isEmpty()
+
+
+def test_a_channel_whose_plays_are_all_old_still_has_a_forecast(spark):
+    events = [event(when=at(days=number)) for number in range(120)]
+    events += [event("old", f"v{viewer}", when=at(days=3)) for viewer in range(30)]
+    media = frame(spark, [video(), video("old", channel="Old")], schemas.RAW_MEDIA)
+    rows = forecast.forecast_plays(frame(spark, events), media, day(120), days=1).collect()
+    expected = {row.channel: row.forecast_plays for row in rows}
+    assert 0 < expected["Old"] < expected["Web"] / 5
+
+
+def test_anomalies_are_scored_although_nobody_has_many_loads(spark):
+    chance = random.Random(4)
+    events = [
+        event("m1", f"person{person}", f"k{load}", chance.random(), at(hours=chance.uniform(0, 99)))
+        for person in range(80)
+        for load in range(4)
+    ]
+    events += [
+        event("m1", "robot", f"k{load}", 0.25, at(hours=load), ip_address=f"10.0.0.{load}")
+        for load in range(4)
+    ]
+    top = anomaly_scores(frame(spark, events)).orderBy(F.desc("anomaly_score")).first()
+    assert top.visitor_id == "robot"
+    assert min(top.timing_score, top.address_score, top.progress_score) > 0
