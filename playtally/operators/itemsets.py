@@ -24,9 +24,11 @@ def frequent_sets(
     the holders and the extensions of a prefix few.
     """
     sizes = materialize(set_sizes(links).where(F.col("size") >= min_support))
-    links = materialize(lookup(links, sizes, ["item"], "left_semi").select("item", "member"))
+    frequent = materialize(lookup(links, sizes, ["item"]).select("item", "member", "size"))
+    members = frequent.groupBy("member").agg((F.count("*") > list_limit).alias("heavy"))
+    links = materialize(lookup(frequent, members, ["member"]))
 
-    pairs = describe_pairs(overlapping_pairs(links, min_support, list_limit), sizes)
+    pairs = describe_pairs(overlapping_pairs(frequent.drop("size"), min_support, list_limit), sizes)
     in_order = F.col("size") <= F.col("other_size")
     level = materialize(
         pairs.select(
@@ -36,7 +38,7 @@ def frequent_sets(
         )
     )
     levels = [level]
-    holders = _extend(links.toDF("item_1", "member"), level.drop("support"), links)
+    holders = _extend(links.withColumnRenamed("item", "item_1"), level.drop("support"), links)
     for size in range(3, max_size + 1):
         candidates = _candidates(level.drop("support"))
         holders = _extend(holders, candidates, links)
@@ -60,10 +62,22 @@ def _candidates(frequent: DataFrame) -> DataFrame:
 
 
 def _extend(holders: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
-    """From the holders of each set's prefix, keep those who also hold its last item."""
+    """From the holders of each set's prefix, keep those who also hold its last item.
+
+    Most members try their own few items, so their work does not grow with the number of sets. Only
+    the ``heavy`` ones, whose items could be many more, try the sets.
+    """
     *prefix, last = sets.columns
-    hopeful = lookup(holders, sets, prefix)
-    return lookup(hopeful, links.toDF(last, "member"), [last, "member"], "left_semi")
+    own = links.toDF(last, "member", "last_size", "heavy")
+    light = (
+        lookup(holders.where("NOT heavy"), own.where("NOT heavy").drop("heavy"), ["member"])
+        .where(F.col("last_size") >= F.col("size"))
+        .transform(lookup, sets, sets.columns, "left_semi")
+    )
+    hopeful = lookup(holders.where("heavy"), sets, prefix)
+    heavy = lookup(hopeful, own.where("heavy").drop("heavy"), [last, "member"])
+    longer = light.unionByName(heavy)
+    return longer.select(*sets.columns, "member", F.col("last_size").alias("size"), "heavy")
 
 
 def _as_arrays(level: DataFrame) -> DataFrame:
