@@ -1,11 +1,14 @@
 """Strict reading of JSON text."""
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, MapType
 
-from playtally.schemas import BOOLEAN, STRING, record
+from playtally.schemas import STRING, record
 
+_SEAL = f"s{token_hex(6)}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -18,19 +21,23 @@ def with_parsed_json(rows: DataFrame, name: str, text: Column, schema: DataType)
 
     Left to itself, ``from_json`` ignores whatever follows the first value, reads an object as an
     array of one, and salvages parts of cut-off text. Putting the text inside an envelope that has
-    to be read to its end turns all of these into failures.
+    to be read to its end turns all of these into failures. The envelope is a map, so that entries
+    which the text adds to it are seen, and ends in a random key, which no text can supply.
     """
-    envelope = record(content=ArrayType(schema), closed=BOOLEAN, unreadable=STRING)
-    wrapped = F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}'))
+    entries = MapType(STRING, ArrayType(schema))
+    envelope = record(**{_SEAL: entries}, unreadable=STRING)
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":{{"":['), text, F.lit(f'],"{_SEAL}":[]}}}}'))
     # Filters are not pushed through a generator, so each text is parsed once, not once per filter.
     parsed = F.explode(F.array(F.from_json(wrapped, envelope, _STRICT)))
+    sealed = F.col("_envelope")[_SEAL]
     whole = (
-        F.col("_envelope.closed")
-        & F.isnull("_envelope.unreadable")
-        & (F.size("_envelope.content") == 1)
+        F.isnull("_envelope.unreadable")
+        & (F.size(sealed) == 2)
+        & sealed[_SEAL].isNotNull()
+        & (F.size(sealed[""]) == 1)
     )
     return (
         rows.withColumn("_envelope", parsed)
-        .withColumn(name, F.when(whole, F.get("_envelope.content", 0)))
+        .withColumn(name, F.when(whole, F.get(sealed[""], 0)))
         .drop("_envelope")
     )

@@ -77,6 +77,8 @@ def test_json_is_accepted_only_if_a_strict_parser_accepts_it(spark, value, schem
     whole = json.dumps(value)
     texts = {whole, f" {whole}\n", whole.replace('"', "'"), "null", "7", "{}", "[]"}
     texts |= {whole + tail for tail in ("}", "]", " x", whole, "," + whole, "]}")}
+    closers = ['],"x":[1', '],"closed":true} junk', f'],"":[{whole}', "]}} junk", ']},"x":{"":[1']
+    texts |= {whole + closer for closer in closers}
     texts |= {whole[:cut] for cut in range(len(whole))} | {whole[cut:] for cut in range(len(whole))}
     texts |= {whole[:cut] + whole[cut + 1 :] for cut in range(len(whole))}
 
