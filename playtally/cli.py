@@ -9,10 +9,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 import playtally
-from playtally.commands import ANALYSES, COMMANDS, STREAMS, MissingOption
+from playtally.commands import ANALYSES, COMMANDS, COMMANDS_WITH_OUTCOMES, STREAMS, MissingOption
+from playtally.jobs.daily import IncompleteDay
 from playtally.registry import named_queries
 from playtally.session import build_session, release_scratch
 from playtally.sources.lake import DEFAULT_BUCKETS, DEFAULT_DATABASE, Lake
+from playtally.sources.tables import distinct_values
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
@@ -27,6 +29,7 @@ _OPTIONS = {
     "documents": {"help": "location of the landed video documents"},
     "tracked": {"help": "location of the list of tracked videos"},
     "lines": {"help": "location of raw event lines"},
+    "records": {"help": "Parquet table of raw video records (default: the raw store)"},
     "snapshot": {"help": "folder with a Parquet copy of each table"},
     "source": {"help": "location that the stream watches"},
     "to": {"help": "folder that receives the export"},
@@ -67,6 +70,9 @@ def build_parser() -> argparse.ArgumentParser:
         if signature.return_annotation is DataFrame:
             options.add_argument("--output", help="new folder for the whole result, as Parquet")
             options.add_argument("--show", type=int, default=20, help="rows to print otherwise")
+        if command in COMMANDS_WITH_OUTCOMES:
+            about = "end with status 0 even if a day failed"
+            options.add_argument("--allow-failures", action="store_true", help=about)
     return parser
 
 
@@ -84,6 +90,10 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.write.parquet(arguments.output)
     else:
         result.show(arguments.show, truncate=60)
+    if arguments.command in COMMANDS_WITH_OUTCOMES and not arguments.allow_failures:
+        failed = distinct_values(result.where(result["outcome"] == "failed"), "event_date")
+        if failed:
+            raise IncompleteDay(f"These days failed: {', '.join(map(str, failed))}.")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -97,6 +107,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         run(spark, arguments)
     except MissingOption as error:
         parser.error(str(error))
+    except IncompleteDay as error:
+        parser.exit(1, f"{error}\n")
     finally:
         release_scratch()
 

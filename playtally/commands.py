@@ -6,9 +6,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally import schemas
-from playtally.functions.times import DAY
+from playtally.functions.times import DAY, calendar
 from playtally.jobs import daily, history, maintenance, nightly, publishing, summaries, warehouse
+from playtally.jobs.consolidation import consolidate_events
 from playtally.jobs.media import curate_media, record_versions, refresh_media
+from playtally.jobs.release import read_live_report, release_nights
+from playtally.jobs.restatement import build_visitor_engagement, restate_watch_time
 from playtally.models import engagement, forecast, recommendations, returns, segments
 from playtally.plans import (
     affinity,
@@ -48,7 +51,6 @@ ANALYSES = {
     "most-watched": reports.most_watched,
     "audience-cube": reports.audience_cube,
     "audit-listings": delivery_audits.audit_listings,
-    "missing-listings": delivery_audits.missing_listings,
     "field-drift": delivery_audits.field_drift,
     "date-drift": delivery_audits.date_drift,
     "reconcile": delivery_audits.reconcile,
@@ -76,6 +78,7 @@ ANALYSES = {
     "transitions": journeys.transitions,
     "journey-rank": journeys.journey_rank,
     "country-history": journeys.country_history,
+    "plays-by-country": journeys.plays_by_country,
     "related-media": affinity.related_media,
     "co-viewed-sets": affinity.co_viewed_sets,
     "similar-audiences": affinity.similar_audiences,
@@ -130,7 +133,7 @@ def analyze(
         pages=lambda: landing.read_event_pages(spark, _given("pages", pages)),
         documents=lambda: landing.read_media_documents(spark, _given("documents", documents)),
         tracked=lambda: landing.read_tracked_media(spark, _given("tracked", tracked)),
-        lines=lambda: landing.read_raw_lines(spark, lines or lake.raw_events.path),
+        lines=lambda: lake.read_raw_lines(lines),
         events=lambda: lake.read_events(first_day, last_day),
         media_days=lambda: marts.media_daily(lake.read_events(first_day, last_day)),
         media=lake.read_media,
@@ -158,6 +161,21 @@ def follow(
     wait_for(*(started if isinstance(started, tuple) else [started]))
 
 
+def list_refetches(
+    spark: SparkSession,
+    pages: str,
+    tracked: str,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """List the tracked videos to fetch again for a range of days, by default for yesterday."""
+    last_day = last_day or daily.yesterday()
+    first_day = first_day or last_day
+    landed = landing.read_event_pages(spark, pages, calendar(first_day, last_day))
+    followed = landing.read_tracked_media(spark, tracked)
+    return delivery_audits.missing_listings(landed, followed, first_day, last_day)
+
+
 def run_sql(lake: Lake, statement: str) -> DataFrame:
     """Run a Spark SQL statement on the lake's tables and views."""
     warehouse.set_up_catalog(lake)
@@ -178,10 +196,14 @@ COMMANDS = {
     "bootstrap": history.bootstrap,
     "bulk-load": history.load_history,
     "backfill": history.backfill_events,
+    "consolidate": consolidate_events,
     "nightly": nightly.run_night,
+    "release": release_nights,
+    "live-report": read_live_report,
     "load-day": daily.load_day,
     "recurate-day": daily.recurate_day,
     "catch-up": daily.catch_up,
+    "list-refetches": list_refetches,
     "refresh-media": refresh_media,
     "curate-media": curate_media,
     "record-versions": record_versions,
@@ -193,6 +215,8 @@ COMMANDS = {
     "quarantine": maintenance.quarantine_lines,
     "build-summary": summaries.build_engagement_summary,
     "refresh-summary": summaries.refresh_engagement_summary,
+    "build-visitor-days": build_visitor_engagement,
+    "restate-watch-time": restate_watch_time,
     "refresh-visitors": summaries.refresh_visitors,
     "refresh-reach": summaries.refresh_reach,
     "refresh-dashboard": publishing.refresh_dashboard,
@@ -203,6 +227,9 @@ COMMANDS = {
     "query": run_query,
 }
 
+# These go on after a day that failed and return every day's outcome, so failing is left to the end.
+COMMANDS_WITH_OUTCOMES = ("catch-up", "release")
+
 
 def _call_with(function, **inputs):
     """Call a function with the inputs that its parameters name; only those are opened."""

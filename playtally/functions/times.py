@@ -1,6 +1,6 @@
 """Time expressions that work in UTC whatever the session's time zone is."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,13 @@ def micros(length: timedelta) -> int:
     return length // timedelta(microseconds=1)
 
 
+def calendar(first_day: date, last_day: date) -> list[date]:
+    """List the days of a range that includes both ends."""
+    if first_day > last_day:
+        raise ValueError(f"The range from {first_day} to {last_day} is empty.")
+    return [first_day + number * DAY for number in range((last_day - first_day).days + 1)]
+
+
 def parse_instant(text: Column | str) -> Column:
     """Read an ISO-8601 date-time, taken as UTC if it has no offset; anything else gives null.
 
@@ -54,6 +61,11 @@ def utc_hour(instant: Column | str) -> Column:
     return F.pmod(time_slice(instant, HOUR), F.lit(24)).cast("int")
 
 
+def shifted(instant: Column | str, by: timedelta) -> Column:
+    """Move an instant by an exact length of time, whatever the clocks of the session's zone do."""
+    return F.timestamp_micros(F.unix_micros(instant) + micros(by))
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Give the exact time from one instant to another."""
     return F.unix_micros(end) - F.unix_micros(start)

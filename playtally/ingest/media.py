@@ -25,22 +25,28 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     return with_parsed_json(documents, "answer", answered, schemas.API_MEDIA)
 
 
-def latest_answers(documents: DataFrame) -> DataFrame:
-    """Give each video's last usable ``answer``, its ``fetch_id``, and the failed fetches."""
-    usable_order = F.when(F.col("answer").isNotNull(), fetch_order())
-    return (
-        parse_documents(documents)
-        .groupBy("media_id")
-        .agg(
-            F.max_by("answer", usable_order).alias("answer"),
-            F.max(usable_order)["fetch_id"].alias("fetch_id"),
-            F.count_if(F.isnull("answer")).alias("failed_fetches"),
-        )
+def latest_answers(documents: DataFrame, *within: str) -> DataFrame:
+    """Give each video's last usable ``answer``, when it was ``fetched``, and the failed fetches."""
+    parsed = parse_documents(documents).withColumns(
+        {
+            "fetched": F.when(F.col("answer").isNotNull(), fetch_order()),
+            "failed_fetches": F.isnull("answer").cast("long"),
+        }
     )
+    return combine_answers(parsed, *within)
 
 
-def plan_refresh(documents: DataFrame, tracked: DataFrame, stored: DataFrame) -> DataFrame:
-    """Decide for each tracked video whether its latest answer goes into the store.
+def combine_answers(answers: DataFrame, *within: str) -> DataFrame:
+    """Combine the ``latest_answers`` of several sets of documents into those of all."""
+    return answers.groupBy(*within, "media_id").agg(
+        F.max_by("answer", "fetched").alias("answer"),
+        F.max("fetched").alias("fetched"),
+        F.sum("failed_fetches").alias("failed_fetches"),
+    )
+
+
+def plan_refresh(answers: DataFrame, tracked: DataFrame, stored: DataFrame) -> DataFrame:
+    """Decide for each tracked video whether its row of ``latest_answers`` goes into the store.
 
     Gives the incoming raw record, ``fetch_id``, ``failed_fetches`` and one ``decision``:
 
@@ -52,7 +58,7 @@ def plan_refresh(documents: DataFrame, tracked: DataFrame, stored: DataFrame) ->
     before = stored.select(
         "media_id", F.lit(True).alias("is_stored"), parse_instant("updated_at").alias("stored_at")
     )
-    answered = lookup(tracked, latest_answers(documents), ["media_id"], "left")
+    answered = lookup(tracked, answers, ["media_id"], "left")
     newer = parse_instant("answer.updated") > F.col("stored_at")
     decision = (
         F.when(F.isnull("answer"), "skip")
@@ -71,7 +77,7 @@ def plan_refresh(documents: DataFrame, tracked: DataFrame, stored: DataFrame) ->
         or_empty("answer.created").alias("created_at"),
         or_empty("answer.updated").alias("updated_at"),
         decision.alias("decision"),
-        "fetch_id",
+        "fetched.fetch_id",
         F.coalesce("failed_fetches", F.lit(0)).alias("failed_fetches"),
     )
 

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from playtally.ingest.events import curate_by_folder, parse_lines, rejected_lines
 from playtally.ingest.pages import delivered_events, parse_pages, summarize_runs
-from playtally.operators.reuse import cached
+from playtally.operators.reuse import cached, materialize
 from playtally.schemas import BOOLEAN, DATE, LONG, STRING, record
 from playtally.sources.catalog import EVENTS_TABLE
 from playtally.sources.lake import Lake
-from playtally.sources.landing import read_event_pages, read_raw_lines
+from playtally.sources.landing import read_event_pages, read_raw_lines, requested_days
 from playtally.sources.snapshot import Snapshot
 from playtally.sources.tables import PartitionedTable, distinct_values
 
@@ -23,12 +23,17 @@ _FETCH_RUN = record(
     start_date=DATE, run_id=LONG, page_count=LONG, bad_pages=LONG, event_count=LONG, failed=BOOLEAN
 )
 _DAY_OUTCOME = record(
-    event_date=DATE, outcome=STRING, failed_runs=LONG, raw_rows=LONG, curated_rows=LONG
+    event_date=DATE,
+    outcome=STRING,
+    failed_runs=LONG,
+    raw_rows=LONG,
+    curated_rows=LONG,
+    delivery=LONG,
 )
 
 
 class IncompleteDay(RuntimeError):
-    """A day was loaded without some or all of its events."""
+    """Some or all of what a day needs did not arrive."""
 
 
 def yesterday() -> date:
@@ -44,39 +49,42 @@ def fetch_runs(lake: Lake) -> PartitionedTable:
 def load_day(lake: Lake, pages: str, day: date | None = None, strict: bool = False) -> None:
     """Load one day, by default yesterday, from its landed ``pages`` to the curated table.
 
-    With ``strict``, the job loads what arrived whole and then fails if any run did not, or if there
-    was no run at all, so that a scheduler notices.
+    The job fails if no fetch run of the day succeeded, so that a scheduler notices. With ``strict``
+    it also fails, after loading what arrived whole, if any run did not.
     """
     day = day or yesterday()
-    load_days(lake, pages, [day])
+    if load_days(lake, pages, [day])[day] == "failed":
+        raise IncompleteDay(f"No fetch run of {day} succeeded; see {fetch_runs(lake).path}.")
     if strict and distinct_values(fetch_runs(lake).read([day]), "failed") != [False]:
         raise IncompleteDay(f"{day} was not delivered whole; see {fetch_runs(lake).path}.")
 
 
-def load_days(lake: Lake, pages: str, days: Sequence[date]) -> list[date]:
-    """Replace the raw folder and the curated partition of each day; return the days with events.
+def load_days(lake: Lake, pages: str, days: Sequence[date]) -> dict[date, str]:
+    """Replace the raw folder and the curated partition of each day; return each day's outcome.
 
-    The days share one pass over the pages. No other day is touched, and a day whose runs failed or
-    brought nothing keeps what it had. A partition is registered only after it was written.
+    That is ``loaded``, ``empty``, or ``failed`` if no run succeeded. The days share one pass over
+    their own pages. No other day is touched, and a day whose runs failed or brought nothing keeps
+    what it had. A partition is registered only after it was written.
     """
-    day_pages = read_event_pages(lake.spark, pages).where(F.col("start_date").isin(*days))
+    day_pages = read_event_pages(lake.spark, pages, days)
     with cached(parse_pages(day_pages).drop("body")) as parsed:
         fetch_runs(lake).replace_partitions(summarize_runs(parsed))
         runs = fetch_runs(lake).read(days)
-        outcomes = _day_outcomes(runs).collect()
-        for day in outcomes:
+        outcomes = dict.fromkeys(days, "failed")
+        for day in _day_outcomes(runs).collect():
+            outcomes[day.event_date] = day.outcome
             level = logging.WARNING if day.failed_runs else logging.INFO
             log.log(level, "%s: %s, %d failed runs", day.event_date, day.outcome, day.failed_runs)
-        loaded = sorted(day.event_date for day in outcomes if day.outcome == "loaded")
+        loaded = [day for day in days if outcomes[day] == "loaded"]
         if not loaded:
-            return []
+            return outcomes
         events = delivered_events(parsed, runs).withColumnRenamed("start_date", "event_date")
         lake.raw_events.replace_partitions(events)
 
     lines = read_raw_lines(lake.spark, lake.raw_events.path, loaded)
     lake.events.replace_partitions(curate_by_folder(parse_lines(lines, need_time=False)))
     lake.catalog.register_days(loaded)
-    return loaded
+    return outcomes
 
 
 def recurate_day(lake: Lake, day: date, lines: str | None = None) -> None:
@@ -91,26 +99,39 @@ def recurate_day(lake: Lake, day: date, lines: str | None = None) -> None:
     lake.catalog.register_days([day])
 
 
-def catch_up(lake: Lake, pages: str, days_per_step: int = 14) -> DataFrame:
-    """Load every day that has pages and is not finished; return the outcome of all days so far.
+def catch_up(
+    lake: Lake, pages: str, first_day: date | None = None, days_per_step: int = 14
+) -> DataFrame:
+    """Load every unfinished day that has pages; return the outcome of all days with pages.
 
-    Outcomes are recorded after each step of ``days_per_step`` days, so a stop costs one step at
-    most. Loaded and empty days are finished. A day on which all runs failed is tried again next
-    time, since new pages may have landed by then.
+    A day is finished as long as its pages are those that it was last loaded from, so a refetch is
+    picked up. Days before ``first_day`` are not looked at. Outcomes are recorded after each step of
+    ``days_per_step`` days, so a stop costs one step at most.
     """
     ledger_path = lake.state_path("loaded_days")
     ledger = PartitionedTable(lake.spark, ledger_path, _DAY_OUTCOME, "event_date")
-    finished = distinct_values(ledger.read().where(F.col("outcome") != "failed"), "event_date")
-    requested = distinct_values(read_event_pages(lake.spark, pages), "start_date")
-    pending = sorted(set(requested) - set(finished))
-
-    for first in range(0, len(pending), days_per_step):
-        days = pending[first : first + days_per_step]
-        stored = lake.events.read(load_days(lake, pages, days))
+    requested = [day for day in requested_days(lake.spark, pages) if day >= (first_day or day)]
+
+    for first in range(0, len(requested), days_per_step):
+        step = requested[first : first + days_per_step]
+        landed = _deliveries(read_event_pages(lake.spark, pages, step))
+        pending = materialize(landed.join(ledger.read(step), landed.columns, "left_anti"))
+        days = distinct_values(pending, "event_date")
+        if not days:
+            continue
+        outcomes = load_days(lake, pages, days)
+        stored = lake.events.read(day for day in days if outcomes[day] == "loaded")
         counts = stored.groupBy("event_date").agg(F.count("*").alias("curated_rows"))
-        outcomes = _day_outcomes(fetch_runs(lake).read(days)).join(counts, "event_date", "left")
-        ledger.replace_partitions(outcomes.fillna({"curated_rows": 0}))
-    return ledger.read()
+        finished = _day_outcomes(fetch_runs(lake).read(days)).join(pending, "event_date")
+        ledger.replace_partitions(finished.join(counts, "event_date", "left").fillna(0))
+    return ledger.read(requested).drop("delivery")
+
+
+def _deliveries(pages: DataFrame) -> DataFrame:
+    """Give each day a checksum of which pages landed when. Their bodies are not needed for it."""
+    identity = F.xxhash64("run_id", "media_id", "page_no", "fetched_at", "http_status")
+    days = pages.groupBy(F.col("start_date").alias("event_date"))
+    return days.agg(F.bit_xor(identity).alias("delivery"))
 
 
 def _day_outcomes(runs: DataFrame) -> DataFrame:
@@ -130,7 +151,7 @@ def daily_event_load(
     """The snapshot's curated table after one day was loaded anew from its pages."""
     snapshot, lake = Snapshot(spark, snapshot_dir), Lake.sandbox(spark)
     lake.events.replace(snapshot.events)
-    load_day(lake, snapshot.path("event_pages"), day)
+    load_days(lake, snapshot.path("event_pages"), [day])
     return lake.events.read()
 
 

@@ -10,12 +10,12 @@ from playtally.functions.times import written_date
 from playtally.ingest.events import deduplicate, parse_lines, rejected_lines, usable_events
 from playtally.ingest.pages import delivered_events, parse_pages, summarize_runs
 from playtally.jobs.warehouse import set_up_catalog
-from playtally.operators.reuse import cached
+from playtally.operators.reuse import materialize
 from playtally.plans.marts import loaded_engagement
 from playtally.sources import files
 from playtally.sources.catalog import EVENTS_TABLE
 from playtally.sources.lake import Lake
-from playtally.sources.landing import read_event_pages, read_raw_lines
+from playtally.sources.landing import read_event_pages
 from playtally.sources.snapshot import Snapshot
 
 log = logging.getLogger(__name__)
@@ -28,31 +28,30 @@ def load_history(lake: Lake, pages: str) -> DataFrame:
     delivered. Those folders are replaced and no others. Failed runs are reported, and events
     without a readable time are quarantined.
     """
-    bulk_pages = read_event_pages(lake.spark, pages).where(F.isnull("start_date"))
-    with cached(parse_pages(bulk_pages).drop("body")) as parsed:
-        failed = lake.report("bulk_failed_runs", summarize_runs(parsed).where("failed"))
-        if not failed.isEmpty():
-            log.warning("Some bulk runs failed; see %s", lake.report_path("bulk_failed_runs"))
-        events = delivered_events(parsed, failed)
-        events = events.withColumn("event_date", written_date("event_timestamp"))
-        undated = events.where(F.isnull("event_date")).drop("start_date", "event_date")
-        lake.quarantine("bulk_events", undated)
-
-        dated = events.dropna(subset="event_date")
-        lake.raw_events.replace_partitions(dated)
-        per_day = dated.groupBy("event_date").agg(F.count("*").alias("raw_rows"))
-        return lake.report("bulk_rows_per_day", per_day)
+    parsed = materialize(parse_pages(read_event_pages(lake.spark, pages, [None])).drop("body"))
+    failed = lake.report("bulk_failed_runs", summarize_runs(parsed).where("failed"))
+    if not failed.isEmpty():
+        log.warning("Some bulk runs failed; see %s", lake.report_path("bulk_failed_runs"))
+    events = delivered_events(parsed, failed)
+    events = events.withColumn("event_date", written_date("event_timestamp"))
+    undated = events.where(F.isnull("event_date")).drop("start_date", "event_date")
+    lake.quarantine("bulk_events", undated)
+
+    dated = events.dropna(subset="event_date")
+    lake.raw_events.replace_partitions(dated)
+    per_day = dated.groupBy("event_date").agg(F.count("*").alias("raw_rows"))
+    return lake.report("bulk_rows_per_day", per_day)
 
 
 def backfill_events(lake: Lake, lines: str | None = None) -> None:
     """Rebuild the curated table by the history rule, from the raw zone or other raw ``lines``.
 
-    Unusable lines are quarantined. Partitions are registered only once the write has succeeded.
+    Lines are parsed once, into shared scratch space, and the unusable ones are quarantined. The old
+    table stays in use until the new one is complete, and only then are partitions registered.
     """
-    raw_lines = read_raw_lines(lake.spark, lines or lake.raw_events.path)
-    with cached(parse_lines(raw_lines).drop("time_text")) as parsed:
-        lake.quarantine("backfill_lines", rejected_lines(parsed))
-        lake.events.replace(deduplicate(usable_events(parsed)))
+    parsed = materialize(parse_lines(lake.read_raw_lines(lines)).drop("time_text", "landed_at"))
+    lake.quarantine("backfill_lines", rejected_lines(parsed))
+    lake.events.replace(deduplicate(usable_events(parsed)))
     lake.catalog.register_all_days()
 
 

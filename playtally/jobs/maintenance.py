@@ -1,12 +1,13 @@
 """Upkeep of the event zones between rebuilds."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, time, timezone
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.engagement import is_play
+from playtally.functions.times import utc_date
 from playtally.ingest.events import (
     EVENT_KEY,
     deduplicate,
@@ -16,32 +17,52 @@ from playtally.ingest.events import (
 )
 from playtally.operators.joins import lookup
 from playtally.operators.reuse import cached, materialize
+from playtally.sources.digests import folder_digests
 from playtally.sources.lake import Lake
-from playtally.sources.landing import read_raw_lines
 from playtally.sources.snapshot import Snapshot
-from playtally.sources.tables import distinct_values
+from playtally.sources.tables import Day, distinct_values
 
 
-def unseen_events(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Give one row for each incoming event whose key is not among the stored events."""
+def unseen_events(lake: Lake, incoming: DataFrame, days: Sequence[Day]) -> DataFrame:
+    """Give one row for each incoming event, of the given UTC ``days``, that is not curated yet."""
+    lake.events.recover()
+    stored = lake.events.read(_partitions_holding(lake, days))
     stored_keys = stored.select(*EVENT_KEY).distinct()
     return lookup(deduplicate(incoming), stored_keys, EVENT_KEY, "left_anti")
 
 
+def _partitions_holding(lake: Lake, days: Sequence[Day]) -> list[Day]:
+    """Find the partitions with events that happened on these UTC days.
+
+    The daily load files an event under the day that was asked for, whenever it happened. So the
+    days in each partition are kept on record, and looked up again only after it has changed.
+    """
+    folders = {f"event_date={day}": day for day in lake.events.partitions()}
+    if not folders or not days:
+        return []
+
+    def summarize(names: list[str]) -> DataFrame:
+        events = lake.events.read(folders[name] for name in names)
+        pairs = events.select("event_date", utc_date("event_timestamp").alias("day")).distinct()
+        return pairs.withColumn("folder", F.concat(F.lit("event_date="), "event_date"))
+
+    path = lake.state_path("event_days")
+    held = folder_digests(lake.spark, path, lake.events.path, list(folders), summarize)
+    return distinct_values(held.where(F.col("day").isin(days)), "event_date")
+
+
 def merge_late_events(lake: Lake, lines: str | None = None) -> DataFrame:
     """Add the raw events that the curated table lacks; return the rows per day before and after.
 
     New events are appended, so no stored file changes, and a repeated or restarted merge finds
-    its own earlier rows. A stored event may be filed under any day, so all partitions are searched,
-    but only within the incoming events' span of time, which Parquet statistics can skip to.
+    its own earlier rows. A stored event is recognised under whichever day it is filed.
     """
     stored = lake.events.read_for_update()
-    raw_lines = read_raw_lines(lake.spark, lines or lake.raw_events.path)
-    with cached(parse_lines(raw_lines).drop("time_text")) as parsed:
-        lake.quarantine("late_lines", rejected_lines(parsed))
-        incoming = usable_events(parsed)
-        days = distinct_values(incoming, "event_date")
-        fresh = materialize(unseen_events(incoming, stored.where(_happened_within(days))))
+    parsed = materialize(parse_lines(lake.read_raw_lines(lines)).drop("time_text", "landed_at"))
+    lake.quarantine("late_lines", rejected_lines(parsed))
+    incoming = usable_events(parsed)
+    days = distinct_values(incoming, "event_date")
+    fresh = materialize(unseen_events(lake, incoming, days))
     before = materialize(_rows_per_day(stored, "rows_before"))
     lake.events.append(fresh)
     lake.catalog.register_days(days)
@@ -83,7 +104,7 @@ def quarantine_lines(lake: Lake, lines: str | None = None) -> DataFrame:
     The job also reports each folder's accepted and rejected lines, and fails if the accepted ones
     and those found in the quarantine do not add up to the input.
     """
-    parsed = parse_lines(read_raw_lines(lake.spark, lines or lake.raw_events.path))
+    parsed = parse_lines(lake.read_raw_lines(lines))
     with cached(parsed.select("line_id", "folder_date", "reason", "line")) as verdicts:
         rejected = lake.quarantine("raw_lines", rejected_lines(verdicts))
         balance = verdicts.groupBy("folder_date").agg(
@@ -99,15 +120,6 @@ def quarantine_lines(lake: Lake, lines: str | None = None) -> DataFrame:
     return rejected
 
 
-def _happened_within(days: Sequence[date]) -> Column:
-    if not days:
-        return F.lit(False)
-    return F.col("event_timestamp").between(
-        datetime.combine(min(days), time.min, timezone.utc),
-        datetime.combine(max(days), time.max, timezone.utc),
-    )
-
-
 def _rows_per_day(events: DataFrame, name: str) -> DataFrame:
     return events.groupBy("event_date").agg(F.count("*").alias(name))
 

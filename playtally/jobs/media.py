@@ -2,17 +2,31 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtally import schemas
-from playtally.ingest.media import STORING_DECISIONS, plan_refresh, type_records
+from playtally.ingest.media import (
+    STORING_DECISIONS,
+    combine_answers,
+    latest_answers,
+    plan_refresh,
+    type_records,
+)
 from playtally.plans.metadata import version_history
+from playtally.sources import files
 from playtally.sources.catalog import MEDIA_TABLE
+from playtally.sources.digests import folder_digests
 from playtally.sources.lake import Lake
-from playtally.sources.landing import read_media_documents, read_tracked_media
+from playtally.sources.landing import (
+    fetch_folders,
+    read_fetch_folders,
+    read_media_documents,
+    read_parquet,
+    read_tracked_media,
+)
 from playtally.sources.snapshot import Snapshot
-from playtally.sources.tables import save
+from playtally.sources.tables import no_rows, save
 
 log = logging.getLogger(__name__)
 
@@ -21,11 +35,14 @@ def refresh_media(lake: Lake, documents: str, tracked: str) -> DataFrame:
     """Bring the raw record of each tracked video up to its latest answer; return the decisions.
 
     ``documents`` and ``tracked`` are the locations of the landed answers and of the list of videos.
-    Videos without a usable answer are reported and keep their record, as do untracked ones.
+    Videos without a usable answer are reported and keep their record, as do untracked ones. Of
+    answers that are filed by fetch date, only the folders with new files are parsed.
     """
-    answers = read_media_documents(lake.spark, documents)
+    # Only an installation that has no media table yet may lack the store.
+    is_new = not lake.raw_media.exists() and not files.child_names(lake.spark, lake.media_path)
+    stored = no_rows(lake.spark, schemas.RAW_MEDIA) if is_new else lake.raw_media.read()
     videos = read_tracked_media(lake.spark, tracked)
-    plan = lake.report("media_refresh", plan_refresh(answers, videos, lake.raw_media.read()))
+    plan = lake.report("media_refresh", plan_refresh(_answers(lake, documents), videos, stored))
     if not plan.where(F.col("decision") == "skip").isEmpty():
         log.warning("Some videos have no usable answer; see %s", lake.report_path("media_refresh"))
     changes = plan.where(F.col("decision").isin(*STORING_DECISIONS))
@@ -33,14 +50,48 @@ def refresh_media(lake: Lake, documents: str, tracked: str) -> DataFrame:
     return plan.select("media_id", "decision", "fetch_id", "failed_fetches")
 
 
-def curate_media(lake: Lake) -> None:
-    """Replace the typed media table from the raw store, and make it visible in the catalog.
+def _answers(lake: Lake, documents: str) -> DataFrame:
+    spark, folders = lake.spark, fetch_folders(lake.spark, documents)
+    if not folders:
+        return latest_answers(read_media_documents(spark, documents))
+
+    def summarize(names: list[str]) -> DataFrame:
+        return latest_answers(read_fetch_folders(spark, documents, names), "folder")
+
+    path = lake.state_path("media_answers")
+    return combine_answers(folder_digests(spark, path, documents, folders, summarize, _needed))
+
+
+def _needed(answers: DataFrame) -> DataFrame:
+    """Keep, of one row per video and fetch date, the latest answer and the counts of failures."""
+    latest = F.max("fetched").over(Window.partitionBy("media_id"))
+    kept = answers.withColumn("answer", F.when(F.col("fetched") == latest, F.col("answer")))
+    return kept.where(F.col("answer").isNotNull() | (F.col("failed_fetches") > 0))
+
+
+def curate_media(lake: Lake, records: str | None = None) -> None:
+    """Replace the typed media table from the raw store, or from a Parquet table of ``records``.
+
+    If the source is absent or the write fails, the job fails and the old table stays as it is.
+    """
+    replace_media(lake, read_records(lake, records))
+
+
+def read_records(lake: Lake, records: str | None = None) -> DataFrame:
+    """Open the raw video records, and fail at once if there is no such source."""
+    if records is None:
+        return lake.raw_media.read()
+    return read_parquet(lake.spark, records, schemas.RAW_MEDIA)
+
+
+def replace_media(lake: Lake, records: DataFrame) -> None:
+    """Switch to a media table of these raw records, and make it visible in the catalog.
 
     Sorting by ``media_id`` lets a lookup skip all files but one by their statistics, which a folder
     per video would achieve only at the price of a tiny file each.
     """
-    typed = type_records(lake.raw_media.read())
-    typed.orderBy("media_id").write.mode("overwrite").parquet(lake.media_path)
+    typed = type_records(records).orderBy("media_id")
+    files.replace_folder(lake.spark, lake.media_path, typed.write.parquet)
     lake.catalog.register_media()
 
 

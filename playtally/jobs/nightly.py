@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.jobs.daily import load_day, yesterday
+from playtally.jobs.daily import IncompleteDay, load_day, yesterday
 from playtally.jobs.media import curate_media, refresh_media
 from playtally.operators.joins import with_media
 from playtally.plans.marts import loaded_engagement
@@ -22,24 +22,32 @@ def run_night(
 ) -> DataFrame:
     """Load a day's events, refresh the video records, and report the day from the written tables.
 
-    A failure, which with ``strict`` includes a failed fetch run, stops the night before the
-    report. Every step replaces what it wrote before, so a stopped night is simply run again.
+    A failure stops the night before the report. That includes a day on which no fetch run
+    succeeded, and with ``strict`` one on which any failed. Every step replaces what it wrote
+    before, so a stopped night is simply run again.
     """
     day = day or yesterday()
     load_day(lake, pages, day, strict)
     refresh_media(lake, documents, tracked)
     curate_media(lake)
+    return lake.report(f"nights/{day}", _engagement(lake.events.read([day]), lake.read_media()))
 
-    engagement = loaded_engagement(lake.events.read([day]))
-    report = with_media(engagement, lake.read_media(), "channel", "duration").select(
+
+def _engagement(events: DataFrame, media: DataFrame) -> DataFrame:
+    return with_media(loaded_engagement(events), media, "channel", "duration").select(
         "media_id", "channel", "duration", "curated_rows", "unique_loads", "unique_plays"
     )
-    return lake.report(f"nights/{day}", report)
 
 
 def nightly_run(spark: SparkSession, snapshot_dir: str, day: date = date(2024, 4, 1)) -> DataFrame:
-    """One night's engagement per video, with the metadata as that night refreshed it."""
+    """One night's engagement per video, with the metadata as that night refreshed it.
+
+    A night on which no fetch run succeeded has no rows.
+    """
     snapshot, lake = Snapshot(spark, snapshot_dir), Lake.sandbox(spark)
     lake.raw_media.upsert(snapshot.media)
     inputs = map(snapshot.path, ("event_pages", "media_documents", "tracked_media"))
-    return run_night(lake, *inputs, day)
+    try:
+        return run_night(lake, *inputs, day)
+    except IncompleteDay:
+        return _engagement(lake.events.read([day]), snapshot.media)

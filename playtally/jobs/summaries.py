@@ -15,10 +15,11 @@ from playtally.operators.reuse import cached
 from playtally.plans.marts import media_daily
 from playtally.plans.sketches import daily_reach_sketches, roll_up_reach
 from playtally.schemas import BINARY, DATE, DOUBLE, STRING, TIMESTAMP, record
+from playtally.sources.keyed import KeyedTable
 from playtally.sources.lake import Lake
 from playtally.sources.landing import read_raw_lines
 from playtally.sources.snapshot import Snapshot
-from playtally.sources.tables import KeyedTable, PartitionedTable, distinct_values
+from playtally.sources.tables import PartitionedTable, distinct_values
 
 SIGHTING = record(
     visitor_id=STRING, country=STRING, ip_address=STRING, last_seen=TIMESTAMP, event_key=STRING
@@ -34,9 +35,9 @@ class EngagementSummary:
     the summary remembers each added visitor's best progress per video and day.
     """
 
-    def __init__(self, lake: Lake, name: str = "media_daily"):
-        self._summary = lake.daily_table(name, schemas.MEDIA_DAY, "event_date")
-        self._arrivals = lake.daily_table(f"{name}_arrivals", _ARRIVAL, "event_date")
+    def __init__(self, lake: Lake):
+        self._summary = lake.daily_table("media_daily", schemas.MEDIA_DAY, "event_date")
+        self._arrivals = lake.daily_table("media_daily_arrivals", _ARRIVAL, "event_date")
 
     def read(self) -> DataFrame:
         """Read the summary."""
@@ -87,16 +88,18 @@ def visitor_table(lake: Lake) -> KeyedTable:
 
 def update_visitors(lake: Lake, events: DataFrame) -> DataFrame:
     """Store the visitors whom ``events`` show later than the table does; return those changes."""
-    table = visitor_table(lake)
-    incoming = latest_sightings(events.where(known("visitor_id", "event_timestamp")))
-    stored = table.read_for_update().select("visitor_id", F.col("last_seen").alias("stored_at"))
     action = F.when(F.isnull("stored_at"), "inserted").when(
         F.col("last_seen") > F.col("stored_at"), "updated"
     )
-    compared = lookup(incoming, stored, ["visitor_id"], "left").withColumn("action", action)
-    changes = lake.report("visitor_changes", compared.where(known("action")).drop("stored_at"))
-    table.upsert(changes)
-    return changes
+
+    def later_ones(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        times = stored.select("visitor_id", F.col("last_seen").alias("stored_at"))
+        compared = lookup(incoming, times, ["visitor_id"], "left").withColumn("action", action)
+        return lake.report("visitor_changes", compared.where(known("action")).drop("stored_at"))
+
+    sightings = latest_sightings(events.where(known("visitor_id", "event_timestamp")))
+    visitor_table(lake).merge(sightings, later_ones)
+    return lake.spark.read.parquet(lake.report_path("visitor_changes"))
 
 
 def refresh_visitors(lake: Lake, lines: str | None = None) -> DataFrame:

@@ -5,9 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 64 * 2**20
-SALTS = 64
-
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``table`` on equal keys, with null equal to null.
@@ -33,19 +30,3 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 def with_media(rows: DataFrame, media: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
     """Add columns of each row's video record; an inner join drops videos without one."""
     return lookup(rows, media.select("media_id", *columns), ["media_id"], how)
-
-
-def stream_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
-    """Inner-join a stateful stream, which runs without adaptive execution, to a fixed table.
-
-    The table is measured first and broadcast if it is small. Otherwise each of its rows is copied
-    once per salt, and a hot key's rows are dealt out over those copies.
-    """
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= broadcast_bytes:
-        return lookup(rows, F.broadcast(table), keys)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return lookup(salted, copies.hint("merge"), [*keys, "_salt"]).drop("_salt")

@@ -1,6 +1,7 @@
 """Checks on what was delivered: the API's pages and the raw zone's lines."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,14 +9,13 @@ from pyspark.sql.types import MapType, VariantType
 
 from playtally import schemas
 from playtally.functions.engagement import known
-from playtally.functions.times import utc_date, written_date
+from playtally.functions.times import calendar, utc_date, written_date
 from playtally.ingest.events import EVENT_KEY, parse_lines, usable_events
 from playtally.ingest.pages import PAGE_SIZE, parse_pages
 from playtally.operators.joins import lookup
 from playtally.operators.json_text import with_parsed_json
 from playtally.operators.reuse import materialize
 from playtally.sources.snapshot import Snapshot
-from playtally.sources.tables import distinct_values
 
 _LISTING = ("run_id", "media_id")
 
@@ -50,14 +50,18 @@ def audit_listings(pages: DataFrame, listing: Sequence[str] = _LISTING) -> DataF
     )
 
 
-def missing_listings(pages: DataFrame, tracked: DataFrame) -> DataFrame:
-    """List the tracked videos that each requested day still lacks, for the fetcher to ask again.
+def missing_listings(
+    pages: DataFrame, tracked: DataFrame, first_day: date, last_day: date
+) -> DataFrame:
+    """List the tracked videos that each day of a range still lacks, for the fetcher to ask again.
 
     A day has a video once a whole listing of it came in a run that did not fail. Otherwise the
     ``reason`` is ``not_requested``, ``incomplete``, or ``run_failed`` if a whole listing was lost
-    along with its run.
+    along with its run. A day without any page lacks every video. Rows are made only for the days
+    that a video lacks.
     """
-    daily_pages = pages.where(known("start_date"))
+    days = F.lit(calendar(first_day, last_day))
+    daily_pages = pages.where(F.col("start_date").between(first_day, last_day))
     listings = materialize(audit_listings(daily_pages, ("start_date", *_LISTING)))
     runs = listings.groupBy("start_date", "run_id").agg((F.sum("bad_pages") > 0).alias("failed"))
     attempts = (
@@ -69,18 +73,23 @@ def missing_listings(pages: DataFrame, tracked: DataFrame) -> DataFrame:
             F.bool_or(F.col("complete") & ~F.col("failed")).alias("delivered"),
         )
     )
-    days = F.array(*map(F.lit, distinct_values(listings, "start_date"))).cast("array<date>")
-    wanted = tracked.select(F.explode(days).alias("start_date"), "media_id")
-    reason = (
-        F.when(F.isnull("attempts"), "not_requested")
-        .when(F.col("complete"), "run_failed")
-        .otherwise("incomplete")
+    day_states = F.collect_list(F.struct("start_date", F.struct("attempts", "complete")))
+    videos = attempts.groupBy("media_id").agg(
+        F.collect_list(F.when(F.col("delivered"), F.col("start_date"))).alias("delivered"),
+        F.map_from_entries(day_states).alias("states"),
     )
+    lacking = F.coalesce(F.array_except(days, "delivered"), days)
+    state = F.col("states")[F.col("start_date")]
+    reason = F.when(state.isNull(), "not_requested").when(state["complete"], "run_failed")
     return (
-        lookup(wanted, attempts, ["start_date", "media_id"], "left")
-        .where(~F.coalesce("delivered", F.lit(False)))
-        .select("start_date", "media_id", reason.alias("reason"), "attempts")
-        .fillna({"attempts": 0})
+        lookup(tracked, videos, ["media_id"], "left")
+        .withColumn("start_date", F.explode(lacking))
+        .select(
+            "start_date",
+            "media_id",
+            reason.otherwise("incomplete").alias("reason"),
+            F.zeroifnull(state["attempts"]).alias("attempts"),
+        )
     )
 
 
@@ -164,10 +173,16 @@ def event_page_audit(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return audit_listings(Snapshot(spark, snapshot_dir).read("event_pages"))
 
 
-def event_refetch_worklist(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The days and tracked videos that no run has delivered whole, and why."""
+def event_refetch_worklist(
+    spark: SparkSession,
+    snapshot_dir: str,
+    first_day: date = date(2024, 3, 30),
+    last_day: date = date(2024, 4, 8),
+) -> DataFrame:
+    """The days of a range and the tracked videos that no fetch run delivered whole, and why."""
     snapshot = Snapshot(spark, snapshot_dir)
-    return missing_listings(snapshot.read("event_pages"), snapshot.read("tracked_media"))
+    pages, tracked = snapshot.read("event_pages"), snapshot.read("tracked_media")
+    return missing_listings(pages, tracked, first_day, last_day)
 
 
 def raw_field_drift(spark: SparkSession, snapshot_dir: str) -> DataFrame:

@@ -2,16 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.engagement import SESSION_GAP, any_play, is_viewer_play, known
 from playtally.functions.times import micros, micros_between, time_slice
+from playtally.operators.as_of import as_of
 from playtally.operators.graph import page_rank
 from playtally.operators.joins import lookup
 from playtally.operators.ranking import first_per_key
 from playtally.operators.reuse import materialize
 from playtally.operators.timeline import number_sessions, overlapping_slices, value_runs
+from playtally.plans.marts import visitor_info
 from playtally.sources.snapshot import Snapshot
 
 
@@ -106,6 +108,46 @@ def country_history(events: DataFrame) -> DataFrame:
     )
 
 
+def plays_by_country(events: DataFrame) -> DataFrame:
+    """Count plays by where the visitor was at the time, and by where they were last seen.
+
+    A play is one load that was played, at the time of its first such report. It has no country at
+    the time if it has no time, or precedes the visitor's first located event. ``plays_moved`` are
+    those that the latest country credits elsewhere. Plays are matched against the few times that a
+    visitor's country changed, not against their events.
+    """
+    plays = (
+        events.where(is_viewer_play() & known("event_key"))
+        .groupBy("event_date", "media_id", "visitor_id", "event_key")
+        .agg(F.min("event_timestamp").alias("at"))
+    )
+    latest = visitor_info(events).select("visitor_id", F.col("country").alias("latest"))
+    plays = materialize(lookup(plays.select("visitor_id", "at"), latest, ["visitor_id"]))
+    stays = country_history(events).withColumns(
+        {"at": F.col("valid_from"), "stay": F.struct("valid_from", "country")}
+    )
+    placed = as_of(plays.where(known("at")), stays, ["visitor_id"], "at", "stay").select(
+        F.when(F.col("stay.valid_from") <= F.col("at"), F.col("stay.country")).alias("then"),
+        "latest",
+    )
+    undated = plays.where(F.isnull("at")).select("latest")
+    moves = placed.unionByName(undated, allowMissingColumns=True).groupBy("then", "latest").count()
+
+    def plays_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    at_time, moved = F.col("rule") == 0, ~F.col("then").eqNullSafe(F.col("latest"))
+    return (
+        moves.select("*", F.posexplode(F.array("then", "latest")).alias("rule", "country"))
+        .groupBy("country")
+        .agg(
+            plays_where(at_time).alias("plays_at_time"),
+            plays_where(~at_time).alias("plays_by_latest"),
+            plays_where(at_time & moved).alias("plays_moved"),
+        )
+    )
+
+
 def visitor_sessions(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Each visitor's visits, with the first and last video and how much they loaded and played."""
     return sessions(Snapshot(spark, snapshot_dir).events)
@@ -124,3 +166,8 @@ def media_journey_rank(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def visitor_country_history(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Each visitor's countries over time, to credit plays to where they happened."""
     return country_history(Snapshot(spark, snapshot_dir).events)
+
+
+def plays_by_country_at_play_time(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Plays per country in which they happened, beside the dashboard's latest-country rule."""
+    return plays_by_country(Snapshot(spark, snapshot_dir).events)

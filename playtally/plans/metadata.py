@@ -78,7 +78,7 @@ def media_refresh_decisions(spark: SparkSession, snapshot_dir: str) -> DataFrame
     """A dry run of the metadata refresh: what it would do with each tracked video."""
     snapshot = Snapshot(spark, snapshot_dir)
     documents, tracked = snapshot.read("media_documents"), snapshot.read("tracked_media")
-    plan = plan_refresh(documents, tracked, snapshot.media)
+    plan = plan_refresh(latest_answers(documents), tracked, snapshot.media)
     return plan.select("media_id", "decision", "fetch_id", "failed_fetches")
 
 

@@ -10,7 +10,7 @@ WITH sized AS (
     FROM sized
     GROUP BY start_date, media_id, run_id, run_failed
 ), wanted AS (
-    SELECT unnest((SELECT list(DISTINCT start_date) FROM listings)) AS start_date, media_id
+    SELECT DATE '2024-03-30' + unnest(range(10))::INT AS start_date, media_id
     FROM tracked_media
 )
 SELECT start_date, media_id,

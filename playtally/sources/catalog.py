@@ -3,14 +3,13 @@
 import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playtally import schemas
 from playtally.sources import files
-from playtally.sources.tables import PartitionedTable
+from playtally.sources.tables import Day, PartitionedTable, nearest_date, parse_day
 
 EVENTS_TABLE = "events"
 MEDIA_TABLE = "media_info"
@@ -50,18 +49,19 @@ class Catalog:
         self._declare(MEDIA_TABLE, schemas.MEDIA, self.media_path)
         self.spark.catalog.refreshTable(self.name(MEDIA_TABLE))
 
-    def register_days(self, days: Iterable[date]) -> None:
+    def register_days(self, days: Iterable[Day]) -> None:
         """Make the current files of the given days visible, skipping days that have no folder."""
-        stored = set(days) & set(self.events.partitions())
-        self.add_partitions({day: self.events.folder(day) for day in sorted(stored)})
+        stored = sorted(set(days) & set(self.events.partitions()), key=nearest_date)
+        self.add_partitions({day: self.events.folder(day) for day in stored})
 
     def register_all_days(self) -> None:
         """Register every stored day and forget days that have no folder."""
+        files.finish_switch(self.spark, self.events.path)
         stored = self.events.partitions()
         self.register_days(stored)
         self.drop_partitions(set(self.registered_days()) - set(stored))
 
-    def add_partitions(self, folders: Mapping[date, str]) -> None:
+    def add_partitions(self, folders: Mapping[Day, str]) -> None:
         """Register days at the given folders, all in one statement. Known days stay as they are."""
         self.declare_events()
         if folders:
@@ -69,22 +69,22 @@ class Catalog:
             self._alter_events(f"ADD IF NOT EXISTS {' '.join(clauses)}")
         self.spark.catalog.refreshTable(self.name(EVENTS_TABLE))
 
-    def relocate_partition(self, day: date) -> None:
+    def relocate_partition(self, day: Day) -> None:
         """Point a registered day at its proper folder."""
         self._alter_events(f"{_spec(day)} SET LOCATION {_quote(self.events.folder(day))}")
 
-    def drop_partitions(self, days: Iterable[date]) -> None:
+    def drop_partitions(self, days: Iterable[Day]) -> None:
         """Forget the registrations of the given days."""
         clauses = ", ".join(_spec(day) for day in days)
         if clauses:
             self._alter_events(f"DROP IF EXISTS {clauses}")
 
-    def registered_days(self) -> list[date]:
+    def registered_days(self) -> list[Day]:
         """List the days that the catalog knows."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name(EVENTS_TABLE)}").collect()
-        return sorted(date.fromisoformat(row[0].partition("=")[2]) for row in listed)
+        return sorted((parse_day(row[0].partition("=")[2]) for row in listed), key=nearest_date)
 
-    def registered_folders(self) -> dict[date, str]:
+    def registered_folders(self) -> dict[Day, str]:
         """Give the folder, with a final slash, in which the catalog looks for each known day."""
         days = self.registered_days()
         return {day: f"{self._location(EVENTS_TABLE, _spec(day))}/" for day in days}
@@ -102,6 +102,7 @@ class Catalog:
         self.spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS `{self.database}` LOCATION {_quote(self.database_path)}"
         )
+        files.finish_switch(self.spark, path)
         files.make_folder(self.spark, path)
         columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
         self.spark.sql(
@@ -118,8 +119,8 @@ class Catalog:
         self.spark.sql(f"ALTER TABLE {self.name(EVENTS_TABLE)} {change}")
 
 
-def _spec(day: date) -> str:
-    return f"PARTITION (event_date = '{day.isoformat()}')"
+def _spec(day: Day) -> str:
+    return f"PARTITION (event_date = '{day}')"
 
 
 def _quote(text: str) -> str:

@@ -3,6 +3,7 @@
 They go through Hadoop's file system API, so they work on any location that Spark can read.
 """
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -39,6 +40,22 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(child.getPath().getName() for child in file_system.listStatus(location))
 
 
+def child_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Give the bytes of each file directly inside a folder, by name."""
+    file_system, location = _locate(spark, folder)
+    return {child.getPath().getName(): child.getLen() for child in file_system.listStatus(location)}
+
+
+def extent(spark: SparkSession, folder: str) -> tuple[int, int, int]:
+    """Give the files and bytes anywhere under a folder, and when its own entries last changed."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return 0, 0, 0
+    summary = file_system.getContentSummary(location)
+    changed_at = file_system.getFileStatus(location).getModificationTime()
+    return summary.getFileCount(), summary.getLength(), changed_at
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """Spell a location in full, with its scheme and without a final slash."""
     file_system, location = _locate(spark, path)
@@ -67,6 +84,56 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
         stream.close()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a location that is free."""
+    file_system, location = _locate(spark, source)
+    if exists(spark, target) or not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"{source} could not be moved to {target}.")
+
+
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill a new folder beside ``path``, and switch to it once it is complete.
+
+    Until then, and if writing fails, readers have the old content. That is not removed, but kept as
+    ``_versions/<name>-<id>/previous`` for a rollback.
+    """
+    finish_switch(spark, path)
+    parent, _, name = path.rpartition("/")
+    draft = OwnedFolder(spark, f"{parent}/_versions", name)
+    try:
+        write(f"{draft.path}/next")
+    except Exception:
+        draft.remove()
+        raise
+    if exists(spark, path):
+        move(spark, path, f"{draft.path}/previous")
+        move(spark, f"{draft.path}/next", path)
+    else:
+        move(spark, f"{draft.path}/next", path)
+        draft.remove()
+
+
+def finish_switch(spark: SparkSession, path: str) -> None:
+    """Put the new folder in place if ``replace_folder`` was stopped between its two moves."""
+    if exists(spark, path):
+        return
+    parent, _, name = path.rpartition("/")
+    for version in child_names(spark, f"{parent}/_versions"):
+        draft = f"{parent}/_versions/{version}"
+        if version.rpartition("-")[0] == name and child_names(spark, draft) == ["next", "previous"]:
+            move(spark, f"{draft}/next", path)
+
+
 class OwnedFolder:
     """A folder that this run made under a new, random name; the only kind that it removes."""
 

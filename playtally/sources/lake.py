@@ -3,14 +3,17 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally import schemas
 from playtally.session import scratch_folder, scratch_schema
 from playtally.sources import files
 from playtally.sources.catalog import Catalog
+from playtally.sources.keyed import BucketedTable, KeyedTable
+from playtally.sources.landing import read_raw_lines
 from playtally.sources.media_store import RawMediaStore
-from playtally.sources.tables import KeyedTable, PartitionedTable, no_rows, save
+from playtally.sources.tables import Day, PartitionedTable, nearest_date, save
 
 DEFAULT_DATABASE = "engagement"
 DEFAULT_BUCKETS = 16
@@ -78,15 +81,26 @@ class Lake:
             raise FileNotFoundError(f"There is no curated event table at {self.events.path}.")
         return self.events.read(self.event_days(first_day, last_day))
 
-    def event_days(self, first_day: date | None = None, last_day: date | None = None) -> list[date]:
+    def event_days(self, first_day: date | None = None, last_day: date | None = None) -> list[Day]:
         """List the stored days in a range that includes both ends; either may be left open."""
         first_day, last_day = first_day or date.min, last_day or date.max
-        return [day for day in self.events.partitions() if first_day <= day <= last_day]
+        stored = self.events.partitions()
+        return [day for day in stored if first_day <= nearest_date(day) <= last_day]
+
+    def read_raw_lines(self, lines: str | None = None) -> DataFrame:
+        """Read other raw ``lines``, or else the raw zone with what the page stream landed."""
+        if lines or not files.exists(self.spark, self.landed_events_path):
+            return read_raw_lines(self.spark, lines or self.raw_events.path)
+        landed = read_raw_lines(self.spark, self.landed_events_path)
+        if not files.exists(self.spark, self.raw_events.path):
+            return landed
+        both = read_raw_lines(self.spark, self.raw_events.path).unionByName(landed)
+        return both.withColumn("line_id", F.monotonically_increasing_id())
 
     def read_media(self) -> DataFrame:
-        """Read the curated media table; it is empty until it is first written."""
-        if not files.exists(self.spark, self.media_path):
-            return no_rows(self.spark, schemas.MEDIA)
+        """Read the curated media table. One that was never written is an error, not empty."""
+        if not files.child_names(self.spark, self.media_path):
+            raise FileNotFoundError(f"No media table was written to {self.media_path}.")
         return self.spark.read.schema(schemas.MEDIA).parquet(self.media_path)
 
     def derived_path(self, name: str) -> str:
@@ -113,9 +127,16 @@ class Lake:
         """Open a derived table that has one folder per value of the column ``day``."""
         return PartitionedTable(self.spark, self.derived_path(name), schema, day)
 
-    def keyed_table(self, name: str, schema: StructType, key: str) -> KeyedTable:
-        """Open a derived table that is updated by key."""
-        return KeyedTable(self.spark, self.derived_path(name), schema, key, self.buckets)
+    def keyed_table(self, name: str, schema: StructType, *keys: str) -> KeyedTable:
+        """Open a derived table that is updated by key, in buckets of the first key."""
+        return BucketedTable(self.spark, self.derived_path(name), schema, keys, self.buckets)
+
+    def keyed_by_day(
+        self, name: str, schema: StructType, day: str, *keys: str, removed: str | None = None
+    ) -> KeyedTable:
+        """Open a derived table that is updated by ``day`` and other keys, with a folder per day."""
+        path = self.derived_path(name)
+        return KeyedTable(self.spark, path, schema, [day, *keys], day, removed=removed)
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a job's report in place of its last one, and return it as stored."""

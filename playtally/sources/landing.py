@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from playtally import schemas
 from playtally.schemas import DATE, LONG, STRING, record
 from playtally.sources import files
-from playtally.sources.tables import no_rows
+from playtally.sources.tables import distinct_values, no_rows, parse_day
 
 HTTP_OK = 200
 
@@ -34,16 +34,35 @@ def read_parquet(
     return _reader(spark, schema, stream).parquet(location).select(*schema.names)
 
 
-def read_event_pages(spark: SparkSession, location: str, stream: bool = False) -> DataFrame:
+def read_event_pages(
+    spark: SparkSession,
+    location: str,
+    days: Sequence[date | None] | None = None,
+    stream: bool = False,
+) -> DataFrame:
     """Read landed pages of the event listing.
 
     As files, each holds the body of one successful request and lies at
     ``[start_date=D/][run_id=R/]media_id=M/<page number>.json``. Pages without a start date belong
-    to bulk runs, and pages without a run id to a single run.
+    to bulk runs, and pages without a run id to a single run. Given ``days``, where ``None`` stands
+    for the bulk runs, no other day's folder is listed or read.
     """
     if _is_table(location):
-        return read_parquet(spark, location, schemas.EVENT_PAGE, stream)
-    return _read_whole_files(spark, location, stream).select(
+        pages = read_parquet(spark, location, schemas.EVENT_PAGE, stream)
+        if days is None:
+            return pages
+        requested = F.col("start_date").isin([day for day in days if day])
+        return pages.where(requested | F.isnull("start_date") if None in days else requested)
+    folders = location
+    if days is not None:
+        folders = [
+            f"{location}/{name}"
+            for name, day in _dated_children(spark, location, "start_date").items()
+            if day in days
+        ]
+        if not folders:
+            return no_rows(spark, schemas.EVENT_PAGE)
+    return _read_whole_files(spark, folders, stream).select(
         F.coalesce(_folder_value("run_id").try_cast(LONG), F.lit(0)).alias("run_id"),
         _folder_value("media_id").alias("media_id"),
         _folder_value("start_date").try_cast(DATE).alias("start_date"),
@@ -54,20 +73,36 @@ def read_event_pages(spark: SparkSession, location: str, stream: bool = False) -
     )
 
 
+def requested_days(spark: SparkSession, location: str) -> list[date]:
+    """List the days for which event pages have landed, without listing the pages themselves."""
+    if _is_table(location):
+        return distinct_values(read_event_pages(spark, location), "start_date")
+    return sorted(filter(None, _dated_children(spark, location, "start_date").values()))
+
+
 def read_media_documents(spark: SparkSession, location: str, stream: bool = False) -> DataFrame:
     """Read landed answers of the video detail request.
 
-    As files, each holds the body of one successful request and lies at ``media_id=M/<name>.json``.
+    As files, each holds the body of one successful request and lies at
+    ``[fetch_date=D/]media_id=M/<name>.json``.
     """
     if _is_table(location):
         return read_parquet(spark, location, schemas.MEDIA_DOCUMENT, stream)
-    return _read_whole_files(spark, location, stream).select(
-        F.xxhash64("file").alias("fetch_id"),
-        _folder_value("media_id").alias("media_id"),
-        "fetched_at",
-        "http_status",
-        "body",
-    )
+    return _as_documents(_read_whole_files(spark, location, stream)).drop("folder")
+
+
+def fetch_folders(spark: SparkSession, location: str) -> list[str]:
+    """Name the folders of landed video documents, if all of them are filed by ``fetch_date``."""
+    children = {} if _is_table(location) else _dated_children(spark, location, "fetch_date")
+    return list(children) if all(children.values()) else []
+
+
+def read_fetch_folders(spark: SparkSession, location: str, names: Sequence[str]) -> DataFrame:
+    """Read the video documents in some of the ``fetch_folders``, each with its ``folder``."""
+    if not names:
+        return no_rows(spark, StructType([*schemas.MEDIA_DOCUMENT, *record(folder=STRING)]))
+    folders = [f"{location}/{name}" for name in names]
+    return _as_documents(_read_whole_files(spark, folders, stream=False))
 
 
 def read_tracked_media(spark: SparkSession, location: str) -> DataFrame:
@@ -118,13 +153,35 @@ def _is_table(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
+def _dated_children(spark: SparkSession, location: str, key: str) -> dict[str, date | None]:
+    """List what lies directly in a landing folder, with the day in each name ``key=D``."""
+    if not files.exists(spark, location):
+        raise FileNotFoundError(f"Nothing has landed at {location}.")
+    return {
+        name: parse_day(name.removeprefix(f"{key}=")) if name.startswith(f"{key}=") else None
+        for name in files.child_names(spark, location)
+        if not name.startswith(("_", "."))
+    }
+
+
+def _as_documents(whole_files: DataFrame) -> DataFrame:
+    return whole_files.select(
+        F.xxhash64("file").alias("fetch_id"),
+        _folder_value("media_id").alias("media_id"),
+        "fetched_at",
+        "http_status",
+        "body",
+        F.concat(F.lit("fetch_date="), _folder_value("fetch_date")).alias("folder"),
+    )
+
+
 def _reader(spark: SparkSession, schema: StructType, stream: bool):
     if stream:
         return spark.readStream.schema(schema).option("maxBytesPerTrigger", STREAM_BATCH_BYTES)
     return spark.read.schema(schema)
 
 
-def _read_whole_files(spark: SparkSession, location: str, stream: bool) -> DataFrame:
+def _read_whole_files(spark: SparkSession, location: str | list[str], stream: bool) -> DataFrame:
     return (
         _reader(spark, record(value=STRING), stream)
         .options(wholetext="true", recursiveFileLookup="true", pathGlobFilter="*.json")

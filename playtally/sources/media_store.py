@@ -8,7 +8,7 @@ from playtally.functions.times import parse_instant
 from playtally.operators.joins import lookup
 from playtally.operators.ranking import first_per_key
 from playtally.sources import files
-from playtally.sources.tables import KeyedTable
+from playtally.sources.keyed import BucketedTable
 
 
 class RawMediaStore:
@@ -22,12 +22,18 @@ class RawMediaStore:
     def __init__(self, spark: SparkSession, path: str, buckets: int):
         self.path = path
         self._spark = spark
-        self._records = KeyedTable(
-            spark, f"{path}/records", schemas.RAW_MEDIA, "media_id", buckets, "json"
+        self._records = BucketedTable(
+            spark, f"{path}/records", schemas.RAW_MEDIA, ["media_id"], buckets, "json"
         )
 
+    def exists(self) -> bool:
+        """Tell whether anything was ever stored here, be it an upsert of no records."""
+        return files.any_match(self._spark, f"{self.path}/{{records,media_id=*}}")
+
     def read(self) -> DataFrame:
-        """Read the current record of every video, after finishing an interrupted upsert."""
+        """Read the current record of every video. An absent store is an error, not an empty one."""
+        if not self.exists():
+            raise FileNotFoundError(f"There is no raw media store at {self.path}.")
         records = self._records.read_for_update()
         if not files.any_match(self._spark, f"{self.path}/media_id=*"):
             return records

@@ -3,19 +3,17 @@
 The files are plain, Hive-partitioned ones that any engine reads. A table has one writer at a time.
 """
 
+import re
 from collections.abc import Iterable, Sequence
-from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from playtally.operators.joins import lookup
-from playtally.operators.reuse import cached
-from playtally.schemas import DATE, INT
+from playtally.schemas import DATE
 from playtally.session import temporary_settings
 from playtally.sources import files
 
@@ -28,19 +26,41 @@ _FORMAT_OPTIONS = {
 }
 
 _WRITE_SETTINGS = {
-    # Rebalancing needs adaptive execution, which is off in the batches of a stateful stream.
+    # Rebalancing needs adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     # Files take time to open however small they are, so even little data is written in parallel.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
 }
 
-Partition = date | int
+# Time offsets can carry an instant into the year 0 or 10000. Python has no such dates, so those
+# days are kept as the text that Spark gives them.
+Day = date | str
+Partition = Day | int
+
+_DAY_TEXT = re.compile(r"(\d{4}|\+\d{5})-\d\d-\d\d", re.ASCII)
+
+
+def parse_day(text: str) -> Day | None:
+    """Read a day as Spark spells it; anything else gives ``None``."""
+    if not _DAY_TEXT.fullmatch(text):
+        return None
+    try:
+        return text if text.startswith(("0000", "+")) else date.fromisoformat(text)
+    except ValueError:
+        return None
+
+
+def nearest_date(day: Day) -> date:
+    """Give a day as a date, or else the first or last one that Python has."""
+    if isinstance(day, date):
+        return day
+    return date.max if day.startswith("+") else date.min
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """Make an empty DataFrame that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(0).select(*nulls).where(F.lit(False))
 
 
 def few_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
@@ -53,7 +73,11 @@ def few_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType) ->
 
 def distinct_values(rows: DataFrame, column: str) -> list:
     """Collect the values of a column that is bounded by design, such as days or bucket numbers."""
-    return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
+    values = rows.select(column).dropna().distinct()
+    if values.schema[0].dataType != DATE:
+        return sorted(row[0] for row in values.collect())
+    texts = values.select(F.col(column).cast("string")).collect()
+    return sorted((parse_day(row[0]) for row in texts), key=nearest_date)
 
 
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -81,20 +105,19 @@ class PartitionedTable:
 
     def partitions(self) -> list[Partition]:
         """List the partitions that have a folder. Folders with other names are not the table's."""
-        by_date = self.schema[self.partition_by].dataType == DATE
-        found = []
-        for name in files.child_names(self.spark, self.path):
-            with suppress(ValueError):
-                value = name.removeprefix(f"{self.partition_by}=")
-                partition = date.fromisoformat(value) if by_date else int(value)
-                if name == f"{self.partition_by}={partition}":
-                    found.append(partition)
-        return sorted(found)
+        prefix = f"{self.partition_by}="
+        names = files.child_names(self.spark, self.path)
+        values = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        if self.schema[self.partition_by].dataType == DATE:
+            return sorted(filter(None, map(parse_day, values)), key=nearest_date)
+        return sorted(int(value) for value in values if re.fullmatch("0|[1-9][0-9]*", value))
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """Read the table, or list and read only the given partitions. What is missing is empty."""
-        stored = self.partitions()
-        chosen = stored if partitions is None else sorted(set(stored) & set(partitions))
+        chosen = self.partitions()
+        if partitions is not None:
+            wanted = set(partitions)
+            chosen = [partition for partition in chosen if partition in wanted]
         if not chosen:
             return no_rows(self.spark, self.schema)
         return (
@@ -116,8 +139,10 @@ class PartitionedTable:
         self._write(rows, "append")
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._write(rows, "overwrite", scope="static")
+        """Replace the whole table. It stays readable, also for ``rows``, while they are written."""
+        files.replace_folder(
+            self.spark, self.path, lambda draft: replace(self, path=draft)._write(rows, "append")
+        )
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, and no other.
@@ -128,44 +153,25 @@ class PartitionedTable:
         self.recover()
         self._write(rows, "overwrite")
 
-    def rewrite(self, rows: DataFrame, change_id: str | None = None) -> None:
+    def rewrite(self, rows: DataFrame) -> None:
         """Replace partitions with rows derived from them, without a moment of having no copy.
 
         Spark swaps a partition by dropping the old folder and then moving in the new one. So the
-        rows are first staged in full; if the swap is interrupted, ``recover`` repeats it from
-        there. A ``change_id`` is remembered for ``has_applied``.
+        rows are first staged in full, in their final layout; if the swap is interrupted,
+        ``recover`` repeats it from there.
         """
         self.recover()
         staging = files.OwnedFolder(self.spark, f"{self.path}/_staging", "rewrite")
-        rows.select(*self.schema.names).write.parquet(f"{staging.path}/rows")
-        if change_id is not None:
-            files.touch(self.spark, f"{staging.path}/change/{change_id}")
+        replace(self, path=f"{staging.path}/rows", file_format="parquet")._write(rows, "append")
         files.touch(self.spark, f"{staging.path}/ready")
         self._publish(staging.path)
         # The marker goes first, so that a half-removed copy is never taken for a whole one.
         staging.remove("ready")
         staging.remove()
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], change_id: str | None = None) -> None:
-        """Store rows in place of those with their keys, which must decide the partition."""
-        self.recover()
-        stored = self.partitions()
-        if not stored and change_id is None:
-            self._write(rows, "overwrite")
-            return
-        with cached(rows.select(*self.schema.names)) as changes:
-            touched = distinct_values(changes, self.partition_by)
-            if touched:
-                others = lookup(self.read(touched), changes.select(*keys), keys, "left_anti")
-                self.rewrite(others.unionByName(changes), change_id)
-
-    def has_applied(self, change_id: str) -> bool:
-        """Tell whether a change is in the table, so that a replay of it can be skipped."""
-        self.recover()
-        return files.exists(self.spark, f"{self.path}/_applied/{change_id}")
-
     def recover(self) -> None:
-        """Finish a rewrite that was staged in full but not published in full."""
+        """Finish a replacement or rewrite that was written in full but not put in place."""
+        files.finish_switch(self.spark, self.path)
         for name in files.child_names(self.spark, f"{self.path}/_staging"):
             staging = f"{self.path}/_staging/{name}"
             markers = files.child_names(self.spark, staging)
@@ -174,73 +180,22 @@ class PartitionedTable:
                 files.touch(self.spark, f"{staging}/recovered")
 
     def _publish(self, staging: str) -> None:
-        self._write(self.spark.read.schema(self.schema).parquet(f"{staging}/rows"), "overwrite")
-        for change_id in files.child_names(self.spark, f"{staging}/change"):
-            files.touch(self.spark, f"{self.path}/_applied/{change_id}")
-
-    def _write(self, rows: DataFrame, mode: str, scope: str = "dynamic") -> None:
-        # Rebalancing gathers a small partition into one file and splits a large one over many
-        # tasks, where repartitioning by the column would give the busiest day a single task.
+        staged = self.spark.read.schema(self.schema).parquet(f"{staging}/rows")
+        self._write(staged, "overwrite", laid_out=True)
+
+    def _write(self, rows: DataFrame, mode: str, laid_out: bool = False) -> None:
+        rows = rows.select(*self.schema.names)
+        if not laid_out:
+            # Rebalancing gathers a small partition into one file and splits a large one over many
+            # tasks, where repartitioning by the column would give the busiest day a single task.
+            rows = rows.hint("rebalance", self.partition_by)
         with temporary_settings(rows.sparkSession, _WRITE_SETTINGS):
             (
-                rows.select(*self.schema.names)
-                .hint("rebalance", self.partition_by)
-                .sortWithinPartitions(self.partition_by, *self.sort_by)
+                rows.sortWithinPartitions(self.partition_by, *self.sort_by)
                 .write.format(self.file_format)
                 .mode(mode)
                 .partitionBy(self.partition_by)
-                .options(partitionOverwriteMode=scope, maxRecordsPerFile=self.max_rows_per_file)
+                .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=self.max_rows_per_file)
                 .options(**_FORMAT_OPTIONS[self.file_format])
                 .save(self.path)
             )
-
-
-class KeyedTable:
-    """A table spread over folders by the hash of a key, so that a change rewrites only some.
-
-    A folder per key would mean millions of tiny files. The number of buckets is part of the folder
-    names, so opening a table with another number fails instead of storing keys twice.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        key: str,
-        buckets: int,
-        file_format: str = "parquet",
-    ):
-        self.path = path
-        self._key = key
-        self._buckets = buckets
-        self._bucket = f"bucket_of_{buckets}"
-        bucketed = StructType([*schema, StructField(self._bucket, INT)])
-        self._table = PartitionedTable(spark, path, bucketed, self._bucket, file_format, [key])
-        for name in files.child_names(spark, path):
-            if name.startswith("bucket_of_") and not name.startswith(f"{self._bucket}="):
-                raise ValueError(f"{path} is split by {name}, not into {buckets} buckets.")
-
-    def read(self) -> DataFrame:
-        """Read the whole table."""
-        return self._table.read().drop(self._bucket)
-
-    def read_for_update(self, wanted: DataFrame | None = None) -> DataFrame:
-        """Read as the table's writer: everything, or the buckets that the wanted keys fall in."""
-        self._table.recover()
-        if wanted is None or not self._table.partitions():
-            return self.read()
-        buckets = distinct_values(self._bucketed(wanted), self._bucket)
-        return self._table.read(buckets).drop(self._bucket)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, whether or not their keys are stored."""
-        self._table.append(self._bucketed(rows))
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Store rows in place of those with the same key."""
-        self._table.upsert(self._bucketed(rows), [self._key])
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.xxhash64(self._key), F.lit(self._buckets)).cast("int")
-        return rows.withColumn(self._bucket, bucket)

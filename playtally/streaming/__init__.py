@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep a lake's tables current as files land.
 
 Events arrive up to weeks late and must still count, so no stream has a watermark. Without one,
-Spark's state store never lets go of a key. State that grows with traffic is therefore kept in the
-stored tables, of which a micro-batch reads and rewrites only the partitions that it touches.
+Spark's state store never lets go of a key. All state is therefore kept in the
+stored tables. A micro-batch looks up its own keys there, and writes only the rows that it changes.
 
 Each ``start_*`` function takes a lake and a streaming DataFrame and returns the running query. The
 named queries below them stream a snapshot's table to its end and return what was stored.

@@ -1,32 +1,35 @@
 """Live engagement figures for videos and channels."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playtally.functions.engagement import capped, is_play, known
-from playtally.functions.times import DAY, HOUR, micros, micros_between, utc_date
-from playtally.jobs.summaries import EngagementSummary
-from playtally.operators.joins import lookup, stream_lookup
-from playtally.operators.reuse import cached, materialize
+from playtally.functions.engagement import any_play, capped, is_play, known
+from playtally.functions.times import HOUR, micros, micros_between, shifted, utc_date
+from playtally.operators.joins import lookup
+from playtally.operators.reuse import materialize
 from playtally.operators.timeline import overlapping_slices
-from playtally.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, TIMESTAMP, record
+from playtally.schemas import BOOLEAN, DATE, DOUBLE, LONG, MEDIA_DAY, STRING, TIMESTAMP, record
+from playtally.sources.keyed import KeyedTable
 from playtally.sources.lake import Lake
 from playtally.sources.snapshot import Snapshot
-from playtally.sources.tables import PartitionedTable, distinct_values
 from playtally.streaming.runner import for_each_batch, start, wait_for
 
 # How long a load that was not played waits for a play.
 PLAY_WAIT = HOUR
 
+_VIDEO_DAY = ["event_date", "media_id"]
+_AUDIENCE_MEMBER = record(event_date=DATE, media_id=STRING, visitor_id=STRING, played=BOOLEAN)
+_WINDOW_KEY = ["day", "window_start", "channel"]
 _CHANNEL_WINDOW = record(
     window_start=TIMESTAMP,
     channel=STRING,
     event_rows=LONG,
     play_rows=LONG,
-    mean_progress=DOUBLE,
+    progress=DOUBLE,
     day=DATE,
 )
 _MOMENT = record(media_id=STRING, visitor_id=STRING, at=TIMESTAMP, played=BOOLEAN, day=DATE)
@@ -35,22 +38,57 @@ _IDLE_LOAD = record(
 )
 
 
-def live_engagement(lake: Lake) -> EngagementSummary:
+def live_engagement(lake: Lake) -> KeyedTable:
     """Open the daily video mart that the stream keeps."""
-    return EngagementSummary(lake, "live_media_daily")
+    return lake.keyed_by_day("live_media_daily", MEDIA_DAY, *_VIDEO_DAY)
 
 
 def start_daily_engagement(
     lake: Lake, events: DataFrame, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep each video's exact daily loads, plays and play rate current."""
-    writer = for_each_batch(events, lambda batch, _: live_engagement(lake).add(batch))
-    return start(writer, lake, "daily_engagement", every)
+    """Keep each video's exact daily loads, plays and play rate current.
 
+    Who has loaded and played is kept per video and day. A batch looks up its own visitors there and
+    adds the new ones to the counts, so no audience is ever counted again.
+    """
+    keys = [*_VIDEO_DAY, "visitor_id"]
+    audiences = lake.keyed_by_day("live_media_audiences", _AUDIENCE_MEMBER, *keys)
+
+    def apply(batch: DataFrame, batch_id: str) -> None:
+        def count_news(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+            before = stored.withColumnRenamed("played", "had_played")
+            news = lookup(incoming, before, keys, "left").where(
+                F.isnull("had_played") | (F.col("played") & ~F.col("had_played"))
+            )
+            counted = known("visitor_id").cast("long")
+            gains = news.select(
+                *_VIDEO_DAY,
+                F.when(F.col("played"), counted).alias("unique_plays"),
+                F.when(F.isnull("had_played"), counted).otherwise(0).alias("unique_loads"),
+            )
+            live_engagement(lake).merge(gains, _add_gains, batch_id)
+            return news
+
+        audiences.merge(batch.groupBy(*keys).agg(any_play().alias("played")), count_news, batch_id)
+
+    return start(for_each_batch(events, apply), lake, "daily_engagement", every)
+
+
+def _add_gains(stored: DataFrame, gains: DataFrame) -> DataFrame:
+    totals = _added_up(stored, gains, _VIDEO_DAY, ["unique_plays", "unique_loads"])
+    return totals.withColumn("play_rate", F.round(F.try_divide("unique_plays", "unique_loads"), 3))
+
+
+def _added_up(stored: DataFrame, new: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
+    both = stored.select(*keys, *sums).unionByName(new.select(*keys, *sums))
+    return both.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums))
 
-def channel_windows(lake: Lake) -> PartitionedTable:
-    """Open the table of each channel's sliding hours, filed by the UTC ``day`` they start on."""
-    return lake.daily_table("channel_windows", _CHANNEL_WINDOW, "day")
+
+def read_channel_windows(lake: Lake) -> DataFrame:
+    """Read each channel's sliding hours."""
+    mean_progress = F.try_divide("progress", "play_rows").alias("mean_progress")
+    windows = _channel_windows(lake).read()
+    return windows.select("window_start", "channel", "event_rows", "play_rows", mean_progress)
 
 
 def start_channel_windows(
@@ -58,32 +96,35 @@ def start_channel_windows(
 ) -> StreamingQuery:
     """Keep each channel's rows, plays and mean progress current over hours that slide by quarters.
 
-    The state is 96 rows per channel and day whatever the traffic, so it can stay in Spark's state
-    store. A batch emits the full totals of the windows that it changed, which are safe to replay.
-    The stream works from its own copy of ``media``, which the nightly run may replace meanwhile.
+    A batch adds to the stored totals of the windows that it falls in, however old they are. The
+    stream works from its own copy of ``media``, which the nightly run may replace meanwhile.
     """
     channels = materialize(media.select("media_id", "channel"))
-    window = F.window("event_timestamp", "60 minutes", "15 minutes")
-    totals = (
-        stream_lookup(events.where(known("event_timestamp")), channels, ["media_id"])
-        .groupBy(window, "channel")
-        .agg(
-            F.count("*").alias("event_rows"),
-            F.count_if(is_play()).alias("play_rows"),
-            F.avg(F.when(is_play(), capped(F.col("watched_percent")))).alias("mean_progress"),
+    add = partial(_added_up, keys=_WINDOW_KEY, sums=["event_rows", "play_rows", "progress"])
+
+    def apply(batch: DataFrame, batch_id: str) -> None:
+        totals = (
+            lookup(batch.where(known("event_timestamp")), channels, ["media_id"])
+            .groupBy(F.window("event_timestamp", "60 minutes", "15 minutes"), "channel")
+            .agg(
+                F.count("*").alias("event_rows"),
+                F.count_if(is_play()).alias("play_rows"),
+                F.sum(F.when(is_play(), capped(F.col("watched_percent")))).alias("progress"),
+            )
+            .withColumns({"window_start": F.col("window.start"), "day": utc_date("window.start")})
         )
-        .withColumns({"window_start": F.col("window.start"), "day": utc_date("window.start")})
-    )
+        _channel_windows(lake).merge(totals, add, batch_id)
 
-    def store(changed: DataFrame, _: str) -> None:
-        channel_windows(lake).upsert(changed, ["window_start", "channel"])
+    return start(for_each_batch(events, apply), lake, "channel_windows", every)
 
-    return start(for_each_batch(totals, store, "update"), lake, "channel_windows", every)
 
+def _channel_windows(lake: Lake) -> KeyedTable:
+    return lake.keyed_by_day("channel_windows", _CHANNEL_WINDOW, *_WINDOW_KEY)
 
-def idle_loads(lake: Lake) -> PartitionedTable:
+
+def idle_loads(lake: Lake) -> KeyedTable:
     """Open the table of loads that were not played, filed by their UTC ``day``."""
-    return lake.daily_table("idle_loads", _IDLE_LOAD, "day")
+    return lake.keyed_by_day("idle_loads", _IDLE_LOAD, "day", "media_id", "visitor_id", "loaded_at")
 
 
 def match_loads(moments: DataFrame) -> DataFrame:
@@ -112,10 +153,19 @@ def start_load_to_play(
 ) -> StreamingQuery:
     """Store every idle load, and fill in its play whenever that arrives.
 
-    The distinct moments of loads and plays are kept by day. A batch matches again the days whose
-    loads it can affect: its own, and the day before a play just after midnight.
+    The distinct moments of loads and plays are kept by day. A batch matches again only its own
+    pairs of video and visitor, and only on the days whose loads it can affect: its own, and the day
+    before a play just after midnight.
     """
-    timeline = lake.daily_table("load_and_play_moments", _MOMENT, "day")
+    timeline = lake.keyed_by_day(
+        "load_and_play_moments", _MOMENT, "day", "media_id", "visitor_id", "at", "played"
+    )
+
+    def match(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        affected = _days_around(incoming, days_after=0)
+        matched = match_loads(stored.unionByName(incoming).distinct())
+        idle_loads(lake).upsert(lookup(matched, affected, affected.columns, "left_semi"))
+        return incoming
 
     def apply(batch: DataFrame, _: str) -> None:
         moments = batch.where(known("visitor_id", "event_timestamp")).select(
@@ -125,19 +175,17 @@ def start_load_to_play(
             F.coalesce(is_play(), F.lit(False)).alias("played"),
             utc_date("event_timestamp").alias("day"),
         )
-        with cached(moments.distinct()) as incoming:
-            wait_start = F.timestamp_micros(F.unix_micros("at") - micros(PLAY_WAIT))
-            affected = F.array("day", F.when(F.col("played"), utc_date(wait_start)))
-            days = distinct_values(incoming.select(F.explode(affected).alias("day")), "day")
-            earlier = timeline.read([*days, *(day + DAY for day in days)])
-            fresh = lookup(incoming, earlier, _MOMENT.names, "left_anti")
-            matched = match_loads(earlier.unionByName(fresh))
-            idle_loads(lake).replace_partitions(matched.where(F.col("day").isin(days)))
-            timeline.append(fresh)
+        timeline.merge(moments.distinct(), match, reach=partial(_days_around, days_after=1))
 
     return start(for_each_batch(events, apply), lake, "load_to_play", every)
 
 
+def _days_around(moments: DataFrame, days_after: int) -> DataFrame:
+    """Pair each video and visitor with the days from one wait before their moments onwards."""
+    days = F.sequence(utc_date(shifted("at", -PLAY_WAIT)), F.date_add("day", days_after))
+    return moments.select("media_id", "visitor_id", F.explode(days).alias("day")).distinct()
+
+
 def stream_media_engagement_daily(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The daily video mart built by streaming the snapshot's events."""
     lake = Lake.sandbox(spark)
@@ -149,7 +197,7 @@ def stream_channel_activity_windows(spark: SparkSession, snapshot_dir: str) -> D
     """Each channel's activity in every sliding hour, from streaming the snapshot's events."""
     snapshot, lake = Snapshot(spark, snapshot_dir), Lake.sandbox(spark)
     wait_for(start_channel_windows(lake, snapshot.stream("player_events"), snapshot.media))
-    return channel_windows(lake).read().drop("day")
+    return read_channel_windows(lake)
 
 
 def stream_load_to_play(spark: SparkSession, snapshot_dir: str) -> DataFrame:

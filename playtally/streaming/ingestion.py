@@ -57,8 +57,9 @@ def start_event_curation(
 ) -> StreamingQuery:
     """Add each usable raw line to the curated table, unless its event is there already.
 
-    An event's key contains its instant and so names its partition. Checking a batch against just
-    those partitions recognises a duplicate however late it comes, and makes a replay harmless.
+    An event's key contains its instant, so a batch is checked against just the partitions that hold
+    events of its days. That recognises a duplicate however late it comes and whichever job stored
+    it, and makes a replay harmless.
     """
 
     def curate(batch: DataFrame, batch_id: str) -> None:
@@ -68,7 +69,7 @@ def start_event_curation(
                 lake.quarantine(f"stream_lines/batch={batch_id}", rejected)
             incoming = usable_events(parsed)
             days = distinct_values(incoming, "event_date")
-            lake.events.append(unseen_events(incoming, lake.events.read_for_update(days)))
+            lake.events.append(unseen_events(lake, incoming, days))
         lake.catalog.register_days(days)
 
     return start(for_each_batch(lines, curate), lake, "event_curation", every)

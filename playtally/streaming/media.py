@@ -14,9 +14,9 @@ from playtally.operators.joins import lookup
 from playtally.operators.ranking import first_per_key
 from playtally.operators.reuse import cached
 from playtally.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
+from playtally.sources.keyed import KeyedTable
 from playtally.sources.lake import Lake
 from playtally.sources.snapshot import Snapshot
-from playtally.sources.tables import KeyedTable
 from playtally.streaming.runner import for_each_batch, start, wait_for
 
 _FIELDS = {
@@ -63,7 +63,11 @@ def start_media_upsert(
     An answer that lands out of order can change which of the earlier ones wins. So the few fields
     that matter are logged for every answer, and a batch decides its own videos again from the log.
     """
-    answer_log = lake.keyed_table("live_media_answers", _ANSWER, "media_id")
+    answer_log = lake.keyed_table("live_media_answers", _ANSWER, "media_id", "fetch_id")
+
+    def decide(logged: DataFrame, incoming: DataFrame) -> DataFrame:
+        live_media(lake).upsert(surviving_answers(logged.unionByName(incoming)))
+        return incoming
 
     def apply(batch: DataFrame, batch_id: str) -> None:
         with cached(parse_documents(lookup(batch, tracked, ["media_id"]))) as parsed:
@@ -79,10 +83,7 @@ def start_media_upsert(
                 parse_instant("answer.updated").alias("updated_at"),
                 "fetched_at",
             )
-            videos = incoming.select("media_id").distinct()
-            earlier = lookup(answer_log.read_for_update(videos), videos, ["media_id"], "left_semi")
-            live_media(lake).upsert(surviving_answers(earlier.unionByName(incoming)))
-            answer_log.append(incoming)
+            answer_log.merge(incoming, decide, reach=lambda answers: answers.select("media_id"))
 
     return start(for_each_batch(documents, apply), lake, "media_upsert", every)
 

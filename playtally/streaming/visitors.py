@@ -1,21 +1,20 @@
 """Live tables about visitors: where they are, and their visits."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playtally.functions.engagement import SESSION_GAP, any_play, known
-from playtally.functions.times import micros, time_slice, utc_date
+from playtally.functions.times import DAY, micros, micros_between, shifted, time_slice, utc_date
 from playtally.jobs.summaries import SIGHTING, latest_sightings
 from playtally.operators.joins import lookup
-from playtally.operators.reuse import cached
 from playtally.operators.timeline import number_sessions
 from playtally.schemas import BOOLEAN, DATE, LONG, STRING, TIMESTAMP, record
+from playtally.sources.keyed import KeyedTable
 from playtally.sources.lake import Lake
 from playtally.sources.snapshot import Snapshot
-from playtally.sources.tables import KeyedTable, PartitionedTable
 from playtally.streaming.runner import for_each_batch, start, wait_for
 
 _SESSION = record(
@@ -27,6 +26,8 @@ _SESSION = record(
     absorbed=BOOLEAN,
     end_day=DATE,
 )
+_SESSION_KEY = ("end_day", "visitor_id", "session_end")
+_LONG_VISITS = date.max
 
 
 def live_visitors(lake: Lake) -> KeyedTable:
@@ -40,53 +41,45 @@ def start_visitor_info(
     """Keep each visitor's latest country and address current.
 
     A stored row holds all that the order of events depends on, so it competes with new events on
-    equal terms and the order of arrival does not matter. Only buckets with a winner are rewritten.
+    equal terms and the order of arrival does not matter.
     """
 
     def apply(batch: DataFrame, _: str) -> None:
-        table = live_visitors(lake)
-        with cached(latest_sightings(batch)) as incoming:
-            visitors = incoming.select("visitor_id")
-            stored = lookup(table.read_for_update(visitors), visitors, ["visitor_id"], "left_semi")
-            winners = latest_sightings(stored.unionByName(incoming))
-            table.upsert(lookup(winners, stored, SIGHTING.names, "left_anti"))
+        live_visitors(lake).merge(
+            latest_sightings(batch), lambda stored, new: latest_sightings(stored.unionByName(new))
+        )
 
     return start(for_each_batch(events, apply), lake, "visitor_info", every)
 
 
 def read_sessions(lake: Lake) -> DataFrame:
     """Read the visits that the stream has built, including those that may still go on."""
-    return _sessions(lake).read().where(~F.col("absorbed")).drop("absorbed", "end_day")
+    return _sessions(lake).read().drop("absorbed", "end_day")
 
 
 def start_sessions(lake: Lake, events: DataFrame, every: timedelta | None = None) -> StreamingQuery:
     """Build visits from events in any order, merging two visits when a late event connects them.
 
-    Visits are filed under the day they end on. An event can only touch visits that end no earlier
-    than one pause before it, so a timely batch reads just the latest days. Row counts add up and
-    would double in a replay, so the table remembers the batches that it holds.
+    Visits are filed under the day they end on, except the few that last over a day, which share a
+    folder. So however late an event is, only that folder and the days around it are searched.
     """
-    table = _sessions(lake)
 
     def apply(batch: DataFrame, batch_id: str) -> None:
-        if table.has_applied(batch_id):
-            return
-        with cached(_spans(batch)) as spans:
-            earliest = F.unix_micros(F.min("session_start"))
-            horizon = F.timestamp_micros(earliest - micros(SESSION_GAP))
-            first_day = spans.agg(utc_date(horizon)).first()[0]
-            if first_day is None:
-                return
-            recent = table.read(day for day in table.partitions() if day >= first_day)
-            visitors = spans.select("visitor_id").distinct()
-            stored = lookup(recent.where(~F.col("absorbed")), visitors, ["visitor_id"], "left_semi")
-            table.upsert(_merge(stored, spans), ["visitor_id", "session_end"], batch_id)
+        _sessions(lake).merge(_spans(batch), _merge, batch_id, reach=_within_reach)
 
     return start(for_each_batch(events, apply), lake, "sessions", every)
 
 
-def _sessions(lake: Lake) -> PartitionedTable:
-    return lake.daily_table("live_sessions", _SESSION, "end_day")
+def _sessions(lake: Lake) -> KeyedTable:
+    return lake.keyed_by_day("live_sessions", _SESSION, *_SESSION_KEY, removed="absorbed")
+
+
+def _within_reach(spans: DataFrame) -> DataFrame:
+    """List the visitors and folders of all stored visits that the spans could touch."""
+    first = utc_date(shifted("session_start", -SESSION_GAP))
+    last = utc_date(shifted("session_end", SESSION_GAP + DAY))
+    folders = F.array_append(F.sequence(first, last), F.lit(_LONG_VISITS))
+    return spans.select("visitor_id", F.explode(folders).alias("end_day"))
 
 
 def _spans(events: DataFrame) -> DataFrame:
@@ -105,30 +98,24 @@ def _spans(events: DataFrame) -> DataFrame:
 
 
 def _merge(stored: DataFrame, spans: DataFrame) -> DataFrame:
-    """Give the rows to upsert: visits that contain a new span, and the stored ones they absorb.
-
-    An absorbed visit is marked rather than left out, because its day could otherwise end up without
-    rows, and a partition can only be replaced by writing to it.
-    """
+    """Join stored visits and new spans, and mark as absorbed the stored ones whose key is gone."""
     pieces = stored.unionByName(spans, allowMissingColumns=True)
-    is_stored = known("end_day")
-    visit = Window.partitionBy("visitor_id", "session_no")
-    # The piece that ends last becomes the visit. On a tie that is the stored one, whose key it has.
-    place = F.row_number().over(visit.orderBy(F.desc("session_end"), is_stored.desc()))
-    return (
+    is_long = micros_between("session_start", "session_end") > micros(DAY)
+    visits = (
         number_sessions(pieces, ["visitor_id"], "session_start", "session_end", SESSION_GAP)
-        .withColumns(
-            {
-                "changed": F.bool_or(~is_stored).over(visit),
-                "absorbed": place > 1,
-                "session_start": F.min("session_start").over(visit),
-                "event_rows": F.sum("event_rows").over(visit),
-                "played": F.bool_or("played").over(visit),
-            }
+        .groupBy("visitor_id", "session_no")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("event_rows").alias("event_rows"),
+            F.bool_or("played").alias("played"),
+            F.lit(False).alias("absorbed"),
         )
-        .where(F.col("changed") & (is_stored | ~F.col("absorbed")))
-        .withColumn("end_day", utc_date("session_end"))
+        .withColumn("end_day", F.when(is_long, _LONG_VISITS).otherwise(utc_date("session_end")))
+        .drop("session_no")
     )
+    gone = lookup(stored, visits.select(*_SESSION_KEY), _SESSION_KEY, "left_anti")
+    return visits.unionByName(gone.withColumn("absorbed", F.lit(True)))
 
 
 def stream_visitor_latest_info(spark: SparkSession, snapshot_dir: str) -> DataFrame:

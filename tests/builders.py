@@ -110,5 +110,9 @@ def data_files(location: str) -> set[Path]:
     return {path for path in root.rglob("part-*") if "_staging" not in path.parts}
 
 
+def rows_in(parquet_files: Iterable[Path]) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in parquet_files)
+
+
 def _arrow(rows: Iterable[dict], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))

@@ -1,11 +1,17 @@
 """Event jobs: reruns, stops, and what they leave alone. Broken input is made up for the tests."""
 
+import json
+
 import pytest
 
 from playtally.jobs import daily, history, maintenance
+from playtally.jobs.consolidation import consolidate_events
 from playtally.plans.marts import MEDIA_DAILY_VIEW
 from playtally.sources.catalog import EVENTS_TABLE, Catalog
+from playtally.sources.landing import read_event_pages, read_raw_lines
 from playtally.sources.tables import PartitionedTable
+from playtally.streaming.ingestion import start_event_curation, start_page_landing
+from playtally.streaming.runner import wait_for
 from tests.builders import (
     api_event,
     at,
@@ -100,8 +106,11 @@ def test_a_daily_load_replaces_only_a_day_that_has_events(spark, lake, daily_pag
     old_events = [event("old", when=at(days=number)) for number in range(4)]
     lake.events.replace(frame(spark, old_events * 3))
     lake.catalog.register_all_days()
-    for number in (0, 0, 2, 3, 8):
+    for number in (0, 0, 2):
         daily.load_day(lake, daily_pages, day(number))
+    for number in (3, 8):
+        with pytest.raises(daily.IncompleteDay):
+            daily.load_day(lake, daily_pages, day(number))
     assert visible_rows(lake) == {day(0): 2, day(1): 3, day(2): 3, day(3): 3}
     assert lake.raw_events.partitions() == [day(0)]
     assert lake.raw_events.read().count() == 3
@@ -183,10 +192,79 @@ def test_quarantine_gives_the_first_reason_and_balances(spark, lake):
     reasons = {
         " \t": "blank",
         "[]": "malformed",
+        raw_line() + '],"x":[1': "malformed",
         raw_line(None, time=None): "no_media_id",
         raw_line(time=None): "no_timestamp",
         raw_line(time=""): "bad_timestamp",
     }
     land_lines(lake, day(0), *reasons, raw_line())
     assert_same_rows(maintenance.quarantine_lines(lake).select("line", "reason"), reasons.items())
-    assert_same_rows(spark.read.parquet(lake.report_path("raw_line_balance")), [(day(0), 6, 1, 5)])
+    assert_same_rows(spark.read.parquet(lake.report_path("raw_line_balance")), [(day(0), 7, 1, 6)])
+
+
+def test_a_backfill_that_fails_while_writing_leaves_the_old_table(spark, lake, monkeypatch):
+    lake.events.replace(frame(spark, [event(when=at(days=5))]))
+    lake.catalog.register_all_days()
+    land_lines(lake, day(0), raw_line())
+    monkeypatch.setattr(history, "deduplicate", lambda new: new.where("raise_error(media_id) > 0"))
+    with pytest.raises(Exception, match="m1"):
+        history.backfill_events(lake)
+    assert visible_rows(lake) == {day(5): 1}
+
+
+@pytest.mark.parametrize("first_job", [history.backfill_events, maintenance.merge_late_events])
+def test_instants_beyond_the_years_1_to_9999_are_stored_once_and_visible(lake, first_job):
+    times = ["0001-01-01T00:00:00+01:00", "9999-12-31T23:59:59-05:00", "2024-03-04T12:00:00Z"]
+    land_lines(lake, day(0), *(raw_line(time=time) for time in times))
+    for job in (first_job, maintenance.merge_late_events, maintenance.compact_events):
+        job(lake)
+        assert lake.catalog.registered_days() == ["0000-12-31", day(0), "+10000-01-01"]
+        assert lake.catalog.table(EVENTS_TABLE).count() == lake.read_events().count() == 3
+
+
+def test_all_writers_of_one_lake_lose_and_double_no_event(spark, lake, tmp_path):
+    nightly, live = tmp_path / "nightly", tmp_path / "live"
+
+    def land(folder, run, media, body):
+        text = body if isinstance(body, str) else json.dumps(body)
+        write_text(folder / f"start_date={day(1)}/run_id={run}/media_id={media}/1.json", text)
+
+    def visitors():
+        return sorted(row.visitor_id for row in lake.catalog.table(EVENTS_TABLE).collect())
+
+    before_midnight = api_event("early", time="2024-03-04T23:50:00Z")
+    land(nightly, 1, "m1", [before_midnight])
+    land(nightly, 2, "m2", "[{")
+    daily.load_day(lake, str(nightly), day(1))
+    daily.catch_up(lake, str(nightly))
+    land(nightly, 3, "m2", [api_event("refetched", time="2024-03-04T23:55:00Z")])
+    assert_same_rows(daily.catch_up(lake, str(nightly)), [(day(1), "loaded", 1, 2, 2)])
+
+    land(live, 4, "m1", [before_midnight, api_event("streamed")])
+    wait_for(*start_page_landing(lake, read_event_pages(spark, str(live), stream=True)))
+    landed = read_raw_lines(spark, lake.landed_events_path, stream=True)
+    wait_for(start_event_curation(lake, landed))
+    assert visitors() == ["early", "refetched", "streamed"]
+    for job in (maintenance.merge_late_events, history.backfill_events):
+        job(lake)
+        assert visitors() == ["early", "refetched", "streamed"]
+    assert lake.catalog.registered_days() == [day(0)]
+
+
+def test_consolidation_can_be_repeated_and_keeps_what_it_sets_aside(spark, lake, tmp_path):
+    lake.events.replace(frame(spark, [event(progress=None, event_date=day(6)), event(when=None)]))
+    lake.catalog.register_all_days()
+    land_lines(lake, day(0), raw_line(progress=0), "{cut")
+    failed_run = [page([api_event("v2"), api_event(time="soon")]), page("[{", number=2)]
+    pages = write_table(tmp_path, "event_pages", failed_run)
+    traced = ["visitor_id", "watched_percent", "country", "in_stored", "in_pages", "in_raw"]
+    assert_same_rows(
+        consolidate_events(lake, pages).select(*traced),
+        [("v1", 0.0, None, True, False, True), ("v2", 0.5, None, False, True, False)],
+    )
+
+    write_table(tmp_path, "event_pages", [page([api_event("v2"), api_event("v3")], 2)], "refetch")
+    consolidate_events(lake, pages)
+    assert lake.catalog.registered_days() == [day(0)] and visible_rows(lake) == {day(0): 3}
+    for name in ("pages", "lines", "page_events", "stored_events"):
+        assert spark.read.parquet(lake.quarantine_path(f"consolidation/{name}")).count() == 1

@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from playtally import schemas
 from playtally.sources import landing
 from tests.builders import MONDAY, api_event, day, frame, raw_line, video, write_text
@@ -57,3 +59,15 @@ def test_the_media_store_reads_multi_line_documents_under_its_own_records(spark,
         lake.raw_media.read().select("media_id", "name"),
         [("007", "Filed"), ("m2", "Intro"), ("m3", "Intro")],
     )
+
+
+def test_only_the_requested_days_pages_are_listed(spark, tmp_path):
+    for folder in [*(f"start_date={day(number)}" for number in range(20)), "run_id=9"]:
+        write_text(tmp_path / folder / "media_id=m1/1.json", "[]")
+    assert landing.requested_days(spark, str(tmp_path)) == [day(number) for number in range(20)]
+    for wanted in (day(3), None):
+        pages = landing.read_event_pages(spark, str(tmp_path), [wanted, day(99)])
+        assert len(pages.inputFiles()) == 1 and pages.first().start_date == wanted
+    assert landing.read_event_pages(spark, str(tmp_path), [day(99)]).isEmpty()
+    with pytest.raises(FileNotFoundError):
+        landing.read_event_pages(spark, str(tmp_path / "mistyped"), [day(3)])

@@ -16,7 +16,19 @@ from playtally.sources.tables import PartitionedTable
 from playtally.sqltext import duckdb_sql
 from playtally.streaming import engagement, ingestion, media, visitors
 from playtally.streaming.runner import wait_for
-from tests.builders import at, data_files, day, event, local_path, raw_line, write_table, write_text
+from tests.builders import (
+    at,
+    data_files,
+    day,
+    document,
+    event,
+    local_path,
+    raw_line,
+    rows_in,
+    video,
+    write_table,
+    write_text,
+)
 from tests.comparing import assert_same_rows, connect
 from tests.failing import stopping_at
 
@@ -52,7 +64,7 @@ STREAMS = {
     "stream_channel_activity_windows": Stream(
         "player_events",
         engagement.start_channel_windows,
-        lambda lake: engagement.channel_windows(lake).read().drop("day"),
+        engagement.read_channel_windows,
         ("media_records",),
     ),
     "stream_load_to_play": Stream(
@@ -106,11 +118,42 @@ def test_shuffled_batches_with_a_stop_and_a_replay(spark, lake, awkward, tmp_pat
     assert_same_rows(result, expected.fetchall())
 
 
-def test_a_stateful_stream_writes_one_file_per_small_day(spark, lake, awkward):
+def test_a_stream_writes_one_file_per_small_day(spark, lake, awkward):
     tables = Snapshot(spark, str(awkward))
     wait_for(engagement.start_channel_windows(lake, tables.stream("player_events"), tables.media))
-    windows = engagement.channel_windows(lake)
-    assert len(data_files(windows.path)) == len(windows.partitions())
+    written = data_files(lake.derived_path("channel_windows"))
+    assert len(written) == len({path.parent for path in written}) > 1
+
+
+@pytest.mark.parametrize("name", list(STREAMS)[2:])
+def test_a_small_batch_writes_few_rows_and_rewrites_none(spark, lake, tmp_path, name):
+    stream, tables = STREAMS[name], Snapshot(spark, str(tmp_path))
+    for table in stream.fixed_tables:
+        write_table(tmp_path, table, [video(f"m{n}", channel=f"c{n}") for n in range(3000)])
+
+    def deliver(count, minute):
+        if stream.source == "media_documents":
+            rows = [document(3000 * minute + n, {}, f"m{n}") for n in range(count)]
+        else:
+            when = at(hours=12, minutes=minute)
+            rows = [event(f"m{n}", f"v{n}", progress=minute, when=when) for n in range(count)]
+        write_table(tmp_path, stream.source, rows, str(minute))
+        fixed = map(tables.read, stream.fixed_tables)
+        wait_for(stream.start(lake, tables.stream(stream.source), *fixed))
+        return data_files(lake.derived_path(""))
+
+    before, after = deliver(3000, minute=0), deliver(10, minute=1)
+    assert before <= after and 10 <= rows_in(after - before) <= 40
+
+
+def test_a_late_event_finds_a_visit_that_went_on_for_days(spark, lake, tmp_path):
+    crawl = [event(progress=0, when=at(minutes=30 * step)) for step in range(48 * 5)]
+    for part, events in enumerate([crawl[-10:], crawl[:-10], [event(when=at(minutes=-30))]]):
+        write_table(tmp_path, "player_events", events, str(part))
+        stream = Snapshot(spark, str(tmp_path)).stream("player_events")
+        wait_for(visitors.start_sessions(lake, stream))
+    visit = ("v1", at(minutes=-30), at(days=5, minutes=-30), 241, True)
+    assert_same_rows(visitors.read_sessions(lake), [visit])
 
 
 def test_a_late_event_joins_two_visits_across_midnight(spark, lake, tmp_path):

@@ -8,11 +8,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from playtally import schemas, session
+from playtally import session
 from playtally.operators.reuse import materialize
+from playtally.sources import files
 from playtally.sources.lake import Lake
-from playtally.sources.tables import KeyedTable, PartitionedTable
-from tests.builders import at, data_files, day, event, frame, local_path, video, write_text
+from playtally.sources.tables import PartitionedTable
+from tests.builders import at, data_files, day, event, frame, local_path, write_text
 from tests.comparing import assert_same_rows
 from tests.failing import stopping_at
 
@@ -52,12 +53,11 @@ def test_a_rewrite_stopped_in_the_middle_of_its_swap_is_finished_once(spark, lak
     table = lake.events
     table.replace(two_days)
     with stopping_at(PartitionedTable, "_publish"):
-        table.rewrite(table.read().withColumn("country", F.lit("FR")), "change-1")
+        table.rewrite(table.read().withColumn("country", F.lit("FR")))
     # The worst moment: an old folder is gone and the new one is not there yet.
     shutil.rmtree(local_path(table.folder(day(0))))
 
-    assert table.has_applied("change-1") and not table.has_applied("change-2")
-    assert_same_rows(table.read(), two_days.withColumn("country", F.lit("FR")))
+    assert_same_rows(table.read_for_update(), two_days.withColumn("country", F.lit("FR")))
     table.append(frame(spark, [event()]))
     assert table.read_for_update().count() == 11
 
@@ -66,22 +66,15 @@ def test_a_rewrite_that_fails_while_staging_changes_nothing(lake, two_days):
     lake.events.replace(two_days)
     with pytest.raises(Exception, match="broken row"):
         broken = lake.events.read().where(F.raise_error("broken row").isNull())
-        lake.events.rewrite(broken, "change")
-    assert not lake.events.has_applied("change")
+        lake.events.rewrite(broken)
     assert_same_rows(lake.events.read_for_update(), two_days)
 
 
-def test_an_upsert_rewrites_only_its_buckets_and_clears_its_staging(spark, lake):
-    table = lake.keyed_table("videos", schemas.RAW_MEDIA, "media_id")
-    table.upsert(frame(spark, [video(f"m{number}") for number in range(99)], schemas.RAW_MEDIA))
-    before = data_files(table.path)
-    table.upsert(frame(spark, [video("m5", name="Outro")], schemas.RAW_MEDIA))
-    assert len(before - data_files(table.path)) == 1
-    assert_same_rows(table.read().groupBy("name").count(), [("Intro", 98), ("Outro", 1)])
-    assert not list(local_path(table.path).glob("_staging/*"))
-
-    with pytest.raises(ValueError, match="is split by"):
-        KeyedTable(spark, table.path, schemas.RAW_MEDIA, "media_id", buckets=3).read()
+def test_a_table_that_is_replaced_from_itself_survives_a_stop_between_the_moves(lake, two_days):
+    lake.events.replace(two_days)
+    with stopping_at(files, "move", after=True):
+        lake.events.replace(lake.events.read([day(1)]))
+    assert_same_rows(lake.events.read_for_update(), two_days.where(F.col("event_date") == day(1)))
 
 
 def test_only_the_runs_own_scratch_is_released(spark, two_days, tmp_path, monkeypatch):

@@ -87,7 +87,7 @@ def test_nothing_of_an_earlier_media_table_survives(spark, lake):
 def test_a_stopped_night_reports_nothing_and_is_run_again(lake, media_inputs, tmp_path):
     pages = [page([api_event()], 1, name) for name in ("newer", "tied", "unknown")]
     inputs = (write_table(tmp_path, "event_pages", pages), *media_inputs, day(0))
-    with stopping_at(PartitionedTable, "_publish"):
+    with stopping_at(PartitionedTable, "append"):
         nightly.run_night(lake, *inputs)
     assert not local_path(lake.report_path("nights")).exists()
     assert_same_rows(
