@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from playtally.registry import named_queries
 from playtally.sources.snapshot import TABLES
@@ -22,8 +23,21 @@ def empty(tmp_path_factory):
     return folder
 
 
+@pytest.fixture
+def explained_writes(monkeypatch):
+    """Have every write print its plan, also those of jobs, micro-batches and iterations."""
+
+    def explaining(write):
+        return lambda writer, *where, **how: writer._df.explain() or write(writer, *where, **how)
+
+    for method in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, method, explaining(getattr(DataFrameWriter, method)))
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_without_python_rows_or_cross_joins(spark, snapshot, name, capsys):
+def test_matches_sql_without_python_rows_or_cross_joins(
+    spark, snapshot, name, explained_writes, capsys
+):
     result = QUERIES[name](spark, str(snapshot))
     assert_matches_sql(result, name, snapshot)
     result.explain()
