@@ -1,8 +1,8 @@
 """Finding credentials in texts, also under nested encodings.
 
 A worklist starts with the text itself. Each layer taken from it is scanned, and whatever can be
-decoded from it (URL escapes, Unicode escapes, base64, compression) joins the list, until nothing new
-appears. Findings are mapped back to the text's own code points. Rows are never shuffled.
+decoded from it (URL escapes, Unicode escapes, base64, compression) joins the list, until nothing
+new appears. Findings are mapped back to the text's own code points. Rows are never shuffled.
 """
 
 import re
@@ -20,9 +20,11 @@ from playtally.llm.decoding import Layer
 MASK = "[REDACTED]"
 
 # A value assigned to a telling name, a cloud access key, and a long run of hexadecimal digits.
+# The secret is what the group holds.
 PATTERNS = {
     "assign": re.compile(
-        r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "(?:password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         re.ASCII | re.IGNORECASE,
     ),
     "access": re.compile(r"(AKIA[A-Z0-9]{16,})"),
@@ -36,26 +38,18 @@ _SHORTEST_VALUE = 6
 _NAME_HINTS = (b"passw", b"secret", b"token", b"apikey", b"api_key")
 _BUDGET_PER_CHARACTER, _BUDGET_PER_TEXT = 64, 2**24
 
-_FINDINGS = (
-    "array<struct<kind: string, start: long, end: long, value_start: long, "
-    "encodings: array<string>>>"
-)
+_FINDINGS = "array<struct<kind: string, start: long, end: long, encodings: array<string>>>"
 _FINDING = pa.struct(
-    {
-        "kind": pa.string(),
-        **dict.fromkeys(["start", "end", "value_start"], pa.int64()),
-        "encodings": pa.list_(pa.string()),
-    }
+    dict(kind=pa.string(), start=pa.int64(), end=pa.int64(), encodings=pa.list_(pa.string()))
 )
 
 
 class Finding(NamedTuple):
-    """A match from ``start`` up to ``end``, whose secret part begins at ``value_start``."""
+    """A secret from ``start`` up to ``end``, and the ``encodings`` around it, outermost first."""
 
     kind: str
     start: int
     end: int
-    value_start: int
     encodings: tuple[str, ...]
 
 
@@ -79,7 +73,7 @@ def scan(text: str) -> list[Finding]:
             if (origin, inner.text) in seen:
                 continue
             if len(inner.text) > budget:
-                findings.append(Finding(OPAQUE, *origin, origin[0], inner.encodings))
+                findings.append(Finding(OPAQUE, *origin, inner.encodings))
                 budget //= 2
                 continue
             budget -= len(inner.text)
@@ -93,7 +87,7 @@ def scan(text: str) -> list[Finding]:
 def redact(text: str, mask: str = MASK) -> str:
     """Put ``mask`` in the place of each secret; overlapping secrets share one."""
     parts, done = [], 0
-    for start, end in sorted((finding.value_start, finding.end) for finding in scan(text)):
+    for _, start, end, _ in scan(text):
         if start > done or not parts:
             parts += [text[done:start], mask]
         done = max(done, end)
@@ -126,10 +120,9 @@ def _without_echoes(findings: list[Finding]) -> list[Finding]:
     """Drop each decoded finding that a wider one of its kind covers, as another route to it."""
     reached, echoes = {}, set()
     for finding in sorted(findings, key=lambda finding: (finding.start, -finding.end)):
-        value_start, end = reached.get(finding.kind, (0, 0))
-        if finding.end > end:
-            reached[finding.kind] = finding.value_start, finding.end
-        elif finding.encodings and finding.value_start >= value_start:
+        if finding.end > reached.get(finding.kind, 0):
+            reached[finding.kind] = finding.end
+        elif finding.encodings:
             echoes.add(finding)
     return [finding for finding in findings if finding not in echoes]
 
@@ -146,5 +139,4 @@ def _matches(layer: Layer) -> Iterator[Finding]:
             continue
         for match in pattern.finditer(layer.text):
             if len(match[1]) >= _SHORTEST_VALUE:
-                value_start = layer.locate(*match.span(1))[0]
-                yield Finding(kind, *layer.locate(*match.span()), value_start, layer.encodings)
+                yield Finding(kind, *layer.locate(*match.span(1)), layer.encodings)

@@ -49,13 +49,13 @@ def test_any_three_layers_are_undone_and_mapped_back(outermost):
         text = f"é\U0001f600 {hidden} after"
         found = [finding for finding in scan(text) if finding.kind == "assign"]
         assert len(found) == 1 and found[0].encodings, (inner, middle)
-        assert 3 <= found[0].start <= found[0].value_start < found[0].end == 3 + len(hidden)
+        assert 3 <= found[0].start < found[0].end == 3 + len(hidden)
         assert not scan(redact(text))
 
 
 def test_spans_cover_just_the_characters_that_spell_the_secret():
     text = f"see /x?q=a%20b&{quote(SECRET)}&y=1"
-    assert [text[one.start : one.end] for one in scan(text)] == [quote(SECRET)]
+    assert [text[one.start : one.end] for one in scan(text)] == ["madeUp-123"]
     assert redact(text) == f"see /x?q=a%20b&password%3D{MASK}&y=1"
     glued = "path/" + base64.b64encode(f"12345 {ACCESS_KEY} and more".encode()).decode()
     assert [one[:3] for one in scan(glued)] == [("access", 5 + 8, 5 + 35)]
@@ -63,7 +63,7 @@ def test_spans_cover_just_the_characters_that_spell_the_secret():
 
 def test_depth_has_no_limit():
     found = scan("token%" + "25" * 1500 + "3DmadeUp1")
-    assert [(one.kind, one.encodings) for one in found] == [("assign", ("url",) * 1501), ("hex", ())]
+    assert {one.kind: one.encodings for one in found} == {"assign": ("url",) * 1501, "hex": ()}
 
 
 def test_a_layer_that_decodes_to_itself_ends_the_search(monkeypatch):
@@ -94,7 +94,7 @@ FRAGMENTS = ["Token", "api_key", "APIKEY", "ſecret", "toKen", "=", ": ", '"', "
 def test_plain_findings_are_the_long_enough_matches(text):
     names = "password|passwd|secret|token|api_?key"
     assign = rf"""(?ai)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    expected = [("assign", *m.span()) for m in re.finditer(assign, text) if len(m[2]) >= 6]
+    expected = [("assign", *m.span(2)) for m in re.finditer(assign, text) if len(m[2]) >= 6]
     for kind, pattern, least in [("access", "AKIA[A-Z0-9]+", 20), ("hex", "[0-9a-f]+", 24)]:
         expected += [(kind, *m.span()) for m in re.finditer(pattern, text) if len(m[0]) >= least]
     found = [one[:3] for one in scan(text) if not one.encodings]
