@@ -28,7 +28,7 @@ POOL_TEXT_BYTES = 2**21
 _CUTS = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
-    "cost double, ids array<int>"
+    "cost double"
 )
 
 
@@ -96,12 +96,13 @@ def pack(
     end_id: int,
     packer: Packer = Packer(),
     pool_text_bytes: int = POOL_TEXT_BYTES,
+    as_bytes: bool = False,
 ) -> DataFrame:
     """Encode whole texts with the ``vocabulary`` file, and pack every id into exactly one piece.
 
     Returns per piece: ``doc_id``, ``start`` in the document, ``length``, ``doc_tokens``,
-    ``sequence_id``, ``offset`` in the sequence, ``cost`` and ``ids``. Sequence ids are unique but
-    not consecutive.
+    ``sequence_id``, ``offset`` in the sequence, ``cost``, and ``ids`` as a list or ``as_bytes`` of
+    32 bits each. Sequence ids are unique but not consecutive.
 
     A document longer than a sequence is first cut at every multiple of the capacity. Pieces are
     then dealt by hash into pools of bounded size, which are packed independently, so no source or
@@ -114,7 +115,8 @@ def pack(
     cuts = tasks.map_batches(corpus.texts, partial(_cut, shared, end_id, packer.capacity), _CUTS)
     pool = F.pmod(F.xxhash64("doc_id", "start"), F.lit(corpus.parts_of(pool_text_bytes)))
     pooled = cuts.withColumn("pool", pool)
-    return tasks.map_groups(pooled, ["pool"], partial(_pack_pool, packer), _PIECES)
+    schema = f"{_PIECES}, ids {tasks.id_column_type(as_bytes)}"
+    return tasks.map_groups(pooled, ["pool"], partial(_pack_pool, packer, as_bytes), schema)
 
 
 def sequences(pieces: DataFrame, pad_id: int, capacity: int = Packer.capacity) -> DataFrame:
@@ -157,13 +159,13 @@ def _cut(
         )
 
 
-def _pack_pool(packer: Packer, pool: pa.Table) -> pa.Table:
+def _pack_pool(packer: Packer, as_bytes: bool, pool: pa.Table) -> pa.Table:
     pool = pool.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
     lengths = pool["length"].to_numpy()
     piece, skipped, length, sequence, offset = np.array(packer.assign(lengths.tolist())).T
     id_bytes = pc.binary_length(pool["ids"][0]).as_py() // lengths[0]
     ids = np.frombuffer(b"".join(pool["ids"].to_pylist()), f"<u{id_bytes}")
-    ids = ids[ranges(bounds_of(lengths)[piece] + skipped, length)].astype(np.int32)
+    ids = ids[ranges(bounds_of(lengths)[piece] + skipped, length)]
     return pa.table(
         {
             "doc_id": pool["doc_id"].take(piece),
@@ -173,6 +175,6 @@ def _pack_pool(packer: Packer, pool: pa.Table) -> pa.Table:
             "sequence_id": (pool["pool"][0].as_py() << 32) + sequence,
             "offset": offset,
             "cost": packer.cost(length.astype(np.float64)),
-            "ids": pa.ListArray.from_arrays(bounds_of(length), ids),
+            "ids": tasks.id_column(ids, bounds_of(length), as_bytes),
         }
     )

@@ -5,14 +5,10 @@ and ``embeddings``. Where an operator returns texts, spans or ids, its query ret
 them, so that two runs can be compared cheaply.
 """
 
-import zlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.llm import decontamination, packing, secret_scan, simhash, substrings, tasks
+from playtally.llm import decontamination, packing, secret_scan, simhash, substrings
 from playtally.llm.neighbours import ProjectionIndex
 from playtally.llm.quality import QualityModel, score_quality
 from playtally.llm.token_store import TokenStore
@@ -56,23 +52,24 @@ def stored_token_ids(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     documents = read_table(spark, snapshot_dir, "documents")
     folder = scratch_folder(spark, "tokens").path
     store = TokenStore.write(documents, folder, vocabulary_path(STORE_VOCABULARY), STORE_END_ID)
-    return store.fetch(store.keys(spark)).select(
+    return store.fetch(store.keys(spark), as_bytes=True).select(
         "doc_id",
         "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _checksum(spark, "ids").alias("ids_crc32"),
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 
 def packed_pieces(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens, and tell where each piece lies."""
     documents = read_table(spark, snapshot_dir, "documents")
-    pieces = packing.pack(documents, vocabulary_path(PACKING_VOCABULARY), PACKING_END_ID)
+    vocabulary = vocabulary_path(PACKING_VOCABULARY)
+    pieces = packing.pack(documents, vocabulary, PACKING_END_ID, as_bytes=True)
     return pieces.select(
         "doc_id",
         "start",
         "length",
-        _checksum(spark, "ids").alias("ids_crc32"),
+        F.crc32("ids").alias("ids_crc32"),
         "doc_tokens",
         "sequence_id",
         "offset",
@@ -149,15 +146,3 @@ def repeated_passages(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     cleaned = substrings.remove_repeats(read_table(spark, snapshot_dir, "documents"), window=20)
     kept = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
-
-
-def _checksum(spark: SparkSession, column: str) -> Column:
-    """The CRC-32 of an array of ids, each as a little-endian unsigned 32-bit integer."""
-    tasks.ship_package(spark)
-
-    def crc32(lists: pa.Array) -> pa.Array:
-        ids = lists.values.to_numpy().astype("<u4")
-        spans = pairwise(lists.offsets.to_numpy().tolist())
-        return pa.array([zlib.crc32(ids[start:end]) for start, end in spans], pa.int64())
-
-    return F.arrow_udf(crc32, "long")(column)

@@ -108,6 +108,17 @@ def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def id_column(ids: np.ndarray, bounds: np.ndarray, as_bytes: bool) -> pa.Array:
+    """Make one value of each run of ids: a list, or the bytes of little-endian 32-bit integers."""
+    ids = ids.astype("<i4")
+    return binary_column(ids, bounds) if as_bytes else pa.ListArray.from_arrays(bounds, ids)
+
+
+def id_column_type(as_bytes: bool) -> str:
+    """Give the SQL type of an ``id_column``."""
+    return "binary" if as_bytes else "array<int>"
+
+
 def create_file(folder: str, name: str) -> pa.NativeFile:
     """Open a new file for writing, in a folder on any storage that Arrow can reach."""
     file_system, path = _locate(folder)

@@ -132,11 +132,12 @@ class TokenStore:
             return None
         return self._read(int(entries["shard"][0]), entries["offset"], entries["length"])
 
-    def fetch(self, keys: DataFrame) -> DataFrame:
+    def fetch(self, keys: DataFrame, as_bytes: bool = False) -> DataFrame:
         """Look up each row's ``doc_id`` in the index, and read its ids from the shard.
 
-        Returns ``doc_id``, ``start`` (the ids of all documents before it) and ``ids``. A null or
-        unknown key gives no row, and a repeated one gives one. Only keys and offsets are shuffled.
+        Returns ``doc_id``, ``start`` (the ids of all documents before it) and ``ids``, as a list
+        or ``as_bytes`` of 32 bits each. A null or unknown key gives no row, and a repeated one
+        gives one. Only keys and offsets are shuffled.
         """
         wanted = keys.select(F.col("doc_id").cast("long")).dropna().distinct()
         by_part = _with_parts(wanted, self.part_count).hint("rebalance", "part")
@@ -147,7 +148,8 @@ class TokenStore:
         ordered = places.repartition(readers, "shard", stretch).sortWithinPartitions(
             "shard", "offset"
         )
-        return tasks.map_batches(ordered, self._load, "doc_id long, start long, ids array<int>")
+        schema = f"doc_id long, start long, ids {tasks.id_column_type(as_bytes)}"
+        return tasks.map_batches(ordered, partial(self._load, as_bytes), schema)
 
     def _entries(self, part: int, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Tell which of one part's fingerprints are stored, and give the entries of those."""
@@ -192,18 +194,18 @@ class TokenStore:
                     }
                 )
 
-    def _load(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _load(self, as_bytes: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             portion = np.cumsum(batch["length"].to_numpy()) // _READ_TOKENS
             for places in _runs(batch, portion + batch["shard"].to_numpy()):
                 shard = places["shard"][0].as_py()
                 offsets, lengths = places["offset"].to_numpy(), places["length"].to_numpy()
-                ids = self._read(shard, offsets, lengths).astype(np.int32)
+                ids = self._read(shard, offsets, lengths)
                 yield pa.record_batch(
                     {
                         "doc_id": places["doc_id"],
                         "start": self.shard_starts[shard] + offsets,
-                        "ids": pa.ListArray.from_arrays(bounds_of(lengths), ids),
+                        "ids": tasks.id_column(ids, bounds_of(lengths), as_bytes),
                     }
                 )
 
