@@ -1,6 +1,8 @@
 """Encoding texts with a ``tokenizers`` vocabulary, asking it only once about each frequent word."""
 
 import os
+import re
+from array import array
 from functools import lru_cache
 from pathlib import Path
 
@@ -13,10 +15,10 @@ from tokenizers import Tokenizer
 from playtally.llm.arrays import bounds_of, ranges
 from playtally.llm.tasks import binary_column
 
-ENCODE_BYTES = 2**22
-REMEMBERED_WORDS = 600_000
+ENCODE_BYTES = 2**21
+REMEMBERED_WORDS = 340_000
 
-_LIBRARY_BATCH = 2048
+_END_OF_LATIN = 0x250
 _PROBE = "It's 3.5, or  so.\n\n Éá ΟΔΟΣ, don't... a,b\t c  d 'll e.g. x\r\n y \n"
 
 _BYTES = np.arange(256)
@@ -58,13 +60,17 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self.id_type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 2**16 else "<u4")
+        self._model = self._tokenizer.model
+        self._spelling = _spelling(self._tokenizer)
+        self._plain_word = re.compile(f" ?[a{''.join(map(chr, self._spelling)).strip()}]+")
         self._known: dict[bytes, bytes] = {}
         self._misses = 0
         specials = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = " ".join([_PROBE, *specials, _PROBE])
         self.cuts_words = True
-        in_pieces = self.encode(pa.array([probe]), 0)[0][:-1].tobytes()
-        self.cuts_words = [in_pieces] == self._ask([probe.encode()])
+        in_pieces = self.encode(pa.array([probe]), 0)[0][:-1].tolist()
+        if in_pieces != self._tokenizer.encode(probe, add_special_tokens=False).ids:
+            self.cuts_words, self._known = False, {}
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Give the ids of texts, each followed by ``end_id``, and the offsets between the texts."""
@@ -89,24 +95,42 @@ class Encoder:
     def _look_up(self, pieces: list[bytes]) -> list[bytes]:
         answers = list(map(self._known.get, pieces))
         missing = [place for place, answer in enumerate(answers) if answer is None]
-        for place, answer in zip(missing, self._ask([pieces[place] for place in missing])):
-            answers[place] = answer
+        for place in missing:
+            answers[place] = self._ask(pieces[place])
         # Frequent words come early, so the first ones are kept until many misses show a drift.
         self._misses += len(missing)
-        if self._misses > 16 * REMEMBERED_WORDS:
+        if self._misses > 32 * REMEMBERED_WORDS:
             self._known, self._misses = {}, 0
         for place in missing[: REMEMBERED_WORDS - len(self._known)]:
             if len(pieces[place]) <= 40:
                 self._known[pieces[place]] = answers[place]
         return answers
 
-    def _ask(self, pieces: list[bytes]) -> list[bytes]:
-        answers = []
-        for start in range(0, len(pieces), _LIBRARY_BATCH):
-            texts = [piece.decode() for piece in pieces[start : start + _LIBRARY_BATCH]]
-            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                answers.append(np.array(encoding.ids, self.id_type).tobytes())
-        return answers
+    def _ask(self, piece: bytes) -> bytes:
+        """Encode one piece. A plain word goes straight to the model, in the model's spelling."""
+        text = piece.decode()
+        if self.cuts_words and self._plain_word.fullmatch(text):
+            ids = [token.id for token in self._model.tokenize(text.translate(self._spelling))]
+        else:
+            ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return array(self.id_type.char, ids).tobytes()
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """Find how the model is given a leading space, and each Latin letter that stays in its word."""
+
+    def prepared(text: str) -> list[str]:
+        if tokenizer.normalizer is not None:
+            text = tokenizer.normalizer.normalize_str(text)
+        if tokenizer.pre_tokenizer is None:
+            return [text]
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    spelling = {ord(" "): "".join(prepared(" a"))[:-1]}
+    for letter in filter(str.isalpha, map(chr, range(_END_OF_LATIN))):
+        if len(words := prepared(f"a{letter}a")) == 1:
+            spelling[ord(letter)] = words[0][1:-1]
+    return spelling
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:

@@ -16,8 +16,8 @@ from playtally.llm.tokenizing import Encoder, vocabulary_path
 from tests.llm.samples import by_id, frame, keyed, odd_rows, prose
 
 FRAGMENTS = [
-    *("a", "Bc", "'s", "'", "ll", "7", ".", ",", "!", " ", "  ", "\n", "\t", "\r", "é", "́"),
-    *(" ", "\u0085", " ", "　", "Σ", "İ", "漢", "\U0001f600", "<|endoftext|>"),
+    *("a", "Bc", "'s", "'", "ll", "7", ".", ",", "!", " ", "  ", "\n", "\t", "\r", "é", "\u0301"),
+    *("\u00a0", "\u0085", "\u2003", "\u3000", "Σ", "İ", "漢", "\U0001f600", "<|endoftext|>"),
 ]
 
 
@@ -42,6 +42,13 @@ def test_encoding_word_by_word_changes_no_id(name, texts):
     assert found == [ids_of(tokenizer, text, 1) for text in texts]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_every_latin_character_is_encoded_alike_in_any_place_of_a_word(name):
+    encoder, tokenizer = both_encoders(name)
+    text = "".join(f" {c} {c}{c} {c}ab ab{c}. a{c}b\n{c}x" for c in map(chr, range(0x300)))
+    assert encoder.encode(pa.array([text]), 1)[0].tolist() == ids_of(tokenizer, text, 1)
+
+
 def test_a_tokenizer_that_marks_the_start_of_a_text_gets_whole_texts():
     tokenizer = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
     tokenizer.normalizer = normalizers.Prepend("_")
