@@ -4,9 +4,9 @@ A window of words can only repeat if both of its halves do. So all short windows
 and each further level checks only the windows of twice the length whose halves both repeated.
 
 The corpus is stored once, in chunks of consecutive ids. At each level a chunk sends a digest of
-each of its distinct candidates to the bucket that the window hashes to, and gets back two bits:
-whether another chunk has it, and whether an earlier chunk does. No text and no position travels,
-and a passage that is everywhere costs its bucket one digest per chunk.
+each of its distinct candidates to the bucket that the window hashes to, and learns whether another
+chunk has it, and whether an earlier chunk does. No text and no position travels, and a passage that
+is everywhere costs its bucket one digest per chunk.
 """
 
 import math
@@ -16,15 +16,16 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playtally.llm import tasks
 from playtally.llm.arrays import bounds_of, mix, owners, run_sums
 from playtally.llm.corpus import Corpus
 from playtally.llm.words import Words
 from playtally.operators.reuse import materialize, materialize_by
+from playtally.sources.tables import no_rows
 
 CHUNK_BYTES = 2**22
 BUCKET_WINDOWS = 2**19
@@ -36,9 +37,8 @@ _MOST_TABLE_BUCKETS = 100_000
 
 # One row of each chunk also carries its candidates, as one bit per word, and their number.
 _QUESTIONS = "chunk long, bucket long, candidates binary, windows long, digests binary"
-_ANSWERS = (
-    "chunk long, bucket long, candidates binary, windows long, asked long, verdicts binary"
-)
+_ANSWERS = "chunk long, bucket long, candidates binary, windows long, verdicts binary"
+_ONLY_HERE, _FIRST_HERE, _EARLIER = range(3)
 _CLEANED = (
     "doc_id long, text string, n_words long, n_removed long, "
     "removed array<struct<start: long, end: long>>"
@@ -132,7 +132,7 @@ def _levels(
 
     Levels below ``exact_from`` only thin out the candidates, for which 32-bit digests will do.
     """
-    nothing = chunks.sparkSession.createDataFrame([], _ANSWERS).limit(0)
+    nothing = no_rows(chunks.sparkSession, StructType.fromDDL(_ANSWERS))
     level = _Level(0, nothing, max(1, words))
     while level.windows and (length := next(lengths, None)):
         buckets = math.ceil(level.windows / bucket_windows)
@@ -190,19 +190,13 @@ class _Chunk:
         answers = answers.sort_by("bucket")
         packed = np.frombuffer(answers["candidates"].drop_null()[0].as_py(), np.uint8)
         positions = np.flatnonzero(np.unpackbits(packed))
-        asked = answers["asked"].to_pylist()
-        elsewhere, earlier = np.hstack(
-            [
-                np.unpackbits(np.frombuffer(bits, np.uint8), count=2 * count).reshape(2, count)
-                for bits, count in zip(answers["verdicts"].to_pylist(), asked)
-            ]
-        ).astype(bool)
+        verdicts, _ = tasks.binary_values(answers["verdicts"], np.dtype(np.uint8))
         positions, bounds = self.group(length, positions)
         sizes = np.diff(bounds)
         first = np.minimum.reduceat(positions, bounds[:-1])
-        repeated[positions] = np.repeat(elsewhere | (sizes > 1), sizes)
+        repeated[positions] = np.repeat((verdicts != _ONLY_HERE) | (sizes > 1), sizes)
         later[positions] = True
-        later[first] = earlier
+        later[first] = verdicts == _EARLIER
         return repeated, later
 
     def group(self, length: int, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -251,19 +245,15 @@ def _ask(
 def _answer(digest: np.dtype, questions: pa.Table) -> pa.Table:
     """Tell each chunk which of its digests another chunk sent, and which an earlier one did."""
     questions = questions.sort_by("chunk")
-    digests = np.frombuffer(b"".join(questions["digests"].to_pylist()), digest)
+    digests, blocks = tasks.binary_values(questions["digests"], digest)
     order = np.argsort(digests)
     ordered = digests[order]
     bounds = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1], True])
     first = np.minimum.reduceat(order, bounds[:-1])
-    verdicts = np.ones((2, len(digests)), bool)
-    verdicts[0, first] = np.diff(bounds) > 1
-    verdicts[1, first] = False
-
-    asked = pc.binary_length(questions["digests"]).to_numpy().astype(np.int64) // digest.itemsize
-    packed = [np.packbits(part).tobytes() for part in np.hsplit(verdicts, np.cumsum(asked)[:-1])]
-    answers = questions.drop_columns("digests").append_column("asked", pa.array(asked))
-    return answers.append_column("verdicts", pa.array(packed))
+    verdicts = np.full(len(digests), _EARLIER, np.uint8)
+    verdicts[first] = np.where(np.diff(bounds) > 1, _FIRST_HERE, _ONLY_HERE)
+    answers = questions.drop_columns("digests")
+    return answers.append_column("verdicts", tasks.binary_column(verdicts, blocks))
 
 
 def _count_repeats(length: int, documents: pa.Table, answers: pa.Table) -> pa.Table:

@@ -108,6 +108,14 @@ def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def binary_values(column: pa.ChunkedArray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """Undo ``binary_column``: give the numbers in all values, and the bounds between the values."""
+    joined = column.cast(pa.large_binary()).combine_chunks()
+    _, offsets, data = joined.buffers()
+    edges = np.frombuffer(offsets, np.int64, len(joined) + 1, 8 * joined.offset)
+    return np.frombuffer(data[edges[0] : edges[-1]], kind), (edges - edges[0]) // kind.itemsize
+
+
 def id_column(ids: np.ndarray, bounds: np.ndarray, as_bytes: bool) -> pa.Array:
     """Make one value of each run of ids: a list, or the bytes of little-endian 32-bit integers."""
     ids = ids.astype("<i4")
