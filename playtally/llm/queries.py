@@ -78,7 +78,7 @@ def packed_pieces(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Allow or block each page, by the longest rule that fits its URL or else by the words in it."""
+    """Allow or block each page, by the longest rule that fits its URL or else by its words."""
     return judge_urls(read_table(spark, snapshot_dir, "pages"), URL_RULES)
 
 

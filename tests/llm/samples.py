@@ -33,7 +33,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (9006, None),
         (None, "no id at all"),
         (None, None),
-        (-(2**63), "Ünïcödé ΟΔΟΣ 漢字かな \U0001f600 nul\x00byte end"),
+        (-(2**63), "Ünïcödé\u00a0ΟΔΟΣ 漢字かな \U0001f600 nul\x00byte\u2028end"),
         (2**63 - 1, "x" * 30_000),
     ]
 

@@ -10,11 +10,11 @@ import pytest
 from playtally.llm.quality import QualityModel, marginals, score_quality
 from playtally.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity
 from playtally.llm.training import Sample
-from tests.llm.samples import frame, keyed, odd_rows, prose
+from tests.llm.samples import frame, keyed, odd_rows
 
 # Made-up insults, and made-up junk lines.
 INSULTS = ["grobnak", "snarfle", "blurgish"]
-JUNK = ["home | about | shop | cart | login |", "buy buy buy buy buy buy buy", "$$$ ### 4711 %%% !!"]
+JUNK = ["home | about | shop | cart | login |", "buy buy buy buy buy buy", "$$$ ### 4711 %%% !!"]
 
 
 def sentence(draw: random.Random, extra: str = "") -> str:

@@ -69,7 +69,8 @@ def test_odd_rows_are_clean_and_a_very_long_text_is_read_to_its_end(spark):
     rows = [*odd_rows(), (1, f"{prose(2, 150_000)} {ITEM}"), (2, ITEM), (2, ITEM)]
     documents, benchmark = frame(spark, rows), frame(spark, [(1, ITEM)], ITEMS)
     flags = keyed(flag_contaminated(documents, benchmark))
-    assert {i: row.contaminated for i, row in flags.items()} == {i: i in (1, 2) for i in by_id(rows)}
+    assert flags.keys() == by_id(rows).keys()
+    assert {doc_id for doc_id, row in flags.items() if row.contaminated} == {1, 2}
     kept = drop_contaminated(documents, benchmark)
     assert kept.columns == documents.columns and keyed(kept).keys() == by_id(odd_rows()).keys()
 

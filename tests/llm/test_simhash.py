@@ -36,7 +36,8 @@ def wandering_points(seed: int, count: int, bits: int = 64) -> np.ndarray:
 
 
 @pytest.mark.parametrize(
-    "text", ["", " \n", "One", "one\tTWO", "a b c d", "É é x y\x1cz w", "la " * 70_000, prose(1, 99)]
+    "text",
+    ["", " \n", "One", "one\tTWO", "a b c d", "É é x y\x1cz w", "la " * 70_000, prose(1, 99)],
 )
 def test_fingerprints_follow_their_definition(text):
     assert simhash.fingerprint(text) == defined_fingerprint(text)

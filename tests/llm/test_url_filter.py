@@ -12,7 +12,7 @@ from tests.llm.samples import frame
 
 PAGES = "page_id long, url string"
 CASES = [
-    ("https://WWW.Example.NET/en/porn?x#y", "www.example.net", "/en/porn", "example.net/en/", "allow"),
+    ("https://M.Example.NET/en/porn?x#y", "m.example.net", "/en/porn", "example.net/en/", "allow"),
     ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
     ("http://badexample.net/en/", "badexample.net", "/en/", "net/", "block"),
     ("http://a.internet/", "a.internet", "/", None, "allow"),
