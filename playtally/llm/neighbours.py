@@ -2,11 +2,11 @@
 
 The method is SRS (Sun, Wang, Qin, Zhang and Lin, 2014). One more coordinate gives all vectors of a
 shard the same length, so that the largest inner product is the smallest distance. They are
-projected on m Gaussian directions, under which a squared distance is scaled by a chi-square variable
-with m degrees of freedom. A query visits the leaves of a kd-tree over the projections, nearest
-first, and verifies projected neighbours on the original vectors. It stops once a vector better
-than its k-th best would, with the stated confidence, have been projected nearer than all that is
-left. So each true neighbour is found with at least that probability, whatever the data.
+projected on m Gaussian directions, which scale a squared distance by a chi-square variable with m
+degrees of freedom. A kd-tree gives a query its projected neighbours, nearest first, and each is
+verified on the original vectors. The search stops once a vector better than its k-th best would,
+with the stated confidence, have been projected nearer than all that is left. So each true neighbour
+is found with at least that probability, whatever the data.
 
 Vectors are dealt by a hash of their id into shards of bounded size, and queries into blocks, so
 equal vectors crowd no task. Each task searches one shard for one block.
@@ -14,6 +14,7 @@ equal vectors crowd no task. Each task searches one shard for one block.
 
 import io
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,7 +25,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm import tasks
-from playtally.llm.arrays import ranges
 from playtally.operators.ranking import top_per_key
 from playtally.operators.reuse import materialize
 
@@ -32,7 +32,8 @@ SHARD_VALUES = 2**19
 BLOCK_QUERIES = 512
 
 _LEAF_VECTORS = 64
-_PAIRS_AT_ONCE = 1024
+_FIRST_LEAVES = 16
+_LARGEST_PORTION = 2048
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -47,7 +48,7 @@ class ProjectionIndex:
     def build(
         cls,
         vectors: DataFrame,
-        projections: int = 12,
+        projections: int = 16,
         seed: int = 0,
         shard_values: int = SHARD_VALUES,
     ) -> "ProjectionIndex":
@@ -72,7 +73,7 @@ class ProjectionIndex:
         self,
         queries: DataFrame,
         k: int,
-        confidence: float = 0.9,
+        confidence: float = 0.95,
         block_queries: int = BLOCK_QUERIES,
     ) -> DataFrame:
         """Find each query's ``k`` best: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
@@ -183,53 +184,79 @@ def _build_tree(projections: int, seed: int, rows: pa.Table) -> pa.Table:
     return keys.append_column("tree", pa.array([tree.getvalue()]))
 
 
+class _Tree:
+    """One shard: its vectors by ascending id, and the kd-tree's leaves of their projections."""
+
+    def __init__(self, stored: bytes):
+        arrays = np.load(io.BytesIO(stored))
+        self.ids, self.vectors = arrays["ids"], arrays["vectors"].astype(np.float64)
+        self.scaled = (self.vectors / arrays["length"]).astype(np.float32)
+        self.directions = arrays["directions"].astype(np.float32)
+        self.members, self.points = arrays["members"], arrays["points"]
+        self.low, self.high = self.points.min(axis=1), self.points.max(axis=1)
+        # Padding lies infinitely far from every query.
+        self.squares = np.where(self.members < 0, np.inf, _squares(self.points))
+
+    def search(
+        self, query_id: int, query: np.ndarray, k: int, stretch: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Verify projected neighbours until they lie ``stretch`` times as far as the k-th best.
+
+        Whatever single precision cannot tell from the best is scored exactly at the end.
+        """
+        unit = (query / np.hypot.reduce(query, initial=0)).astype(np.float32)
+        rounding = 2 * (len(unit) + 2) * np.finfo(np.float32).eps
+        best, scores, reach = np.zeros(0, int), np.zeros(0, np.float32), np.inf
+        for distances, members in self._nearest_first(unit @ self.directions):
+            near = members[(distances <= reach) & (self.ids[members] != query_id)]
+            best = np.concatenate([best, near])
+            scores = np.concatenate([scores, self.verify(unit, near)])
+            if len(best) >= k:
+                bar = np.partition(scores, -k)[-k] - rounding
+                best, scores = best[scores >= bar], scores[scores >= bar]
+                # Between unit vectors, the squared distance is 2 - 2 * their inner product.
+                reach = stretch * (2 - 2 * bar)
+            if distances[-1] > reach:
+                break
+        # Unlike a matrix product, this rounds equal vectors alike.
+        exact = np.einsum("ij,j->i", self.vectors[best], query)
+        order = np.lexsort((best, -exact))[:k]
+        return self.ids[best[order]], exact[order]
+
+    def verify(self, unit: np.ndarray, members: np.ndarray) -> np.ndarray:
+        """Give a unit query's inner products in all dimensions, relative to the longest vector."""
+        return self.scaled.take(members, axis=0) @ unit
+
+    def _nearest_first(self, spot: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Give growing portions of members by squared distance, opening leaves on demand."""
+        to_leaf = _squares(spot - spot.clip(self.low, self.high))
+        unopened, count, size = np.argsort(to_leaf), _FIRST_LEAVES, _LEAF_VECTORS
+        distances, members = np.zeros(0, np.float32), np.zeros(0, int)
+        while len(unopened):
+            leaves, unopened, count = unopened[:count], unopened[count:], 8 * count
+            products = self.points[leaves].reshape(-1, len(spot)) @ (2 * spot)
+            distances = np.append(distances, self.squares[leaves].ravel() - products + spot @ spot)
+            members = np.append(members, self.members[leaves])
+            horizon = to_leaf[unopened[0]] if len(unopened) else np.finfo(np.float32).max
+            is_next = distances <= horizon
+            order = np.flatnonzero(is_next)[np.argsort(distances[is_next])]
+            while len(order):
+                portion, order, size = order[:size], order[size:], min(4 * size, _LARGEST_PORTION)
+                yield distances[portion], members[portion]
+            distances, members = distances[~is_next], members[~is_next]
+
+
 def _search_tree(k: int, confidence: float, shard: pa.Table, block: pa.Table) -> pa.Table:
-    """Advance all queries of a block together, each through the leaves in its own order."""
     if not len(shard) or not len(block):
         return pa.table({})
-    tree = dict(np.load(io.BytesIO(shard["tree"][0].as_py())))
-    ids, members, points = tree["ids"], tree["members"], tree["points"]
-    vectors = tree["vectors"].astype(np.float64)
+    tree = _Tree(shard["tree"][0].as_py())
+    stretch = chi_square_quantile(confidence, tree.directions.shape[1])
     query_ids, queries = block["vec_id"].to_numpy(), _matrix(block).astype(np.float64)
-    lengths = np.hypot.reduce(queries, axis=1, initial=0)
-    spots = (queries / lengths[:, None] @ tree["directions"]).astype(np.float32)
-
-    boxes = zip(points.min(axis=1), points.max(axis=1))
-    to_leaf = np.column_stack([_squares(spots - spots.clip(low, high)) for low, high in boxes])
-    stretch = chi_square_quantile(confidence, spots.shape[1])
-    best = np.full((len(queries), k), -np.inf)
-    active, found = np.arange(len(queries)), []
-    for next_leaf in np.argsort(to_leaf, axis=1).T:
-        # Between unit vectors, the squared distance is 2 - 2 * their inner product.
-        reach = stretch * (2 - 2 * best[:, 0] / lengths / tree["length"]) + 1e-6
-        active = active[to_leaf[active, next_leaf[active]] <= reach[active]]
-        if not len(active):
-            break
-        leaf = next_leaf[active]
-        near = _squares(points[leaf] - spots[active, None]) <= reach[active, None]
-        near &= (members[leaf] >= 0) & (ids[members[leaf]] != query_ids[active, None])
-        row, column = np.nonzero(near)
-        query, vector = active[row], members[leaf[row], column]
-        scores = np.full(near.shape, -np.inf)
-        scores[near] = exact = _inner_products(queries, query, vectors, vector)
-        best[active] = np.partition(np.hstack([best[active], scores]), -k, axis=1)[:, -k:]
-        contending = exact >= best[query, 0]
-        found.append((query[contending], vector[contending], exact[contending]))
-
-    query, vector, score = map(np.concatenate, zip(*found))
-    order = np.lexsort((vector, -score, query))
-    order = order[ranges(0, np.bincount(query)) < k]
+    ids, scores = zip(*(tree.search(*query, k, stretch) for query in zip(query_ids, queries)))
     return pa.table(
-        {"query_id": query_ids[query[order]], "vec_id": ids[vector[order]], "score": score[order]}
+        {
+            "query_id": np.repeat(query_ids, [len(found) for found in ids]),
+            "vec_id": np.concatenate(ids),
+            "score": np.concatenate(scores),
+        }
     )
-
-
-def _inner_products(
-    queries: np.ndarray, query: np.ndarray, vectors: np.ndarray, vector: np.ndarray
-) -> np.ndarray:
-    """Verify pairs of a query and a vector, in portions that stay in the processor's cache."""
-    products = np.empty(len(query))
-    for start in range(0, len(query), _PAIRS_AT_ONCE):
-        part = slice(start, start + _PAIRS_AT_ONCE)
-        products[part] = np.einsum("ij,ij->i", queries[query[part]], vectors[vector[part]])
-    return products

@@ -43,9 +43,9 @@ def test_the_stopping_test_spares_most_of_a_clustered_shard(monkeypatch):
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     rows = pa.table({"vec_id": np.arange(4000), "embedding": matrix.tolist()})
     rows = rows.append_column("dimensions", [[32] * 4000]).append_column("shard", [[0] * 4000])
-    verified, verify = [], neighbours._inner_products
+    verified, verify = [], neighbours._Tree.verify
     monkeypatch.setattr(
-        neighbours, "_inner_products", lambda *pairs: verified.extend(pairs[1]) or verify(*pairs)
+        neighbours._Tree, "verify", lambda *given: verified.extend(given[2]) or verify(*given)
     )
     found = neighbours._search_tree(5, 0.9, neighbours._build_tree(12, 0, rows), rows[::100])
     assert len(found) == 5 * 40 and len(verified) < 0.1 * 4000 * 40
