@@ -24,7 +24,7 @@ from playtally.llm.words import Words
 THRESHOLD = 0.5
 
 _PREFIXES = [None, 3, 4, 5, 6, 7]
-_TERM_BITS = 22
+_BUCKETS = 2**22
 _SENTENCE_ENDS = [ord(mark) for mark in ".!?\n。！？"]
 # The share of labels taken to be wrong, which keeps one of them from condemning innocent words.
 _LABEL_NOISE = 0.01
@@ -54,9 +54,10 @@ class _Sentences:
         terms, places = [], []
         for prefix, hashes in zip(_PREFIXES, words.prefix_hashes(_PREFIXES)):
             longer = np.flatnonzero(lengths > (prefix or 0))
-            terms.append(mix(hashes[longer], prefix or 0) >> np.uint64(64 - _TERM_BITS))
+            terms.append(mix(hashes[longer], prefix or 0))
             places.append(sentence[longer])
-        self.terms = np.concatenate(terms).astype(np.int64)
+        self.terms = np.concatenate(terms).view(np.int64)
+        self.buckets = self.terms & _BUCKETS - 1
         self.term_sentence = np.concatenate(places)
 
 
@@ -74,12 +75,13 @@ class ToxicityModel:
 
         Without examples of both labels there are no such terms, and nothing is found toxic.
         """
-        terms = _suspect_terms(sample, max_terms)
-        if not len(terms):
-            return cls(terms, np.zeros(0))
+        buckets = _suspect_buckets(sample, max_terms)
+        if not len(buckets):
+            return cls(buckets, np.zeros(0))
+        terms, gradient = _objective(sample, buckets)
         start = np.r_[-4.0, np.full(len(terms), 0.1)]
         lowest = np.r_[-np.inf, np.zeros(len(terms))]
-        bias, *weights = descend(_gradient(sample, terms), start, steps, 0.2, lowest)
+        bias, *weights = descend(gradient, start, steps, 0.2, lowest)
         used = np.flatnonzero(weights)
         return cls(terms[used], np.array(weights)[used], float(bias))
 
@@ -93,7 +95,8 @@ class ToxicityModel:
 
     def _judge(self, texts: list[str]) -> pa.Array:
         found = _Sentences(texts)
-        known = np.flatnonzero(_flags(self.terms)[found.terms])
+        known = np.flatnonzero(_flags(self.terms)[found.buckets])
+        known = known[np.isin(found.terms[known], self.terms)]
         weights = self.weights[np.searchsorted(self.terms, found.terms[known])]
         logits = self.bias - found.log_count
         logits += np.bincount(found.term_sentence[known], weights, len(logits))
@@ -128,47 +131,49 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _flags(terms: np.ndarray) -> np.ndarray:
-    flags = np.zeros(2**_TERM_BITS, bool)
-    flags[terms] = True
+    """Flag the buckets of some terms, which rules out nearly all other terms with one lookup."""
+    flags = np.zeros(_BUCKETS, bool)
+    flags[terms & _BUCKETS - 1] = True
     return flags
 
 
-def _suspect_terms(sample: Sample, max_terms: int) -> np.ndarray:
-    """Pick the terms that toxic documents hold far more often than chance, by a G-test."""
-    holders = np.zeros((2, 2**_TERM_BITS), np.int32)
+def _suspect_buckets(sample: Sample, most: int) -> np.ndarray:
+    """Pick the buckets of terms that toxic documents hold far beyond chance, by a G-test."""
+    holders = np.zeros((2, _BUCKETS), np.int32)
     for texts, labels in sample.slices():
         found = _Sentences(texts)
-        pairs = np.sort(found.terms * len(texts) + found.text[found.term_sentence])
-        terms, text = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(texts))
-        np.add.at(holders.ravel(), terms + (labels.astype(int)[text] << _TERM_BITS), np.int32(1))
+        pairs = np.sort(found.buckets * len(texts) + found.text[found.term_sentence])
+        bucket, text = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(texts))
+        np.add.at(holders.ravel(), bucket + labels.astype(int)[text] * _BUCKETS, np.int32(1))
     totals = holders.sum(axis=1, keepdims=True)
-    terms = np.flatnonzero(holders[1] >= 2)
+    buckets = np.flatnonzero(holders[1] >= 2)
     if not totals.all():
-        return terms[:0]
-    observed = holders[:, terms]
+        return buckets[:0]
+    observed = holders[:, buckets]
     expected = observed.sum(axis=0) * totals / totals.sum()
     surprise = 2 * (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
     clean_rate, toxic_rate = observed / totals
     surprise[toxic_rate < 2 * clean_rate] = 0
-    best = np.argsort(-surprise, kind="stable")[:max_terms]
-    return np.sort(terms[best[surprise[best] >= _LEAST_SURPRISE]])
+    best = np.argsort(-surprise, kind="stable")[:most]
+    return buckets[best[surprise[best] >= _LEAST_SURPRISE]]
 
 
-def _gradient(sample: Sample, terms: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """Give the gradient of the penalised log loss by the bias and by the weight of each term."""
-    flags = _flags(terms)
+def _objective(sample: Sample, buckets: np.ndarray) -> tuple[np.ndarray, Callable]:
+    """Give the terms in the buckets, and the penalised log loss's gradient by bias and weights."""
+    flags = _flags(buckets)
     text, log_count, sentence, term = [], [], [], []
     texts_before = sentences_before = 0
     for texts, _ in sample.slices():
         found = _Sentences(texts)
-        known = np.flatnonzero(flags[found.terms])
+        known = np.flatnonzero(flags[found.buckets])
         text.append(texts_before + found.text)
         log_count.append(found.log_count)
         sentence.append(sentences_before + found.term_sentence[known])
-        term.append(np.searchsorted(terms, found.terms[known]))
+        term.append(found.terms[known])
         texts_before += len(texts)
         sentences_before += len(found.text)
-    text, log_count, sentence, term = map(np.concatenate, (text, log_count, sentence, term))
+    text, log_count, sentence = map(np.concatenate, (text, log_count, sentence))
+    terms, term = np.unique(np.concatenate(term), return_inverse=True)
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         logits = parameters[0] - log_count
@@ -181,4 +186,4 @@ def _gradient(sample: Sample, terms: np.ndarray) -> Callable[[np.ndarray], np.nd
         by_weight = np.bincount(term, by_logit[sentence], len(terms)) + _SPARSITY
         return np.r_[by_logit.sum(), by_weight]
 
-    return gradient
+    return terms, gradient
