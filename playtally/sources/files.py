@@ -40,6 +40,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(child.getPath().getName() for child in file_system.listStatus(location))
 
 
+def child_count(spark: SparkSession, folder: str) -> int:
+    """Count what lies directly inside a folder, without fetching the names."""
+    file_system, location = _locate(spark, folder)
+    return len(file_system.listStatus(location)) if file_system.exists(location) else 0
+
+
 def child_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     """Give the bytes of each file directly inside a folder, by name."""
     file_system, location = _locate(spark, folder)
@@ -47,13 +53,14 @@ def child_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
 
 
 def extent(spark: SparkSession, folder: str) -> tuple[int, int, int]:
-    """Give the files and bytes anywhere under a folder, and when its own entries last changed."""
+    """Give the files and bytes anywhere under a folder, and when the first file was written."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return 0, 0, 0
-    summary = file_system.getContentSummary(location)
-    changed_at = file_system.getFileStatus(location).getModificationTime()
-    return summary.getFileCount(), summary.getLength(), changed_at
+    summary, first = file_system.getContentSummary(location), file_system.getFileStatus(location)
+    while first.isDirectory() and (children := file_system.listStatus(first.getPath())):
+        first = children[0]
+    return summary.getFileCount(), summary.getLength(), first.getModificationTime()
 
 
 def qualified(spark: SparkSession, path: str) -> str:

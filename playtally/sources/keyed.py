@@ -23,6 +23,8 @@ from playtally.sources.tables import Partition, PartitionedTable, distinct_value
 WRITES_BEFORE_FOLDING = 16
 _OPENING_COST_BYTES = 4 * 2**20
 
+_MOST_KEYS_NAMED = 1000
+
 
 class KeyedTable:
     """A table whose ``keys`` decide the partition. Rows flagged ``removed`` stand for deletions."""
@@ -84,11 +86,10 @@ class KeyedTable:
             return
         with cached(incoming):
             wanted = self._placed(reach(incoming) if reach else incoming.select(*self._keys))
-            partitions = distinct_values(wanted, self._table.partition_by)
+            partitions, promising = self._whereabouts(wanted)
             self._fold(partitions, change_id)
-            matching = lookup(
-                self._before(partitions, change_id), wanted, wanted.columns, "left_semi"
-            )
+            scanned = self._before(partitions, change_id).where(promising)
+            matching = lookup(scanned, wanted, wanted.columns, "left_semi")
             with cached(self._latest(matching)) as stored:
                 rows = combine(self._existing(stored).select(*self._columns), incoming)
                 content = F.struct(*self._columns)
@@ -103,6 +104,10 @@ class KeyedTable:
         """Give rows their partition column, if it is not one of the keys."""
         return rows
 
+    def _whereabouts(self, wanted: DataFrame) -> tuple[list[Partition], Column]:
+        """Give the partitions that can hold the wanted rows, and a filter for scanning them."""
+        return distinct_values(wanted, self._table.partition_by), F.lit(True)
+
     def _stamped(self, rows: DataFrame, version: Column, change_id: str | None) -> DataFrame:
         stamps = {"row_version": version.cast(LONG), "change_id": F.lit(change_id).cast(STRING)}
         return self._placed(rows).withColumns(stamps)
@@ -127,7 +132,7 @@ class KeyedTable:
 
     def _is_due(self, partition: Partition) -> bool:
         spark, folder = self._table.spark, self._table.folder(partition)
-        if files.extent(spark, folder)[0] <= WRITES_BEFORE_FOLDING:
+        if files.child_count(spark, folder) <= WRITES_BEFORE_FOLDING:
             return False
         writes = Counter()
         for name, size in files.child_sizes(spark, folder).items():
@@ -166,6 +171,15 @@ class BucketedTable(KeyedTable):
         bucket = F.pmod(F.xxhash64(self._keys[0]), F.lit(self._buckets)).cast(INT)
         return rows.withColumn(self._table.partition_by, bucket)
 
+    def _whereabouts(self, wanted: DataFrame) -> tuple[list[Partition], Column]:
+        """Name a few keys in the scan, which then skips all other pages of the sorted files."""
+        key = F.col(self._keys[0])
+        few = wanted.select(key, self._table.partition_by).distinct().head(_MOST_KEYS_NAMED + 1)
+        if len(few) > _MOST_KEYS_NAMED:
+            return super()._whereabouts(wanted)
+        named = key.isin([value for value, _ in few if value is not None])
+        return sorted({bucket for _, bucket in few}), named | key.isNull()
+
 
 def _write_of(file: str) -> str:
     """Take the id of the write from the name of a file, ``part-<task>-<id>.<suffixes>``."""

@@ -29,6 +29,7 @@ class Lake:
         raw/media_info/                 one JSON record per video
         curated/events/event_date=D/    typed, deduplicated events, in Parquet
         curated/media_info/             typed video records, in Parquet
+        curated/_versions/              curated tables that a rebuild has replaced
         derived/<name>/                 summaries that jobs and streams keep current
         models/<name>/                  fitted models and their output
         reports/<name>/                 what each job did

@@ -51,3 +51,5 @@ def test_a_removed_key_is_hidden_and_can_come_back(spark, lake):
     for gone in (False, True, False):
         table.upsert(table_of(spark, [(day(0), 1, gone)], schema.toDDL()))
         assert table.read().isEmpty() == gone
+    table.upsert(table_of(spark, [(day(1), 1, False)], schema.toDDL()))
+    assert table.read().count() == 2
