@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.joins import lookup
-from playtally.operators.reuse import materialize
+from playtally.operators.reuse import advance, materialize
 
 _MAX_RANK_STEPS = 1200
 
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not remaining.isEmpty():
         leaders = materialize(_nearby_leaders(remaining, seed=len(merges)))
         merges.append(leaders)
-        remaining = materialize(_without_loops(_contract(remaining, leaders)))
+        remaining = advance(remaining, _without_loops(_contract(remaining, leaders)))
     return _compose(merges or [remaining]).toDF("node", "component")
 
 
@@ -81,9 +81,10 @@ def page_rank(
     )
     base = 1 - damping
     for _ in range(_MAX_RANK_STEPS // steps_per_check):
+        later = scores
         for _ in range(steps_per_check):
-            scores = _rank_step(moves, scores, base)
-        scores = materialize(scores)
+            later = _rank_step(moves, later, base)
+        scores = advance(scores, later)
         count, total, total_before, largest_move = scores.agg(
             F.count("*"),
             F.sum("score"),

@@ -2,14 +2,18 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 
 from playtally.session import scratch_folder, scratch_schema, temporary_settings
+from playtally.sources.files import OwnedFolder
 
 # Spark otherwise keeps a query's shuffle files until its plan happens to be garbage-collected.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_folders: WeakKeyDictionary[DataFrame, OwnedFolder] = WeakKeyDictionary()
+
 
 def materialize(rows: DataFrame, release_shuffles: bool = False) -> DataFrame:
     """Write rows to the cluster's shared scratch space and read them back.
@@ -19,10 +23,20 @@ def materialize(rows: DataFrame, release_shuffles: bool = False) -> DataFrame:
     ``release_shuffles``, the executors' disk space that computing them took is freed at once.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step').path}/rows"
+    folder = scratch_folder(spark, "step")
     with temporary_settings(spark, _RELEASE_SHUFFLES if release_shuffles else {}):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+        rows.write.parquet(f"{folder.path}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _folders[stored] = folder
+    return stored
+
+
+def advance(previous: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize an iteration's next step, and free the scratch of the ``previous`` one."""
+    stored = materialize(rows)
+    if previous in _folders:
+        _folders.pop(previous).remove()
+    return stored
 
 
 def materialize_by(rows: DataFrame, key: str, buckets: int) -> DataFrame:

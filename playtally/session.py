@@ -1,5 +1,6 @@
 """The Spark session that the command line uses, and the run's scratch space."""
 
+import atexit
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -67,7 +68,7 @@ def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach and that outlives any of them.
 
     The cluster names it in ``spark.checkpoint.dir``. Only a local session, where there is one
-    machine, may fall back on a temporary folder.
+    machine, may fall back on a temporary folder, which it removes when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -75,7 +76,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not _is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="playtally-"))
+    temporary = tempfile.TemporaryDirectory(prefix="playtally-")
+    atexit.register(temporary.cleanup)
+    context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally import session
-from playtally.operators.reuse import materialize
+from playtally.operators.reuse import advance, materialize
 from playtally.sources import files
 from playtally.sources.lake import Lake
 from playtally.sources.tables import PartitionedTable
@@ -91,6 +91,15 @@ def test_only_the_runs_own_scratch_is_released(spark, two_days, tmp_path, monkey
     assert not spark.catalog.databaseExists(sandbox.catalog.database)
 
 
+def test_an_iteration_frees_its_previous_step_and_never_its_input(lake, two_days):
+    lake.events.replace(two_days)
+    stored = lake.events.read()
+    first = advance(stored, stored)
+    first_files = list(map(local_path, first.inputFiles()))
+    assert_same_rows(advance(first, first.distinct()), stored)
+    assert first_files and not any(path.exists() for path in first_files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={session.CHECKPOINT_SETTING: "/shared"})
