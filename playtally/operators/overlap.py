@@ -16,6 +16,7 @@ from playtally.operators.reuse import materialize
 
 LIST_LIMIT = 256
 
+_PAIRS_PER_TASK = 2**25
 _PAIR = ["item", "other"]
 
 
@@ -174,7 +175,8 @@ def _meet(left: DataFrame, right: DataFrame, block_size: int) -> DataFrame:
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
     )
     # The output far exceeds the input, by whose size Spark would broadcast or merge the blocks.
-    tasks = left.sparkSession.sparkContext.defaultParallelism
+    most_pairs = left.agg(F.sum("degree")).first()[0] or 0
+    tasks = max(left.sparkSession.sparkContext.defaultParallelism, most_pairs // _PAIRS_PER_TASK)
     return (
         split.repartition(tasks, "member", "block")
         .join(copied.repartition(tasks, "member", "block").hint("merge"), ["member", "block"])

@@ -24,6 +24,8 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 _MERGE_GROUPS = 256
 
+_SKETCH_PAIRS_PER_TASK = 1024
+
 
 def _visitor_hash(condition: Column) -> Column:
     """Hash the visitor on matching rows. Sketches would skip an empty id given as text."""
@@ -88,7 +90,10 @@ def channel_overlap(events: DataFrame, media: DataFrame) -> DataFrame:
     numbered = number_rows(sketches, [], "channel", F.substring("channel", 1, 2)).select(
         "position", "channel", "viewers"
     )
-    later = numbered.where(F.col("position") > 1).select(
+    # Each pair carries two sketches, so the tasks are counted by pairs, not by channels.
+    tasks = 1 + sketches.count() ** 2 // (2 * _SKETCH_PAIRS_PER_TASK)
+    spread = numbered.where(F.col("position") > 1).repartition(tasks, "channel")
+    later = spread.select(
         F.col("channel").alias("channel_b"),
         F.col("viewers").alias("b"),
         F.explode(F.sequence(F.lit(1), F.col("position") - 1)).alias("position"),
