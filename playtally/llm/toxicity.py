@@ -28,9 +28,13 @@ _BUCKETS = 2**22
 _SENTENCE_ENDS = [ord(mark) for mark in ".!?\n。！？"]
 # The share of labels taken to be wrong, which keeps one of them from condemning innocent words.
 _LABEL_NOISE = 0.01
-_SPARSITY = 0.25
-# A term is only considered if chance gives its G statistic less than once in 200 times.
-_LEAST_SURPRISE = 8.0
+# A term's tie to toxic labels is a G statistic over its uses, of which a document gives a few at
+# most. Terms count from the first value on, and chance explains none beyond the second.
+_USES_COUNTED = 3
+_LEAST_SURPRISE, _SURE_SURPRISE = 8.0, 30.0
+# Doubtful terms are pulled to 0 and sure ones up. Otherwise a few insults would explain all the
+# training documents, and the others would go unrecognised. Shrinkage keeps the weights finite.
+_UPWARD_PULL, _SHRINKAGE = 0.1, 0.05
 
 _SPANS = "array<struct<start: long, end: long, score: double>>"
 _JUDGEMENT = f"struct<score: double, offending: {_SPANS}>"
@@ -73,12 +77,14 @@ class ToxicityModel:
     def fit(cls, sample: Sample, max_terms: int = 4000, steps: int = 200) -> "ToxicityModel":
         """Fit the noisy-or to a sample, over the ``max_terms`` terms most tied to toxic labels.
 
+        Copies count once, or else every rare word of a much copied rant would seem an insult.
         Without examples of both labels there are no such terms, and nothing is found toxic.
         """
-        buckets = _suspect_buckets(sample, max_terms)
+        sample = sample.without_copies()
+        buckets, surprise = _suspect_buckets(sample, max_terms)
         if not len(buckets):
             return cls(buckets, np.zeros(0))
-        terms, gradient = _objective(sample, buckets)
+        terms, gradient = _objective(sample, buckets, surprise)
         start = np.r_[-4.0, np.full(len(terms), 0.1)]
         lowest = np.r_[-np.inf, np.zeros(len(terms))]
         bias, *weights = descend(gradient, start, steps, 0.2, lowest)
@@ -137,28 +143,34 @@ def _flags(terms: np.ndarray) -> np.ndarray:
     return flags
 
 
-def _suspect_buckets(sample: Sample, most: int) -> np.ndarray:
-    """Pick the buckets of terms that toxic documents hold far beyond chance, by a G-test."""
-    holders = np.zeros((2, _BUCKETS), np.int32)
+def _suspect_buckets(sample: Sample, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pick the buckets of terms that toxic documents use beyond chance, with their G statistics."""
+    uses, toxic_holders = np.zeros((2, _BUCKETS), np.int32), np.zeros(_BUCKETS, np.int32)
     for texts, labels in sample.slices():
         found = _Sentences(texts)
-        pairs = np.sort(found.buckets * len(texts) + found.text[found.term_sentence])
-        bucket, text = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(texts))
-        np.add.at(holders.ravel(), bucket + labels.astype(int)[text] * _BUCKETS, np.int32(1))
-    totals = holders.sum(axis=1, keepdims=True)
-    buckets = np.flatnonzero(holders[1] >= 2)
+        pairs = found.buckets * len(texts) + found.text[found.term_sentence]
+        pairs, counts = np.unique(pairs, return_counts=True)
+        bucket, text = np.divmod(pairs, len(texts))
+        label, counts = labels.astype(np.int32)[text], counts.astype(np.int32)
+        np.add.at(uses.ravel(), bucket + label * _BUCKETS, np.minimum(counts, _USES_COUNTED))
+        np.add.at(toxic_holders, bucket, label)
+    totals = uses.sum(axis=1, keepdims=True)
+    buckets = np.flatnonzero(toxic_holders >= 2)
     if not totals.all():
-        return buckets[:0]
-    observed = holders[:, buckets]
+        return buckets[:0], np.zeros(0)
+    observed = uses[:, buckets]
     expected = observed.sum(axis=0) * totals / totals.sum()
     surprise = 2 * (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
     clean_rate, toxic_rate = observed / totals
     surprise[toxic_rate < 2 * clean_rate] = 0
     best = np.argsort(-surprise, kind="stable")[:most]
-    return buckets[best[surprise[best] >= _LEAST_SURPRISE]]
+    best = np.sort(best[surprise[best] >= _LEAST_SURPRISE])
+    return buckets[best], surprise[best]
 
 
-def _objective(sample: Sample, buckets: np.ndarray) -> tuple[np.ndarray, Callable]:
+def _objective(
+    sample: Sample, buckets: np.ndarray, surprise: np.ndarray
+) -> tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]:
     """Give the terms in the buckets, and the penalised log loss's gradient by bias and weights."""
     flags = _flags(buckets)
     text, log_count, sentence, term = [], [], [], []
@@ -174,6 +186,8 @@ def _objective(sample: Sample, buckets: np.ndarray) -> tuple[np.ndarray, Callabl
         sentences_before += len(found.text)
     text, log_count, sentence = map(np.concatenate, (text, log_count, sentence))
     terms, term = np.unique(np.concatenate(term), return_inverse=True)
+    doubt = 1 - surprise[np.searchsorted(buckets, terms & _BUCKETS - 1)] / _SURE_SURPRISE
+    pull = np.maximum(doubt, -_UPWARD_PULL)
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         logits = parameters[0] - log_count
@@ -183,7 +197,7 @@ def _objective(sample: Sample, buckets: np.ndarray) -> tuple[np.ndarray, Callabl
         toxic = _LABEL_NOISE + (1 - 2 * _LABEL_NOISE) * (1 - clean)
         by_text = (toxic - sample.labels) / (toxic * (1 - toxic)) * (1 - 2 * _LABEL_NOISE) * clean
         by_logit = by_text[text] * odds / (1 + odds)
-        by_weight = np.bincount(term, by_logit[sentence], len(terms)) + _SPARSITY
-        return np.r_[by_logit.sum(), by_weight]
+        by_weight = np.bincount(term, by_logit[sentence], len(terms))
+        return np.r_[by_logit.sum(), by_weight + pull + _SHRINKAGE * parameters[1:]]
 
     return terms, gradient

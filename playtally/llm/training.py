@@ -9,9 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm import tasks
+from playtally.llm.arrays import mix
 from playtally.llm.corpus import whole_text
+from playtally.llm.words import Words
 from playtally.operators.reuse import materialize
 
+_SKETCH_SIZE = 12
+
 
 def held_out() -> Column:
     """Flag the fifth of the documents that is kept for testing, by a checksum of ``doc_id``."""
@@ -64,6 +68,18 @@ class Sample:
         sample = drawn.select("lot", "text", "label").toArrow().sort_by("lot")
         return cls(sample["text"], sample["label"].to_numpy().astype(np.float64))
 
+    def without_copies(self) -> "Sample":
+        """Drop the texts that mostly repeat earlier ones with their label, by a bottom-k sketch."""
+        seen, kept = set(), []
+        for texts, labels in self.slices():
+            words = Words.normalised(texts)
+            for hashes, label in zip(np.split(words.hashes(), words.bounds[1:-1]), labels):
+                triples = np.unique(mix(mix(hashes[:-2]) + mix(hashes[1:-1], 1) + hashes[2:]))
+                sketch = {(triple, label) for triple in triples[:_SKETCH_SIZE].tolist()}
+                kept.append(2 * len(sketch & seen) <= len(sketch))
+                seen |= sketch
+        return Sample(self.texts.filter(pa.array(kept, pa.bool_())), self.labels[kept])
+
     def slices(self) -> Iterator[tuple[list[str], np.ndarray]]:
         """Go through the texts and their labels, a few at a time."""
         for part in tasks.slices(self.texts):

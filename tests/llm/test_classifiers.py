@@ -66,6 +66,14 @@ def test_document_labels_suffice_to_locate_the_offending_sentence(spark, toxicit
             assert found.split()[-1] in INSULTS and found[0].isupper() and "." not in found
 
 
+def test_the_other_words_of_a_much_copied_rant_stay_innocent(spark):
+    rant = comment(5005)[0] + " The zebrafish swims."
+    copies = [(f"{rant} Copy {number}.", 1) for number in range(200)]
+    model = ToxicityModel.fit(sample_of([*map(comment, range(400)), *copies]))
+    documents = frame(spark, [(1, "The zebrafish swims. Copy."), (2, "You grobnak.")])
+    assert list(keyed(drop_toxic(documents, model))) == [1]
+
+
 def test_an_insult_at_the_end_of_a_long_text_counts(spark, toxicity_model):
     draw = random.Random(1)
     clean = " ".join(sentence(draw) for _ in range(3000))
