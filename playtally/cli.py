@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 import playtally
 from playtally.commands import ANALYSES, COMMANDS, COMMANDS_WITH_OUTCOMES, STREAMS, MissingOption
 from playtally.jobs.daily import IncompleteDay
+from playtally.jobs.erasure import IncompleteErasure
 from playtally.registry import named_queries
 from playtally.session import build_session, release_scratch
 from playtally.sources.lake import DEFAULT_BUCKETS, DEFAULT_DATABASE, Lake
@@ -37,6 +38,7 @@ _OPTIONS = {
     "first_day": {**_DAY, "help": "first day of the range"},
     "last_day": {**_DAY, "help": "last day of the range, included"},
     "cutoff": {**_DAY, "help": "models learn from the days before this one (default: today)"},
+    "unseen_since": {**_DAY, "help": "visitors with no row from this day on have lapsed"},
     "strict": {"action": "store_true", "help": "fail unless all fetch runs of the day succeeded"},
     "days_per_step": {"type": int, "help": "days loaded between two records of progress"},
     "every": {"type": seconds, "help": "keep running, looking for files every so many seconds"},
@@ -107,7 +109,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         run(spark, arguments)
     except MissingOption as error:
         parser.error(str(error))
-    except IncompleteDay as error:
+    except (IncompleteDay, IncompleteErasure) as error:
         parser.exit(1, f"{error}\n")
     finally:
         release_scratch()

@@ -9,6 +9,7 @@ from playtally import schemas
 from playtally.functions.times import DAY, calendar
 from playtally.jobs import daily, history, maintenance, nightly, publishing, summaries, warehouse
 from playtally.jobs.consolidation import consolidate_events
+from playtally.jobs.erasure import erase_lapsed_visitors
 from playtally.jobs.media import curate_media, record_versions, refresh_media
 from playtally.jobs.release import read_live_report, release_nights
 from playtally.jobs.restatement import build_visitor_engagement, restate_watch_time
@@ -176,6 +177,14 @@ def list_refetches(
     return delivery_audits.missing_listings(landed, followed, first_day, last_day)
 
 
+def erase_lapsed(lake: Lake, unseen_since: date) -> DataFrame:
+    """Erase the visitors not seen since a day from the raw zone and the curated table.
+
+    Folders that the job may not clear are listed, and the command fails until you have done so.
+    """
+    return erase_lapsed_visitors(lake, unseen_since)
+
+
 def run_sql(lake: Lake, statement: str) -> DataFrame:
     """Run a Spark SQL statement on the lake's tables and views."""
     warehouse.set_up_catalog(lake)
@@ -213,6 +222,7 @@ COMMANDS = {
     "merge-late": maintenance.merge_late_events,
     "compact": maintenance.compact_events,
     "quarantine": maintenance.quarantine_lines,
+    "erase-lapsed": erase_lapsed,
     "build-summary": summaries.build_engagement_summary,
     "refresh-summary": summaries.refresh_engagement_summary,
     "build-visitor-days": build_visitor_engagement,

@@ -1,10 +1,10 @@
 """Ways to compute a DataFrame once and use it often, all safe against losing executors."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from playtally.session import scratch_folder, scratch_schema, temporary_settings
 from playtally.sources.files import OwnedFolder
@@ -15,6 +15,11 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 _folders: WeakKeyDictionary[DataFrame, OwnedFolder] = WeakKeyDictionary()
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Have each query in a ``with`` block free its shuffle files as soon as it ends."""
+    return temporary_settings(spark, _RELEASE_SHUFFLES)
+
+
 def materialize(rows: DataFrame, release_shuffles: bool = False) -> DataFrame:
     """Write rows to the cluster's shared scratch space and read them back.
 
@@ -24,7 +29,7 @@ def materialize(rows: DataFrame, release_shuffles: bool = False) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    with temporary_settings(spark, _RELEASE_SHUFFLES if release_shuffles else {}):
+    with releasing_shuffles(spark) if release_shuffles else nullcontext():
         rows.write.parquet(f"{folder.path}/rows")
     stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _folders[stored] = folder
@@ -47,7 +52,7 @@ def materialize_by(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     spark = rows.sparkSession
     folder, schema = scratch_folder(spark, "buckets").path, scratch_schema(spark)
     spark.sql(f"CREATE SCHEMA {schema} LOCATION :folder", {"folder": folder})
-    with temporary_settings(spark, _RELEASE_SHUFFLES):
+    with releasing_shuffles(spark):
         writer = rows.write.format("parquet").option("compression", "zstd")
         writer.bucketBy(buckets, key).saveAsTable(f"{schema}.rows", path=f"{folder}/rows")
     return spark.table(f"{schema}.rows")

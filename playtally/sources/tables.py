@@ -22,6 +22,7 @@ MAX_ROWS_PER_FILE = 5_000_000
 # Spark's default JSON time format stops at milliseconds.
 _FORMAT_OPTIONS = {
     "parquet": {},
+    "text": {"lineSep": "\n"},
     "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
 }
 
