@@ -9,7 +9,8 @@ with the stated confidence, have been projected nearer than all that is left. So
 is found with at least that probability, whatever the data.
 
 Vectors are dealt by a hash of their id into shards of bounded size, and queries into blocks, so
-equal vectors crowd no task. Each task searches one shard for one block.
+equal vectors crowd no task. Each task searches one shard for one block. Since every block needs a
+copy of the index, blocks are as large as their bound and the number of cores allow.
 """
 
 import io
@@ -29,7 +30,7 @@ from playtally.operators.ranking import top_per_key
 from playtally.operators.reuse import materialize
 
 SHARD_VALUES = 2**19
-BLOCK_QUERIES = 512
+BLOCK_QUERIES = 4096
 
 _LEAF_VECTORS = 64
 _FIRST_LEAVES = 16
@@ -58,7 +59,7 @@ class ProjectionIndex:
         or a value that is not finite. Of rows that share an id, the greatest vector counts. Other
         columns are ignored. No rows make an empty index.
         """
-        usable = materialize(_usable(vectors), release_shuffles=True)
+        usable = _usable(vectors)
         values = usable.agg(F.sum("dimensions")).first()[0] or 1
         shards = math.ceil(values / shard_values)
         trees = tasks.map_groups(
@@ -85,7 +86,8 @@ class ProjectionIndex:
         if k < 1 or not 0 < confidence < 1:
             raise ValueError("k must be positive, and the confidence between 0 and 1.")
         asking = materialize(_usable(queries))
-        blocks = max(1, math.ceil(asking.count() / block_queries))
+        count, cores = asking.count(), queries.sparkSession.sparkContext.defaultParallelism
+        blocks = max(1, math.ceil(count / block_queries), min(count, cores // self.shards))
         asking = asking.withColumn("block", _dealt(blocks)).withColumn("shard", _each(self.shards))
         trees = self.trees.withColumn("block", _each(blocks))
         search = partial(_search_tree, k, confidence)
@@ -112,17 +114,20 @@ def chi_square_quantile(probability: float, freedom: int) -> float:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    """Give one fit vector per id. Only those with a repeated id are shuffled for that."""
+
     def unfit(value: Column) -> Column:
         return value.isNull() | F.isnan(value) | (F.abs(value) == math.inf)
 
-    return (
-        vectors.select(F.col("vec_id").cast("long"), "embedding")
-        .dropna()
-        .where(~F.exists("embedding", unfit) & F.exists("embedding", lambda value: value != 0))
-        .groupBy("vec_id")
-        .agg(F.max("embedding").alias("embedding"))
-        .withColumn("dimensions", F.size("embedding"))
-    )
+    rows = vectors.select(F.col("vec_id").cast("long"), "embedding").dropna(subset="vec_id")
+    nonzero = F.exists("embedding", lambda value: value != 0)
+    fit = rows.where(nonzero & ~F.exists("embedding", unfit))
+    repeated = rows.groupBy("vec_id").count().where(F.col("count") > 1).select("vec_id")
+    if not repeated.isEmpty():
+        contenders = fit.join(repeated, "vec_id", "left_semi")
+        greatest = contenders.groupBy("vec_id").agg(F.max("embedding"))
+        fit = fit.join(repeated, "vec_id", "left_anti").union(greatest)
+    return fit.withColumn("dimensions", F.size("embedding"))
 
 
 def _dealt(count: int) -> Column:

@@ -82,6 +82,14 @@ def test_among_many_copies_the_smallest_ids_win(spark):
     assert [row.vec_id for row in found.orderBy("rank").collect()] == [0, 2, 3]
 
 
+def test_the_result_does_not_depend_on_how_queries_are_blocked(spark):
+    matrix = np.random.default_rng(8).standard_normal((600, 12))
+    vectors = frame(spark, list(enumerate(matrix.tolist())), VECTORS)
+    index, queries = ProjectionIndex.build(vectors, shard_values=800), vectors.where("vec_id < 40")
+    whole, split = (index.search(queries, 5, block_queries=size).collect() for size in (40, 7))
+    assert len(whole) == 200 and sorted(whole) == sorted(split)
+
+
 def test_no_vectors_or_no_queries_give_no_rows(spark):
     none, one = frame(spark, [], VECTORS), frame(spark, [(1, [1.0])], VECTORS)
     assert ProjectionIndex.build(none).search(one, 3).collect() == []
