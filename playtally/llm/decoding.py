@@ -2,10 +2,13 @@
 
 import binascii
 import bz2
+import html
 import lzma
 import re
+import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,20 +16,33 @@ import zstandard
 
 Span = tuple[int, int]
 
-_PERCENT = re.compile(r"%([0-9A-Fa-f]{2})")
+# Forms write a space as a plus. It is taken for one only beside an escaped colon or equals sign,
+# since elsewhere it may be a digit of base64.
+_PERCENT = re.compile(r"%([0-9A-Fa-f]{2})|\+(?<=%3[ADad]\+)\+*|\+(?<!\+\+)\+*(?=%3[ADad])")
 _UNICODE = re.compile(
     r"\\u([0-9A-Fa-f]{4})|\\u\{([0-9A-Fa-f]{1,5})\}|\\U(000[0-9A-Fa-f]{5})|\\x([0-9A-Fa-f]{2})"
     r"|&#[Xx]([0-9A-Fa-f]{1,5});|&#(?P<decimal>[0-9]{1,6});|\\(?P<itself>[\\/\"'])"
+    r"|&(?P<name>amp|apos|colon|equals|lowbar|percnt|plus|quot|sol);"
 )
+# Unbreakable and wide spaces; the full-width forms of ASCII, but for the punctuation of Chinese
+# prose, which no secret holds; and characters that do not show.
+_LOOKALIKE = re.compile(
+    r"[\xa0\u3000"
+    r"\uff02-\uff07\uff0b\uff0d-\uff1a\uff1d\uff21-\uff5a"
+    r"\xad\u200b-\u200d\u2060\ufeff]"
+)
+# Twelve or more ASCII characters in UTF-16, in either byte order.
+_UTF_16 = re.compile(r"[\t\n\r -~](?:\x00[\t\n\r -~]){11,}")
 # Sixteen characters hold the shortest secret. Wrapped lines, as in mail and PEM, are one run.
 _BASE64 = re.compile(r"[\w+/-]{16,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*={0,2}", re.ASCII)
 _URL_SAFE = str.maketrans("-_", "+/", "\r\n=")
-_READABLE = re.compile(rb"[\t\n\r -~]{12}")
+_READABLE = re.compile(rb"[\t\n\r -~](?:\x00?[\t\n\r -~]){11}")
 
 # The first bytes of gzip, of zlib at its four levels, and of bzip2, xz and Zstandard.
 _GZIP_OR_ZLIB = (b"\x1f\x8b\x08", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
 _BZIP2, _XZ, _ZSTANDARD = b"BZh", b"\xfd7zXZ", b"\x28\xb5\x2f\xfd"
 _COMPRESSED = (*_GZIP_OR_ZLIB, _BZIP2, _XZ, _ZSTANDARD)
+_CHECKSUM_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -48,28 +64,40 @@ class Layer:
         """Give all layers one decoding below. Decompression stops just past ``limit`` bytes."""
         text = self.text
         if "%" in text:
-            yield from self._unescaped("url", _PERCENT)
-        if "\\" in text or "&#" in text:
-            yield from self._unescaped("unicode", _UNICODE)
+            yield from self._unescaped("url", _PERCENT, _from_percent)
+        if "\\" in text or "&" in text:
+            yield from self._unescaped("unicode", _UNICODE, _from_escape)
+        if not text.isascii():
+            yield from self._unescaped("lookalike", _LOOKALIKE, _from_lookalike)
+        if "\0" in text:
+            yield from map(self._from_utf_16, _UTF_16.finditer(text))
         for run in _BASE64.finditer(text):
             yield from self._from_base64(run)
         if text[:5].encode("latin-1", "replace").startswith(_COMPRESSED):
             data = _decompress(text.encode("latin-1", "replace"), limit + 1)
             yield self.inside(data.decode("latin-1"), "compressed", lambda *_: (0, len(text)))
 
-    def _unescaped(self, encoding: str, escape: re.Pattern) -> Iterator["Layer"]:
-        """Decode each line that has escapes."""
+    def _unescaped(
+        self, encoding: str, escape: re.Pattern, decode: Callable[[re.Match], str]
+    ) -> Iterator["Layer"]:
+        """Decode each line that has escapes. An escape stands for one character or for none."""
         text, done = self.text, 0
         while first := escape.search(text, done):
             start = text.rfind("\n", 0, first.start()) + 1
             done = text.find("\n", first.end()) % (len(text) + 1)
-            kept = np.ones(done + 1 - start, bool)
-            for match in escape.finditer(text, start, done):
-                kept[match.start() + 1 - start : match.end() - start] = False
+            kept, parts, copied = np.ones(done + 1 - start, bool), [], start
+            for match in escape.finditer(text, first.start(), done):
+                parts += text[copied : match.start()], decode(match)
+                copied = match.end()
+                kept[match.start() + len(parts[-1]) - start : copied - start] = False
             edges = start + np.flatnonzero(kept)
-            decoded = escape.sub(_character, text[start:done])
+            decoded = "".join([*parts, text[copied:done]])
             yield self.inside(decoded, encoding, lambda a, b, at=edges: (int(at[a]), int(at[b])))
 
+    def _from_utf_16(self, run: re.Match) -> "Layer":
+        at = run.start()
+        return self.inside(run[0][::2], "utf-16", lambda a, b: (at + 2 * a, at + 2 * b - 1))
+
     def _from_base64(self, run: re.Match) -> Iterator["Layer"]:
         """Decode a run from each of its first four digits, since a word may be glued to it."""
         digits = run[0].translate(_URL_SAFE)
@@ -94,13 +122,24 @@ class _Chain:
         return link(start, end)
 
 
-def _character(escape: re.Match) -> str:
+def _from_percent(escape: re.Match) -> str:
+    return chr(int(escape[1], 16)) if escape[1] else " "
+
+
+def _from_escape(escape: re.Match) -> str:
     value = escape[escape.lastindex]
     if escape.lastgroup == "itself":
         return value
+    if escape.lastgroup == "name":
+        return html.unescape(escape[0])
     return chr(int(value, 10 if escape.lastgroup == "decimal" else 16))
 
 
+def _from_lookalike(character: re.Match) -> str:
+    shows = unicodedata.category(character[0]) != "Cf"
+    return unicodedata.normalize("NFKC", character[0]) if shows else ""
+
+
 def _base64_source(run: re.Match, skipped: int) -> Callable[[int, int], Span]:
     """Map decoded bytes to the digits that hold any of their bits, and to the final padding."""
     codes = np.frombuffer(run[0].encode(), np.uint8)
@@ -115,14 +154,28 @@ def _base64_source(run: re.Match, skipped: int) -> Callable[[int, int], Span]:
 
 
 def _decompress(data: bytes, limit: int) -> bytes:
-    """Give the first ``limit`` bytes of a stream that may be cut short; nothing if it is broken."""
-    try:
-        if data.startswith(_ZSTANDARD):
-            return zstandard.ZstdDecompressor().stream_reader(data).read(limit)
-        if data.startswith(_BZIP2):
-            return bz2.BZ2Decompressor().decompress(data, limit)
-        if data.startswith(_XZ):
-            return lzma.LZMADecompressor(memlimit=2**27).decompress(data, limit)
-        return zlib.decompressobj(zlib.MAX_WBITS + 32).decompress(data, limit)
-    except (zlib.error, zstandard.ZstdError, lzma.LZMAError, OSError):
-        return b""
+    """Give the first ``limit`` bytes of streams laid end to end, up to where they end or break.
+
+    They are fed in pieces no longer than a checksum, so that a wrong one loses nothing before it.
+    """
+    output, done = bytearray(), 0
+    with suppress(zlib.error, zstandard.ZstdError, lzma.LZMAError, OSError):
+        while data.startswith(_COMPRESSED, done) and len(output) < limit:
+            # Zstandard takes no bound on its output, but a piece completes at most two blocks.
+            stream, unbounded = _decompressor(data, done), data.startswith(_ZSTANDARD, done)
+            while done < len(data) and len(output) < limit and not stream.eof:
+                piece, room = data[done : done + _CHECKSUM_BYTES], limit - len(output)
+                output += stream.decompress(piece) if unbounded else stream.decompress(piece, room)
+                done += len(piece)
+            done -= len(stream.unused_data)
+    return bytes(output[:limit])
+
+
+def _decompressor(data: bytes, start: int):
+    if data.startswith(_ZSTANDARD, start):
+        return zstandard.ZstdDecompressor().decompressobj()
+    if data.startswith(_BZIP2, start):
+        return bz2.BZ2Decompressor()
+    if data.startswith(_XZ, start):
+        return lzma.LZMADecompressor(memlimit=2**27)
+    return zlib.decompressobj(zlib.MAX_WBITS + 32)

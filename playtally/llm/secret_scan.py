@@ -1,8 +1,9 @@
 """Finding credentials in texts, also under nested encodings.
 
 A worklist starts with the text itself. Each layer taken from it is scanned, and whatever can be
-decoded from it (URL escapes, Unicode escapes, base64, compression) joins the list, until nothing
-new appears. Findings are mapped back to the text's own code points. Rows are never shuffled.
+decoded from it (URL escapes, Unicode escapes and lookalikes, UTF-16, base64, compression) joins the
+list, until nothing new appears. Findings are mapped back to the text's own code points. Rows are
+never shuffled.
 """
 
 import re

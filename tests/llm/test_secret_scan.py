@@ -22,6 +22,8 @@ from tests.llm.samples import frame, odd_rows, prose
 SECRET = "password=madeUp-123"
 ACCESS_KEY = "AKIA" + "MADEUP00" * 2
 
+COMPRESSORS = [gzip.compress, zlib.compress, bz2.compress, lzma.compress, zstandard.compress]
+
 
 def packed_by(compress):
     return lambda text: base64.b64encode(compress(text.encode())).decode()
@@ -61,6 +63,50 @@ def test_spans_cover_just_the_characters_that_spell_the_secret():
     assert [one[:3] for one in scan(glued)] == [("access", 5 + 8, 5 + 35)]
 
 
+@pytest.mark.parametrize(
+    "before, value, after, encodings",
+    [
+        ("a+b&password++%3D+", "made%2BUp+123", "&c=1", ("url",)),
+        ("password=&quot;", "madeUp-123", "&quot;", ("unicode",)),
+        ("password=&amp;quot;", "madeUp-123", "&amp;quot;", ("unicode", "unicode")),
+        ("ｔｏｋｅｎ：\u3000", "madeUp－１２３", "。", ("lookalike",)),
+        ("pass\u200bword = ", "made\u00adUp-123", " end", ("lookalike",)),
+    ],
+)
+def test_form_spaces_named_entities_and_lookalikes_hide_nothing(before, value, after, encodings):
+    text = f"first line\n{before}{value}{after}"
+    assert [(text[one.start : one.end], one.encodings) for one in scan(text)] == [
+        (value, encodings)
+    ]
+
+
+@pytest.mark.parametrize("codec", ["utf-16", "utf-16-le", "utf-16-be"])
+def test_utf_16_under_base64_is_read(codec):
+    text = "run " + base64.b64encode(f"log in with {SECRET} and wait".encode(codec)).decode()
+    assert [(one.kind, one.encodings) for one in scan(text)] == [("assign", ("base64", "utf-16"))]
+    assert len(text) - len(redact(text, "")) in (26, 27) and not scan(redact(text))
+
+
+@pytest.mark.parametrize("compress", COMPRESSORS)
+def test_a_secret_may_straddle_streams_that_are_laid_end_to_end(compress):
+    streams = b"".join(compress(part.encode()) for part in ("hello ", SECRET[:11], SECRET[11:]))
+    assert [one.kind for one in scan(base64.b64encode(streams).decode())] == ["assign"]
+
+
+@pytest.mark.parametrize("compress, trailer", [(gzip.compress, 8), (zlib.compress, 4)])
+def test_a_wrong_checksum_hides_nothing(compress, trailer):
+    for lead in ("a ", "ab ", "abc ", "abcd "):
+        # The checksum is corrupted on purpose.
+        broken = compress(f"{lead}{ACCESS_KEY}".encode())[:-trailer] + bytes(trailer)
+        assert [one.kind for one in scan(base64.b64encode(broken).decode())] == ["access"]
+
+
+@pytest.mark.parametrize("compress", COMPRESSORS)
+def test_decompression_stops_just_past_the_limit(compress):
+    layers = Layer(compress(b" " * 2_000_000).decode("latin-1")).unwrap(1000)
+    assert [len(one.text) for one in layers if one.encodings == ("compressed",)] == [1001]
+
+
 def test_depth_has_no_limit():
     found = scan("token%" + "25" * 1500 + "3DmadeUp1")
     assert {one.kind: one.encodings for one in found} == {"assign": ("url",) * 1501, "hex": ()}
