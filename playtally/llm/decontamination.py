@@ -103,11 +103,12 @@ def flag_contaminated(
 ) -> DataFrame:
     """Tell of each ``doc_id`` whether it is ``contaminated``, by the rules of ``find_overlaps``.
 
-    Also gives its ``n_overlaps`` and the words in its ``longest_overlap``. With an empty benchmark
-    all documents are clean, and no documents give no rows.
+    Also gives its ``n_overlaps``, in which items of equal text count once, and the words in its
+    ``longest_overlap``. With an empty benchmark all documents are clean, and no documents give no
+    rows.
     """
     corpus = Corpus.of(documents)
-    overlaps = find_overlaps(corpus, benchmark, rule)
+    overlaps = find_overlaps(corpus, _distinct_items(benchmark), rule)
     lengths = overlaps.select("doc_id", (F.col("end_word") - F.col("first_word")).alias("words"))
     return (
         lengths.union(corpus.texts.select("doc_id", F.lit(0)))
@@ -125,9 +126,15 @@ def drop_contaminated(
 ) -> DataFrame:
     """Keep the documents for which ``find_overlaps`` finds nothing, with all their columns."""
     corpus = Corpus.of(documents)
+    overlaps = find_overlaps(corpus, _distinct_items(benchmark), rule)
     # Once their size is known, few ids are broadcast and spare the texts a shuffle.
-    leaking = materialize(find_overlaps(corpus, benchmark, rule).select("doc_id").distinct())
-    return corpus.without(leaking)
+    return corpus.without(materialize(overlaps.select("doc_id").distinct()))
+
+
+def _distinct_items(benchmark: DataFrame) -> DataFrame:
+    """Keep each text once, so that its copies are not paired with every document that holds it."""
+    texts = benchmark.select(whole_text().alias("text")).distinct()
+    return texts.withColumn("item_id", F.xxhash64("text"))
 
 
 def _bloom_filter(seeds: DataFrame) -> np.ndarray:

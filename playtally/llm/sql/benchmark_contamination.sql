@@ -6,14 +6,14 @@ WITH split AS (
     FROM (
         SELECT doc_id, text FROM documents
         UNION ALL BY NAME
-        SELECT item_id, row_number() OVER () AS item_row, text FROM benchmark
+        SELECT row_number() OVER () AS item_row, text FROM (SELECT DISTINCT text FROM benchmark)
     )
 ), placed AS MATERIALIZED (
     SELECT * EXCLUDE (words), unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place,
            len(words) AS n_words
     FROM split
 ), alignments AS (
-    SELECT doc.doc_id, item.item_id, item.item_row, doc.place - item.place AS shift,
+    SELECT doc.doc_id, item.item_row, doc.place - item.place AS shift,
            doc.n_words AS doc_words, item.n_words AS item_words, least(item.n_words, 13) AS width,
            list(item.place) AS equal_places
     FROM placed AS doc JOIN placed AS item USING (word)
@@ -29,7 +29,7 @@ WITH split AS (
     FROM windows
     WHERE len(list_intersect(equal_places, range(first_place, first_place + width)))
           >= if(width = 13, 10, width)
-    GROUP BY doc_id, item_id, shift
+    GROUP BY doc_id, item_row, shift
 )
 SELECT doc_id, count(overlap_words) > 0 AS contaminated, count(overlap_words) AS n_overlaps,
        coalesce(max(overlap_words), 0) AS longest_overlap

@@ -75,6 +75,14 @@ def test_odd_rows_are_clean_and_a_very_long_text_is_read_to_its_end(spark):
     assert kept.columns == documents.columns and keyed(kept).keys() == by_id(odd_rows()).keys()
 
 
+def test_copies_of_an_item_are_compared_once(spark):
+    documents = frame(spark, [(doc_id, f"{prose(doc_id, 5)} {ITEM}") for doc_id in range(200)])
+    copies = [(item_id, ITEM) for item_id in range(200)]
+    benchmark = frame(spark, [*copies, (0, f"{ITEM} and more")], ITEMS)
+    flags = flag_contaminated(documents, benchmark).collect()
+    assert sorted(map(tuple, flags)) == [(doc_id, True, 2, 30) for doc_id in range(200)]
+
+
 def test_either_table_may_be_empty(spark):
     flags = flag_contaminated(frame(spark, [(1, ITEM)]), frame(spark, [], ITEMS))
     assert [tuple(row) for row in flags.collect()] == [(1, False, 0, 0)]
