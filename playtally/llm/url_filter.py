@@ -20,28 +20,37 @@ from playtally.llm import tasks
 ALLOW, BLOCK = "allow", "block"
 
 # A starter vocabulary of adult, gambling, drug-selling and piracy sites. One strict term rejects a
-# URL. Soft terms have innocent uses too, so they only count together, each by its weight.
+# URL. Soft terms have innocent uses too, so they only count together, each by its weight: 1.5
+# if it names the trade, 1 if it is also an everyday word, and 0.5 if it is only a lure. So a trade
+# and a lure reject ("cheap-pills"), while an everyday word and a lure do not ("free-adult-classes").
 STRICT_TERMS = ("camgirl", "camgirls", "hentai", "keygen", "porn", "porno", "warez", "xxx")
 SOFT_TERMS = {
     "adult": 1.0,
     "bet": 1.0,
-    "betting": 1.0,
+    "bets": 1.5,
+    "betting": 1.5,
     "bonus": 0.5,
+    "bonuses": 0.5,
     "casino": 1.5,
+    "casinos": 1.5,
     "cheap": 0.5,
     "crack": 1.0,
     "escort": 1.0,
     "free": 0.5,
+    "gambling": 1.5,
     "jackpot": 1.0,
     "nude": 1.5,
     "payday": 1.0,
-    "pills": 1.0,
-    "poker": 1.0,
+    "nudes": 1.5,
+    "pills": 1.5,
+    "poker": 1.5,
     "sex": 1.0,
     "slots": 1.0,
     "torrent": 1.0,
     "viagra": 1.5,
     "webcam": 1.0,
+    "win": 0.5,
+    "wins": 0.5,
 }
 
 _HITS = pa.struct({"strict": pa.int32(), "soft": pa.int32(), "weight": pa.float64()})

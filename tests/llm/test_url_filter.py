@@ -38,6 +38,16 @@ def test_rules_decide_before_the_vocabulary(spark):
     assert [(row.host, row.path, row.rule, row.verdict) for row in judged] == [c[1:] for c in CASES]
 
 
+def test_the_vocabulary_blocks_spam_hosts_and_no_clean_ones(spark):
+    spam = ["www.cheap-pills", "m.casino-win", "free-bets", "poker-bonuses", "free-gambling"]
+    clean = ["free-adult-classes", "win-free-tickets", "sleeping-pills", "cheap-webcam"]
+    clean += ["free-parking-slots", "darwin-casino", "free-alphabets"]
+    urls = [f"https://{host}.example.com/en/1" for host in spam + clean]
+    judged = judge_urls(frame(spark, list(enumerate(urls)), PAGES), URL_RULES).orderBy("page_id")
+    expected = [(None, "block")] * len(spam) + [(None, "allow")] * len(clean)
+    assert [(row.rule, row.verdict) for row in judged.collect()] == expected
+
+
 def test_of_equal_rules_the_blocking_one_wins_and_every_row_is_judged(spark):
     pages = frame(spark, [(1, "http://a.test/"), (1, "http://a.test/"), (None, "x://test/")], PAGES)
     judged = judge_urls(pages, [Rule("allow", "test"), Rule("block", "test")], Vocabulary((), {}))
