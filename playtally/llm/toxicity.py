@@ -1,11 +1,12 @@
 """Toxicity by multiple-instance learning: only documents are labelled, but sentences are scored.
 
-A sentence offends with the probability ``sigmoid(bias + the weights of its terms)``, and a document
+A sentence on its own offends with the odds ``exp(bias + the weights of its terms)``, and a document
 is toxic unless none of its sentences offends (a noisy-or). Fitting that to document labels moves
 the blame to the sentences that explain them, so the model can also point at them.
 
 A term is a word or its first few letters, which stand for its inflections. No word list is built
-in. A document's sentences share its prior odds, so that length alone makes no text toxic.
+in. A document's sentences share the background odds ``exp(bias)``, so that length alone makes no
+text toxic. What terms add to those odds is not shared, so no amount of clean text hides an insult.
 """
 
 from collections.abc import Callable
@@ -52,7 +53,7 @@ class _Sentences:
         self.text = owners(self.bounds)
         self.starts = words.starts[word_bounds[:-1]] - words.text_starts[self.text]
         self.ends = words.ends[word_bounds[1:] - 1] - words.text_starts[self.text]
-        self.log_count = np.log(np.diff(self.bounds)[self.text])
+        self.share = 1 / np.diff(self.bounds)[self.text]
 
         sentence, lengths = np.cumsum(opens) - 1, words.lengths
         terms, places = [], []
@@ -104,8 +105,8 @@ class ToxicityModel:
         known = np.flatnonzero(_flags(self.terms)[found.buckets])
         known = known[np.isin(found.terms[known], self.terms)]
         weights = self.weights[np.searchsorted(self.terms, found.terms[known])]
-        logits = self.bias - found.log_count
-        logits += np.bincount(found.term_sentence[known], weights, len(logits))
+        evidence = np.bincount(found.term_sentence[known], weights, len(found.text))
+        logits = self.bias + evidence + np.log(_kept_odds(evidence, found.share))
         scores = 1 - np.exp(-np.bincount(found.text, np.logaddexp(0, logits), len(texts)))
 
         offence, worst = sigmoid(logits), np.zeros(len(texts))
@@ -136,6 +137,11 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.where(model.judge("text")["score"] < THRESHOLD)
 
 
+def _kept_odds(evidence: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """The part of its odds that a sentence keeps with only a ``share`` of the background odds."""
+    return share * np.exp(-evidence) - np.expm1(-evidence)
+
+
 def _flags(terms: np.ndarray) -> np.ndarray:
     """Flag the buckets of some terms, which rules out nearly all other terms with one lookup."""
     flags = np.zeros(_BUCKETS, bool)
@@ -173,31 +179,31 @@ def _objective(
 ) -> tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]:
     """Give the terms in the buckets, and the penalised log loss's gradient by bias and weights."""
     flags = _flags(buckets)
-    text, log_count, sentence, term = [], [], [], []
+    text, share, sentence, term = [], [], [], []
     texts_before = sentences_before = 0
     for texts, _ in sample.slices():
         found = _Sentences(texts)
         known = np.flatnonzero(flags[found.buckets])
         text.append(texts_before + found.text)
-        log_count.append(found.log_count)
+        share.append(found.share)
         sentence.append(sentences_before + found.term_sentence[known])
         term.append(found.terms[known])
         texts_before += len(texts)
         sentences_before += len(found.text)
-    text, log_count, sentence = map(np.concatenate, (text, log_count, sentence))
+    text, share, sentence = map(np.concatenate, (text, share, sentence))
     terms, term = np.unique(np.concatenate(term), return_inverse=True)
     doubt = 1 - surprise[np.searchsorted(buckets, terms & _BUCKETS - 1)] / _SURE_SURPRISE
     pull = np.maximum(doubt, -_UPWARD_PULL)
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
-        logits = parameters[0] - log_count
-        logits += np.bincount(sentence, parameters[1:][term], len(logits))
-        odds = np.exp(np.minimum(logits, 50))
+        evidence = np.bincount(sentence, parameters[1:][term], len(text))
+        kept = _kept_odds(evidence, share)
+        odds = kept * np.exp(np.minimum(parameters[0] + evidence, 50))
         clean = np.exp(-np.bincount(text, np.log1p(odds), len(sample.labels)))
         toxic = _LABEL_NOISE + (1 - 2 * _LABEL_NOISE) * (1 - clean)
         by_text = (toxic - sample.labels) / (toxic * (1 - toxic)) * (1 - 2 * _LABEL_NOISE) * clean
         by_logit = by_text[text] * odds / (1 + odds)
-        by_weight = np.bincount(term, by_logit[sentence], len(terms))
+        by_weight = np.bincount(term, (by_logit / kept)[sentence], len(terms))
         return np.r_[by_logit.sum(), by_weight + pull + _SHRINKAGE * parameters[1:]]
 
     return terms, gradient

@@ -1,6 +1,7 @@
 """Both classifiers on held-out texts, and their inference against brute force."""
 
 import random
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -82,6 +83,20 @@ def test_an_insult_at_the_end_of_a_long_text_counts(spark, toxicity_model):
     assert kept.columns == documents.columns and list(keyed(kept)) == [1]
 
 
+def test_clean_sentences_neither_hide_an_insult_nor_make_one(spark, toxicity_model):
+    # Lower background odds make the insult a clear case rather than a certain one.
+    insult = score_toxicity(frame(spark, [(1, "You grobnak.")]), toxicity_model).first().score
+    model = replace(toxicity_model, bias=toxicity_model.bias + np.log(1 / insult - 1) + 3)
+    counts = [1, 150, 20_000]
+    clean = [(count, "A calm day. " * count) for count in counts]
+    rude = [(-count, f"{text}You grobnak. {text}") for count, text in clean]
+    scored = keyed(score_toxicity(frame(spark, clean + rude), model))
+    for count in counts:
+        assert scored[count].score < 0.01
+        assert scored[-count].score == pytest.approx(0.95, abs=0.01)
+        assert scored[-count].predicted == len(scored[-count].offending) == 1
+
+
 def test_held_out_pages_are_told_apart_and_quality_is_the_weighted_mean(spark, quality_model):
     unseen = {seed: page(seed) for seed in range(1000, 1200)}
     mixed = "\n\n".join([page(1)[0], page(2)[0], page(4)[0], page(8)[0]])
