@@ -9,7 +9,7 @@ import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import zstandard
@@ -35,13 +35,22 @@ _LOOKALIKE = re.compile(
 _UTF_16 = re.compile(r"[\t\n\r -~](?:\x00[\t\n\r -~]){11,}")
 # Sixteen characters hold the shortest secret. Wrapped lines, as in mail and PEM, are one run.
 _BASE64 = re.compile(r"[\w+/-]{16,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*={0,2}", re.ASCII)
-_URL_SAFE = str.maketrans("-_", "+/", "\r\n=")
+# Lines of any width and indentation may be one run too. As they may also be separate values, they
+# are read both joined and as above.
+_LINE_BREAK = r"[ \t]*\r?\n[ \t]*"
+_BASE64_LINES = re.compile(
+    rf"(?<![\w+/-])[\w+/-]+(?:{_LINE_BREAK}[\w+/-]+)+(?:(?:{_LINE_BREAK})?=){{0,2}}", re.ASCII
+)
+_URL_SAFE = str.maketrans("-_", "+/", " \t\r\n=")
 _READABLE = re.compile(rb"[\t\n\r -~](?:\x00?[\t\n\r -~]){11}")
 
 # The first bytes of gzip, of zlib at its four levels, and of bzip2, xz and Zstandard.
 _GZIP_OR_ZLIB = (b"\x1f\x8b\x08", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
 _BZIP2, _XZ, _ZSTANDARD = b"BZh", b"\xfd7zXZ", b"\x28\xb5\x2f\xfd"
 _COMPRESSED = (*_GZIP_OR_ZLIB, _BZIP2, _XZ, _ZSTANDARD)
+_HEADER = re.compile(b"|".join(map(re.escape, _COMPRESSED)))
+# One of zlib's headers reads "x^". Amid plain text, that is a formula.
+_FORMULA = re.compile(rb"x\^(?:[\t\n\r -~]{32}|[\t\n\r -~]*\Z)")
 _CHECKSUM_BYTES = 4
 
 
@@ -49,12 +58,14 @@ _CHECKSUM_BYTES = 4
 class Layer:
     """A text, the ``encodings`` undone to reach it, and a map of its spans to the document's.
 
-    Decoded bytes are held as the characters 0 to 255, which loses nothing.
+    Decoded bytes are held as the characters 0 to 255, which loses nothing. An ``opaque`` layer is
+    a stretch that was left undecoded at the limit.
     """
 
     text: str
     encodings: tuple[str, ...] = ()
     locate: Callable[[int, int], Span] = lambda start, end: (start, end)
+    opaque: bool = False
 
     def inside(self, text: str, encoding: str, source: Callable[[int, int], Span]) -> "Layer":
         """Make the layer below, given the map of its spans to this layer's."""
@@ -71,11 +82,10 @@ class Layer:
             yield from self._unescaped("lookalike", _LOOKALIKE, _from_lookalike)
         if "\0" in text:
             yield from map(self._from_utf_16, _UTF_16.finditer(text))
-        for run in _BASE64.finditer(text):
+        runs = {run.span(): run for form in (_BASE64, _BASE64_LINES) for run in form.finditer(text)}
+        for run in runs.values():
             yield from self._from_base64(run)
-        if text[:5].encode("latin-1", "replace").startswith(_COMPRESSED):
-            data = _decompress(text.encode("latin-1", "replace"), limit + 1)
-            yield self.inside(data.decode("latin-1"), "compressed", lambda *_: (0, len(text)))
+        yield from self._decompressed(limit)
 
     def _unescaped(
         self, encoding: str, escape: re.Pattern, decode: Callable[[re.Match], str]
@@ -104,9 +114,34 @@ class Layer:
         for skipped in range(min(4, len(digits) - 15)):
             usable = digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)]
             data = binascii.a2b_base64(usable + "==")
-            if data.startswith(_COMPRESSED) or _READABLE.search(data):
+            if _HEADER.search(data) or _READABLE.search(data):
                 yield self.inside(data.decode("latin-1"), "base64", _base64_source(run, skipped))
 
+    def _decompressed(self, limit: int) -> Iterator["Layer"]:
+        """Open the streams at any offset. What is left once they have cost ``limit`` is opaque.
+
+        A header may occur by chance, so the search goes on inside a stream that does not end well.
+        """
+        data, searched, room = self.text.encode("latin-1", "replace"), 0, limit
+        while header := _HEADER.search(data, searched):
+            start, searched = header.start(), header.start() + 1
+            if start and _FORMULA.match(data, start):
+                continue
+            if room < 0:
+                rest = self.inside(self.text[start:], "compressed", lambda *_: (start, len(data)))
+                yield replace(rest, opaque=True)
+                return
+            output, intact, read = _decompress(data, start, limit + 1)
+            text = output.decode("latin-1")
+            if len(output) > limit:
+                yield self.inside(text, "compressed", lambda *_: (start, len(data)))
+                return
+            doubtful = 0 < start == intact and len(header[0]) == 2
+            if not (doubtful and _is_noise(output)):
+                yield self.inside(text, "compressed", lambda *_, span=(start, read): span)
+            room -= len(output) + read - intact
+            searched = max(searched, intact)
+
 
 @dataclass(frozen=True)
 class _Chain:
@@ -153,22 +188,30 @@ def _base64_source(run: re.Match, skipped: int) -> Callable[[int, int], Span]:
     return source
 
 
-def _decompress(data: bytes, limit: int) -> bytes:
+def _is_noise(output: bytes) -> bool:
+    """Tell what random bytes inflate to: nothing readable but repeats of a few characters."""
+    varied = any(len(set(run)) > 4 for run in _READABLE.findall(output))
+    return not varied and not _HEADER.search(output)
+
+
+def _decompress(data: bytes, start: int, limit: int) -> tuple[bytes, int, int]:
     """Give the first ``limit`` bytes of streams laid end to end, up to where they end or break.
 
     They are fed in pieces no longer than a checksum, so that a wrong one loses nothing before it.
+    Also gives the offsets up to which the streams were intact, and up to which they were read.
     """
-    output, done = bytearray(), 0
+    output, intact, done = bytearray(), start, start
     with suppress(zlib.error, zstandard.ZstdError, lzma.LZMAError, OSError):
         while data.startswith(_COMPRESSED, done) and len(output) < limit:
             # Zstandard takes no bound on its output, but a piece completes at most two blocks.
             stream, unbounded = _decompressor(data, done), data.startswith(_ZSTANDARD, done)
             while done < len(data) and len(output) < limit and not stream.eof:
                 piece, room = data[done : done + _CHECKSUM_BYTES], limit - len(output)
-                output += stream.decompress(piece) if unbounded else stream.decompress(piece, room)
                 done += len(piece)
-            done -= len(stream.unused_data)
-    return bytes(output[:limit])
+                output += stream.decompress(piece) if unbounded else stream.decompress(piece, room)
+            if stream.eof:
+                intact = done = done - len(stream.unused_data)
+    return bytes(output[:limit]), intact, done
 
 
 def _decompressor(data: bytes, start: int):

@@ -73,7 +73,7 @@ def scan(text: str) -> list[Finding]:
             origin = inner.locate(0, len(inner.text))
             if (origin, inner.text) in seen:
                 continue
-            if len(inner.text) > budget:
+            if inner.opaque or len(inner.text) > budget:
                 findings.append(Finding(OPAQUE, *origin, inner.encodings))
                 budget //= 2
                 continue

@@ -4,6 +4,7 @@ import base64
 import bz2
 import gzip
 import lzma
+import random
 import re
 import zlib
 from itertools import product
@@ -107,6 +108,53 @@ def test_decompression_stops_just_past_the_limit(compress):
     assert [len(one.text) for one in layers if one.encodings == ("compressed",)] == [1001]
 
 
+@pytest.mark.parametrize("compress", COMPRESSORS)
+@pytest.mark.parametrize("path", ["d/", "dl/", "get/", "file/", "a/long/path/to-the_file/"])
+def test_a_stream_is_opened_wherever_it_starts_in_a_run(compress, path):
+    link, packed = f"https://host.test/{path}", packed_by(compress)(f"{SECRET} " * 9)
+    assert redact(f"{link}{packed} after") == f"{link}{MASK} after"
+
+
+def test_streams_are_found_behind_other_bytes_and_false_headers():
+    # The first header is corrupted on purpose.
+    parts = [b"\x1f\x8b\x08\x08", gzip.compress(SECRET.encode(), mtime=0), b"gap"]
+    data = b"".join([*parts, zlib.compress(ACCESS_KEY.encode(), 5)])
+    assert [one.kind for one in scan(base64.b64encode(data).decode())] == ["assign", "access"]
+
+
+def test_a_damaged_stream_is_read_behind_other_bytes():
+    # The checksum is corrupted on purpose.
+    broken = b"lead" + zlib.compress(SECRET.encode())[:-4] + bytes(4)
+    assert [one.kind for one in scan(base64.b64encode(broken).decode())] == ["assign"]
+
+
+def test_headers_that_occur_by_chance_give_nothing():
+    assert not scan(base64.b64encode(random.Random(2).randbytes(600_000)).decode())
+    assert not list(Layer("so x^2 + y^2 = 1 and x^3 = 8; " * 100).unwrap(1000))
+
+
+def test_what_follows_too_many_false_headers_is_opaque():
+    # Corrupted on purpose: each header opens a file name that never ends.
+    text = "\x1f\x8b\x08\x08" * 1000
+    *_, last = Layer(text).unwrap(10_000)
+    assert last.opaque and last.locate(0, len(last.text)) == (12, len(text))
+
+
+@pytest.mark.parametrize("wrapper", ["base64", "gzip"])
+@pytest.mark.parametrize("gap", ["\n", "\r\n", "\n    ", " \r\n\t"])
+def test_lines_of_any_width_and_indentation_are_joined(wrapper, gap):
+    digits = WRAPPERS[wrapper](f"{prose(1, 7)} {SECRET}")
+    for width in (1, 4, 10, 15, 16, 32, 59, 64, 76):
+        text = "data: " + gap.join(digits[at : at + width] for at in range(0, len(digits), width))
+        assert [(one.kind, one.end) for one in scan(text)] == [("assign", len(text))], width
+        assert not scan(redact(text))
+
+
+def test_lines_that_are_separate_values_are_still_read_apart():
+    lines = [WRAPPERS["base64"](value) for value in ("password=madeUp-12", "token: madeUp-3456")]
+    assert scan("\n".join(lines))[-1].end == len("\n".join(lines))
+
+
 def test_depth_has_no_limit():
     found = scan("token%" + "25" * 1500 + "3DmadeUp1")
     assert {one.kind: one.encodings for one in found} == {"assign": ("url",) * 1501, "hex": ()}
