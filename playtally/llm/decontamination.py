@@ -41,8 +41,9 @@ class OverlapRule:
     """When a document overlaps an item. Words are compared without case and punctuation.
 
     They overlap if ``window`` consecutive words of each differ in at most ``substitutions`` places.
-    An item shorter than that overlaps if it occurs whole, unless it has fewer than ``shortest``
-    words and so could occur by chance. The ``masks`` are checked to miss no such overlap.
+    An item shorter than that overlaps if it occurs whole with at most ``short_substitutions``,
+    unless it has fewer than ``shortest`` words and so could occur by chance. The ``masks`` are
+    checked to miss no such overlap, at any of those lengths.
     """
 
     window: int = 13
@@ -55,14 +56,24 @@ class OverlapRule:
             raise ValueError("A mask must start and end with 1.")
         if min(map(len, self.masks)) > self.shortest:
             raise ValueError(f"No mask fits an item of {self.shortest} words.")
+        self._check_masks(self.window, self.substitutions)
+        for length in range(self.shortest, self.window):
+            self._check_masks(length, self.short_substitutions)
+
+    @property
+    def short_substitutions(self) -> int:
+        """The words that may differ in an item shorter than the window: one, if any may at all."""
+        return min(1, self.substitutions)
+
+    def _check_masks(self, length: int, substitutions: int) -> None:
         placements = [
             {start + place for place in _kept_places(mask)}
             for mask in self.masks
-            for start in range(self.window - len(mask) + 1)
+            for start in range(length - len(mask) + 1)
         ]
-        for changed in combinations(range(self.window), self.substitutions):
+        for changed in combinations(range(length), substitutions):
             if not any(kept.isdisjoint(changed) for kept in placements):
-                raise ValueError(f"The masks miss a window that is changed at {changed}.")
+                raise ValueError(f"The masks miss {length} words that are changed at {changed}.")
 
 
 def find_overlaps(
@@ -201,7 +212,9 @@ def _verify(rule: OverlapRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         fewest = np.where(fitting, changed, rule.window).min(axis=1)
 
         length, item_start = (theirs > 0).sum(axis=1), (theirs > 0).argmax(axis=1)
-        whole = (length >= rule.shortest) & (length < rule.window) & (equal.sum(axis=1) == length)
+        differing = length - equal.sum(axis=1)
+        whole = (length >= rule.shortest) & (length < rule.window) & (shared.sum(axis=1) == length)
+        whole &= differing <= rule.short_substitutions
         position = hits["position"].to_numpy()
         origin = position + 1 - rule.window
         yield pa.record_batch(
@@ -211,6 +224,6 @@ def _verify(rule: OverlapRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
                 "shift": position - hits["item_position"].to_numpy(),
                 "first_word": origin + np.where(whole, item_start, first),
                 "end_word": origin + np.where(whole, item_start + length, end),
-                "changed": np.where(whole, 0, fewest),
+                "changed": np.where(whole, differing, fewest),
             }
         ).filter(whole | fitting.any(axis=1))

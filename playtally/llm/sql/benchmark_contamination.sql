@@ -17,9 +17,9 @@ WITH split AS (
            doc.n_words AS doc_words, item.n_words AS item_words, least(item.n_words, 13) AS width,
            list(item.place) AS equal_places
     FROM placed AS doc JOIN placed AS item USING (word)
-    WHERE doc.doc_id IS NOT NULL AND item.item_row IS NOT NULL
+    WHERE doc.doc_id IS NOT NULL AND item.item_row IS NOT NULL AND item.n_words >= 8
     GROUP BY ALL
-    HAVING count(*) >= 8
+    HAVING count(*) >= 7
 ), windows AS (
     SELECT *, unnest(range(greatest(0, -shift), least(item_words, doc_words - shift) - width + 1))
            AS first_place
@@ -28,7 +28,7 @@ WITH split AS (
     SELECT doc_id, max(first_place + width) - min(first_place) AS overlap_words
     FROM windows
     WHERE len(list_intersect(equal_places, range(first_place, first_place + width)))
-          >= if(width = 13, 10, width)
+          >= if(width = 13, 10, width - 1)
     GROUP BY doc_id, item_row, shift
 )
 SELECT doc_id, count(overlap_words) > 0 AS contaminated, count(overlap_words) AS n_overlaps,

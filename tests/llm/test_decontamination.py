@@ -2,6 +2,7 @@
 
 import random
 
+import duckdb
 import numpy as np
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
@@ -13,6 +14,8 @@ from playtally.llm.decontamination import (
     find_overlaps,
     flag_contaminated,
 )
+from playtally.sqltext import duckdb_sql
+from tests.comparing import assert_same_rows
 from tests.llm.samples import by_id, frame, keyed, odd_rows, prose
 
 ITEMS = "item_id long, text string"
@@ -62,9 +65,29 @@ def test_spans_ignore_case_and_punctuation_and_short_items_must_occur_whole(spar
         (2, 1, 0, 30, 2),
         (2, None, 0, 30, 2),
         (3, 2, 1, 10, 0),
+        (4, 2, 0, 9, 1),
     ]
 
 
+def test_a_whole_short_item_is_found_with_any_one_word_swapped(spark):
+    items = [(length, prose(600 + length, length)) for length in range(7, 13)]
+    texts, expected = [], []
+    for length, item in items:
+        for place in range(length):
+            if length >= 8:
+                expected.append((len(texts), length, 1, 1 + length, 1))
+            texts += [f"a {swapped(item, at)} z" for at in ([place], [place, (place + 1) % length])]
+        texts += [item.partition(" ")[2], item.rpartition(" ")[0]]
+    documents, benchmark = frame(spark, list(enumerate(texts))), frame(spark, items, ITEMS)
+    assert sorted(map(tuple, find_overlaps(documents, benchmark).collect())) == expected
+
+    tables = duckdb.connect()
+    tables.register("documents", documents.select("doc_id", "text").toArrow())
+    tables.register("benchmark", benchmark.select("item_id", "text").toArrow())
+    by_sql = tables.sql(duckdb_sql("benchmark_contamination")).fetchall()
+    assert_same_rows(flag_contaminated(documents, benchmark), by_sql)
+
+
 def test_odd_rows_are_clean_and_a_very_long_text_is_read_to_its_end(spark):
     rows = [*odd_rows(), (1, f"{prose(2, 150_000)} {ITEM}"), (2, ITEM), (2, ITEM)]
     documents, benchmark = frame(spark, rows), frame(spark, [(1, ITEM)], ITEMS)
@@ -92,3 +115,5 @@ def test_either_table_may_be_empty(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss"):
         OverlapRule(masks=("11111",))
+    with pytest.raises(ValueError, match="miss 8 words"):
+        OverlapRule(substitutions=1, masks=("11111",))
