@@ -83,13 +83,18 @@ def url_verdicts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Count and digest each document's plain secrets, and list them with the encoded ones."""
+    """Count and digest each document's plain secrets, and list them with the encoded ones.
+
+    A span is a whole match, so that of an assignment starts at its name.
+    """
+
+    def span(finding: Column) -> Column:
+        start, kind, end = finding["match_start"], finding["kind"], finding["end"]
+        precedence = F.array_position(F.lit(secret_scan.KINDS), kind)
+        return F.struct(start, precedence, end, F.concat_ws(":", kind, start, end).alias("spelled"))
 
     def listed(findings: str) -> Column:
-        spelled = F.transform(
-            findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])
-        )
-        return F.array_join(spelled, ",")
+        return F.array_join(F.sort_array(F.transform(findings, span))["spelled"], ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("plain", lambda one: one["kind"] == kind)).cast("long")

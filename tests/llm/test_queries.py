@@ -83,6 +83,25 @@ def test_secret_digests_agree_with_the_spans_and_the_texts(spark, folder, texts)
         assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
 
 
+def test_secret_spans_are_whole_matches_in_the_order_of_their_starts(spark, tmp_path):
+    # The credentials are made up for the test.
+    digits, key = "ab12" * 6, "AKIA" + "MADEUP00" * 2
+    cases = [
+        (None, (0, 0, 0), "", ""),
+        ("token=short", (0, 0, 0), "", ""),
+        ("é\U0001f600 PassWord: madeUp", (1, 0, 0), "assign:3:19", ""),
+        (f'token = "{digits}"', (1, 0, 1), "assign:0:33,hex:9:33", ""),
+        (f"{key}SECRET={key}", (1, 2, 0), "access:0:26,assign:20:47,access:27:47", ""),
+        ("apikey=madeUp token%3DmadeUp", (1, 0, 0), "assign:0:13", ",assign:14:28"),
+    ]
+    documents = pd.DataFrame(enumerate(case[0] for case in cases), columns=["doc_id", "text"])
+    documents.to_parquet(tmp_path / "documents.parquet")
+    found = keyed(queries.secret_spans(spark, str(tmp_path)))
+    for doc_id, (_, counts, plain, encoded) in enumerate(cases):
+        digest = hashlib.sha256(plain.encode()).hexdigest()
+        assert tuple(found[doc_id]) == (doc_id, *counts, digest, plain + encoded)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_nine_tenths_of_the_true_neighbours_are_found(spark, data_dir, scale):
     vectors = pd.read_parquet(data_dir / scale / "embeddings.parquet")
