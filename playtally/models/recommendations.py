@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.operators.joins import lookup
-from playtally.operators.overlap import nearest_sets, set_sizes
+from playtally.operators.overlap import counting_tasks, describe_pairs, nearest_sets, set_sizes
 from playtally.operators.ranking import number_rows, top_per_key
 from playtally.operators.reuse import materialize
 from playtally.plans.affinity import audiences
@@ -18,6 +18,12 @@ from playtally.sources.tables import save
 _SHRINKAGE = 20
 # Videos with equally many viewers are ranked in this many separate bands.
 _TIE_BANDS = 16
+# The most viewed videos are handed out in lists of this length.
+_CHART_PAGE = 32
+# A viewer's candidates are tallied in one part for every so many videos that they played.
+_PLAYS_PER_PART = 256
+# A video's vote for itself, which rules it out for those who played it.
+_VETO = float("-inf")
 
 
 def recommend(events: DataFrame, count: int = 10, neighbours: int = 20) -> DataFrame:
@@ -27,26 +33,26 @@ def recommend(events: DataFrame, count: int = 10, neighbours: int = 20) -> DataF
     neighbour: the share of that video's viewers who played it too. Viewers are never scored against
     the whole catalogue. A video without votes can only win on popularity, and then it is among the
     ``count + played`` most viewed, so those are all that need adding.
+
+    Candidates travel to their viewer as whole ballots, short lists that hold all that a score
+    needs. They are unpacked, tallied and cut to the best ``count`` before anything moves again.
     """
     links = audiences(events)
     sizes = materialize(set_sizes(links))
     viewers = materialize(links.groupBy("member").agg(F.count("*").alias("played")))
+    totals = viewers.agg(F.count("*"), F.sum("played"), F.max("played")).first()
+    audience, plays, most_played = (total or 0 for total in totals)
 
     voted = lookup(lookup(links, viewers, ["member"]), _ballots(links, sizes, neighbours), ["item"])
-    voted = voted.select("member", "played", F.col("other").alias("item"), "votes")
-    chart_places = F.sequence(F.lit(1), F.col("played") + count)
-    places = viewers.withColumn("position", F.explode(chart_places))
-    popular = lookup(places, _by_popularity(sizes), ["position"]).select(
-        "member", "played", "item", F.lit(0.0).alias("votes")
+    places = F.col("played") + count
+    pages = viewers.withColumn("top", F.explode(F.sequence(F.lit(1), places, F.lit(_CHART_PAGE))))
+    popular = lookup(pages, _chart_pages(sizes, most_played + count), ["top"]).select(
+        "member", "played", F.slice("ballot", 1, places - F.col("top") + 1).alias("ballot")
     )
 
-    tallies = (
-        voted.unionByName(popular)
-        .groupBy("member", "played", "item")
-        .agg(F.sum("votes").alias("votes"))
-    )
-    unplayed = lookup(lookup(tallies, links, ["member", "item"], "left_anti"), sizes, ["item"])
-    score = F.col("size") / max(viewers.count(), 1) + F.col("votes") / 1e6 / F.sqrt("played")
+    tasks = counting_tasks(events.sparkSession, plays * (neighbours + 2) + audience * count)
+    unplayed = _tally(voted.drop("item").unionByName(popular), tasks).where(F.col("votes") > _VETO)
+    score = F.col("size") / max(audience, 1) + F.col("votes") / 1e6 / F.sqrt("played")
     best = top_per_key(unplayed, ["member"], [score.desc(), "item"], count)
     return best.select("member", "position", "item").toDF("visitor_id", "position", "media_id")
 
@@ -58,17 +64,49 @@ def store_recommendations(events: DataFrame, cutoff: date, folder: str) -> DataF
 
 
 def _ballots(links: DataFrame, sizes: DataFrame, neighbours: int) -> DataFrame:
-    """Store each video's votes for its neighbours, in whole millionths, which add up exactly."""
+    """Store each video's ``ballot``: its veto, and its votes for its neighbours.
+
+    Votes are whole millionths, which add up exactly.
+    """
     vote = F.col("shared") / (F.col("size") + _SHRINKAGE)
-    nearest = lookup(nearest_sets(links, neighbours, min_shared=2), sizes, ["item"])
-    return materialize(nearest.select("item", "other", F.rint(vote * 1e6).alias("votes")))
+    nearest = describe_pairs(nearest_sets(links, neighbours, min_shared=2), sizes)
+    votes = nearest.select("item", "other", "other_size", F.rint(vote * 1e6))
+    vetoes = sizes.select("item", "item", "size", F.lit(_VETO))
+    entries = votes.union(vetoes).toDF("voter", "item", "size", "votes")
+    ballots = entries.groupBy("voter").agg(F.collect_list(F.struct("item", "size", "votes")))
+    return materialize(ballots.toDF("item", "ballot"))
 
 
-def _by_popularity(sizes: DataFrame) -> DataFrame:
-    """Store each video's position by its number of viewers."""
+def _chart_pages(sizes: DataFrame, places: int) -> DataFrame:
+    """Store the most viewed videos as ballots without votes, each in order from place ``top``."""
     band = F.struct(-F.col("size"), F.pmod(F.xxhash64("item"), F.lit(_TIE_BANDS)))
     ordered = sizes.withColumn("order", F.struct(band, "item"))
-    return materialize(number_rows(ordered, [], "order", band).select("position", "item"))
+    chart = number_rows(ordered, [], "order", band).where(F.col("position") <= places)
+    top = F.col("position") - (F.col("position") - 1) % _CHART_PAGE
+    entry = F.struct("item", "size", F.lit(0.0).alias("votes")).alias("entry")
+    page = F.sort_array(F.collect_list(F.struct("position", entry)))["entry"]
+    return materialize(chart.groupBy(top.alias("top")).agg(page.alias("ballot")))
+
+
+def _tally(ballots: DataFrame, tasks: int) -> DataFrame:
+    """Add up the ``votes`` of each viewer's ballots by candidate, in one shuffle.
+
+    A busy viewer's candidates are hashed into parts, and a ballot goes to each part that it names.
+    """
+    parts = F.ceil(F.col("played") / _PLAYS_PER_PART)
+
+    def part_of(item: Column) -> Column:
+        return F.pmod(F.xxhash64(item), parts)
+
+    named = F.array_distinct(F.transform("ballot.item", part_of))
+    return (
+        ballots.withColumn("part", F.explode(F.when(parts > 1, named).otherwise(F.lit([0]))))
+        .repartition(tasks, "member", "part")
+        .select("member", "part", "played", F.inline("ballot"))
+        .where(F.col("part") == part_of(F.col("item")))
+        .groupBy("member", "part", "played", "item", "size")
+        .agg(F.sum("votes").alias("votes"))
+    )
 
 
 def media_recommendations(

@@ -7,7 +7,7 @@ in two. A *light* member has at most ``list_limit`` items; that bounded list is
 the result, by joins that are linear in those pairs. No member is dropped and all counts are exact.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.operators.joins import lookup
@@ -17,6 +17,8 @@ from playtally.operators.reuse import materialize
 LIST_LIMIT = 256
 
 _PAIRS_PER_TASK = 2**25
+# A task counts this many different keys in memory, without spilling.
+_COUNTS_PER_TASK = 2**21
 _PAIR = ["item", "other"]
 
 
@@ -31,6 +33,11 @@ def set_sizes(links: DataFrame) -> DataFrame:
     return links.groupBy("item").agg(F.count("*").alias("size"))
 
 
+def counting_tasks(spark: SparkSession, keys: int) -> int:
+    """Give the number of tasks for counting rows that only arise, by exploding, after a shuffle."""
+    return max(spark.sparkContext.defaultParallelism, keys // _COUNTS_PER_TASK)
+
+
 def describe_pairs(pairs: DataFrame, facts: DataFrame) -> DataFrame:
     """Add per-item columns for both ends of each pair, the second end's as ``other_<name>``."""
     renamed = ["other" if name == "item" else f"other_{name}" for name in facts.columns]
@@ -67,7 +74,7 @@ def overlapping_pairs(
     and its pairs that fall short of that number may be left out.
     """
     light, heavy = _split_members(links, list_limit)
-    pairs = _pair_lists(light)
+    pairs = _pair_lists(light, min_shared).drop("may_grow")
     if heavy is not None:
         prefix = _prefixes(heavy, min_shared, needs)
         proposed = _meet(prefix, prefix, list_limit).where(F.col("item") < F.col("other"))
@@ -89,14 +96,15 @@ def nearest_sets(
     as far as those go, only in size, so just the smallest few of them are proposed as neighbours.
     """
     light, heavy = _split_members(links, list_limit)
-    pairs = _both_ways(_pair_lists(light))
+    pairs = _pair_lists(light, min_shared)
     if heavy is None:
+        pairs = _both_ways(pairs.drop("may_grow"))
         return _rank_neighbours(pairs, set_sizes(links), count, min_shared)
 
-    pairs = materialize(pairs)
+    pairs = _both_ways(materialize(pairs))
     profiles = materialize(_heavy_profiles(links, heavy))
     sizes = profiles.select("item", "size")
-    provisional = _rank_neighbours(pairs, sizes, count, min_shared)
+    provisional = materialize(_rank_neighbours(pairs, sizes, count, min_shared))
     last_places = provisional.where(F.col("position") == count)
     floors = last_places.select("item", F.col("similarity").alias("floor"))
     profiles = materialize(lookup(profiles, floors, ["item"], "left").fillna({"floor": 0.0}))
@@ -110,41 +118,59 @@ def nearest_sets(
         lookup(prefix, stand_ins.select("item"), ["item"], "left_semi"),
         list_limit,
     )
-    candidates = describe_pairs(_add_up(pairs, proposed), profiles).where(
+    candidates = describe_pairs(_add_up(pairs.where("may_grow"), proposed), profiles).where(
         (_most_shared() >= min_shared) & (jaccard(_most_shared()) >= F.col("floor"))
     )
-    return _rank_neighbours(_add_heavy(candidates, heavy), sizes, count, min_shared)
+    settled = provisional.where(~F.col("may_grow")).select(*_PAIR, "shared")
+    return _rank_neighbours(_add_heavy(candidates, heavy).union(settled), sizes, count, min_shared)
 
 
 def _split_members(links: DataFrame, list_limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """Give the light members' links, and the heavy members' (if any) with their ``degree``."""
-    degrees = links.groupBy("member").agg(F.count("*").alias("degree"))
-    heavy_members = degrees.where(F.col("degree") > list_limit)
-    if heavy_members.isEmpty():
-        return links, None
-    heavy_members = materialize(heavy_members)
-    return (
-        lookup(links, heavy_members, ["member"], "left_anti"),
-        materialize(lookup(links, heavy_members, ["member"])),
-    )
+    """Give the light members' links, and the heavy members' (if any) with their ``degree``.
 
-
-def _pair_lists(light: DataFrame) -> DataFrame:
-    """Count the light members of each pair ``item < other``."""
+    Light links are dealt to tasks by the number of pairs that they make. They carry their item's
+    ``marks``, in which each of its heavy members has set one of 64 bits.
+    """
+    degrees = links.groupBy("member").agg(F.count("*").alias("degree"))
+    degree = F.col("degree")
+    is_heavy = degree > list_limit
+    any_heavy, light_pairs = degrees.agg(
+        F.bool_or(is_heavy), F.sum(F.when(~is_heavy, degree * (degree - 1) / 2))
+    ).first()
+    tasks = counting_tasks(links.sparkSession, int(light_pairs or 0))
+    if not any_heavy:
+        return links.withColumn("marks", F.lit(0)).repartition(tasks, "member"), None
+
+    heavy_members = materialize(degrees.where(is_heavy))
+    heavy = materialize(lookup(links, heavy_members, ["member"]))
+    mark = F.expr("shiftleft(1L, pmod(hash(member), 64))")
+    marks = heavy.groupBy("item").agg(F.bit_or(mark).alias("marks"))
+    light = lookup(lookup(links, heavy_members, ["member"], "left_anti"), marks, ["item"], "left")
+    return light.fillna({"marks": 0}).repartition(tasks, "member"), heavy
+
+
+def _pair_lists(light: DataFrame, min_shared: int) -> DataFrame:
+    """Count the light members of each pair ``item < other`` that could reach ``min_shared``.
+
+    A count ``may_grow`` if the items have a mark in common. If not, they share no heavy member.
+    """
     later_items = F.slice("items", F.col("index") + 2, F.size("items"))
+    may_grow = F.col("first.marks").bitwiseAND(F.col("second.marks")) != 0
     return (
         light.groupBy("member")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .select("items", F.posexplode("items").alias("index", "item"))
-        .select("item", F.explode(later_items).alias("other"))
-        .groupBy(*_PAIR)
+        .agg(F.sort_array(F.collect_list(F.struct("item", "marks"))).alias("items"))
+        .select("items", F.posexplode("items").alias("index", "first"))
+        .select("first", F.explode(later_items).alias("second"))
+        .select("first.item", F.col("second.item").alias("other"), may_grow.alias("may_grow"))
+        .groupBy(*_PAIR, "may_grow")
         .agg(F.count("*").alias("shared"))
+        .where(F.col("may_grow") | (F.col("shared") >= min_shared))
     )
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
     backwards = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
-    return pairs.select(F.inline(F.array(F.struct(*_PAIR), backwards)), "shared")
+    return pairs.select(F.inline(F.array(F.struct(*_PAIR), backwards)), *pairs.drop(*_PAIR).columns)
 
 
 def _heavy_profiles(links: DataFrame, heavy: DataFrame) -> DataFrame:
@@ -203,4 +229,4 @@ def _rank_neighbours(pairs: DataFrame, sizes: DataFrame, count: int, min_shared:
     described = describe_pairs(pairs.where(F.col("shared") >= min_shared), sizes)
     scored = described.withColumn("similarity", jaccard())
     ranked = top_per_key(scored, ["item"], [F.desc("similarity"), "other"], count)
-    return ranked.select("item", "position", "other", "shared", "similarity")
+    return ranked.select("item", "position", *pairs.drop("item").columns, "similarity")

@@ -133,6 +133,35 @@ def test_a_viewer_of_nearly_everything_gets_what_is_left(spark):
     assert {row.media_id for row in rows if row.visitor_id == "most"} == set(catalogue[:3])
 
 
+def test_recommendations_are_the_best_scores_also_when_tallied_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "_PLAYS_PER_PART", 4)
+    monkeypatch.setattr(recommendations, "_CHART_PAGE", 5)
+    chance, visitors = random.Random(3), [f"v{number}" for number in range(60)]
+    audiences = {f"m{size:02}": set(chance.sample(visitors, size)) for size in range(1, 31)}
+    viewers, votes = set.union(*audiences.values()), defaultdict(Counter)
+    for media, own in audiences.items():
+        others = [
+            (-len(own & theirs) / len(own | theirs), other, len(own & theirs))
+            for other, theirs in audiences.items()
+            if other != media and len(own & theirs) >= 2
+        ]
+        for _, other, shared in sorted(others)[:3]:
+            for viewer in own:
+                votes[viewer][other] += round(shared / (len(own) + 20) * 1e6)
+    expected = []
+    for viewer in viewers:
+        sizes = {media: len(own) for media, own in audiences.items() if viewer not in own}
+        damping = np.sqrt(len(audiences) - len(sizes))
+        ranked = sorted(
+            (-size / len(viewers) - votes[viewer][media] / 1e6 / damping, media)
+            for media, size in sizes.items()
+        )
+        expected += [(viewer, place, row[1]) for place, row in enumerate(ranked[:10], start=1)]
+
+    events = [event(media, viewer) for media, own in audiences.items() for viewer in own]
+    assert_same_rows(recommendations.recommend(frame(spark, events), neighbours=3), expected)
+
+
 def test_segments_are_tight_and_summarised(spark, tables, cases, lake):
     rows = segments.segment_viewers(tables.events, lake.model_path("s")).toPandas()
     rows = rows.set_index("visitor_id").sort_index()

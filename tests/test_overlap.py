@@ -77,3 +77,17 @@ def test_crawlers_of_the_whole_catalogue_cause_only_linear_work(spark, monkeypat
 
     assert nearest_sets(links_of(spark, catalogue), 5, 2).count() == 5 * len(catalogue)
     assert proposals[0].count() <= 12 * len(catalogue)
+
+
+def test_a_heavy_member_keeps_no_unrelated_pairs_alive(spark, monkeypatch):
+    sets = {f"m{number:03}": {f"v{number // 20}"} for number in range(200)}
+    sets |= {f"x{number:02}": {"busy"} for number in range(21)}
+    for fan, items in enumerate([("m000", "m001"), ("x00", "x01")]):
+        for item in items:
+            sets[item].add(f"fan{fan}")
+    stored, store = [], overlap.materialize
+    monkeypatch.setattr(overlap, "materialize", lambda rows: stored.append(rows) or store(rows))
+
+    found = nearest_sets(links_of(spark, sets), 3, 2, list_limit=20).select("item", "other")
+    assert_same_rows(found, [("m000", "m001"), ("m001", "m000"), ("x00", "x01"), ("x01", "x00")])
+    assert max(rows.count() for rows in stored) <= len(sets)

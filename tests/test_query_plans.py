@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playtally import schemas
 from playtally.ingest.events import parse_lines, usable_events
+from playtally.models.recommendations import recommend
 from playtally.operators.joins import lookup
 from playtally.plans import marts
 from playtally.registry import named_queries
@@ -59,6 +60,14 @@ def test_the_latest_row_is_picked_before_the_shuffle_too(spark, data_dir, plan_o
     assert "row_number(), 1, Partial" in plan
 
 
+def test_only_a_viewers_best_candidates_are_shuffled_one_by_one(spark, plan_of):
+    events = frame(spark, [event(media, visitor) for media in "abc" for visitor in "uv"])
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(recommend(events))
+    last_steps = re.findall(r"Exchange|WindowGroupLimit|Generate|Join", plan)[:4]
+    assert last_steps == ["WindowGroupLimit", "Exchange", "WindowGroupLimit", "Generate"]
+
+
 def test_a_raw_line_is_parsed_once(spark, data_dir, plan_of):
     lines = Snapshot(spark, str(data_dir / "sf0.001")).read("raw_event_lines")
     plan = plan_of(usable_events(parse_lines(lines)).where("visitor_id > 'a' AND country = 'DE'"))
