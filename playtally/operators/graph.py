@@ -64,6 +64,9 @@ def page_rank(
     relative error ``e`` of it. That is the stopping rule, with half the tolerance left for
     normalising. At each check ``base`` is adjusted so that a step keeps the total of the scores,
     which removes the slowest part of the error.
+
+    Its joins always shuffle. Left to choose, Spark would broadcast the scores while they are small
+    enough, and so pass all of them through the submitting process again in every step.
     """
     edges = materialize(edges)
     links = edges.dropna(subset="source")
@@ -71,7 +74,7 @@ def page_rank(
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).dropna().distinct()
     # A loop without weight keeps every node in each step, and brings along its previous score.
     loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0))
-    shares = lookup(links, outgoing, ["source"]).select(
+    shares = lookup(links, outgoing.hint("shuffle_hash"), ["source"]).select(
         "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
     )
     moves = materialize(shares.union(loops))
@@ -100,7 +103,7 @@ def page_rank(
 def _rank_step(moves: DataFrame, scores: DataFrame, base: float) -> DataFrame:
     senders = scores.select(F.col("node").alias("source"), "score")
     return (
-        lookup(moves, senders, ["source"])
+        lookup(moves, senders.hint("shuffle_hash"), ["source"])
         .groupBy(F.col("target").alias("node"))
         .agg(
             (base + F.sum(F.col("share") * F.col("score"))).alias("score"),

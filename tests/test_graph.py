@@ -52,6 +52,25 @@ def test_page_rank_with_cycles_sinks_and_isolated_nodes(spark):
     assert scores == pytest.approx(exact_page_rank(nodes, edges), rel=1e-3)
 
 
+def test_page_rank_broadcasts_nothing(spark, monkeypatch, capsys):
+    def explaining(store):
+        def explain_and_store(*steps):
+            # Only a plan that has run shows the joins that adaptive execution chose.
+            steps[-1].collect()
+            steps[-1].explain()
+            return store(*steps)
+
+        return explain_and_store
+
+    for name in ("materialize", "advance"):
+        monkeypatch.setattr(graph, name, explaining(getattr(graph, name)))
+    ring = [(node, (node + 1) % 4, 1) for node in range(4)]
+    scores = page_rank(table_of(spark, ring, "source int, target int, weight int"))
+    assert dict(scores.collect()) == pytest.approx(dict.fromkeys(range(4), 0.25))
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+
+
 def test_journey_rank_is_the_fixed_point(spark, data_dir):
     tables = connect(data_dir / "sf0.01")
     edges = [row[:3] for row in tables.sql(duckdb_sql("next_media_transitions")).fetchall()]
